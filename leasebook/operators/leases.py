@@ -388,3 +388,146 @@ def write_replaced_bridge(bridge: DataFrame, replacement: DataFrame, out: str) -
     new_rows = replacement.join(bridge.select("lease_id", "property_id").distinct(), "lease_id", "left")
     (untouched.unionByName(new_rows, allowMissingColumns=True)
      .write.mode("overwrite").partitionBy("property_id").parquet(out))
+
+
+# ---------------------------------------------------------------- the same results stated in SQL
+
+LEASE_EFFECTIVE_STATUS_SQL = """
+SELECT id AS lease_id, status AS stored_status,
+       CASE WHEN status = 'terminated' THEN 'terminated'
+            WHEN start_date <= DATE '2026-10-20' AND DATE '2026-10-20' <= end_date THEN 'active'
+            ELSE 'expired' END AS effective_status,
+       status <> 'terminated' AND start_date <= DATE '2026-10-20' AND DATE '2026-10-20' <= end_date AS is_current
+FROM leases
+"""
+
+CURRENT_LEASE_PER_ROOM_SQL = """
+WITH c AS (
+  SELECT l.*, r.id AS rid,
+         row_number() OVER (PARTITION BY r.id ORDER BY l.start_date DESC, l.created_at DESC, l.id DESC) AS rn,
+         count(*) OVER (PARTITION BY r.id) AS candidates
+  FROM leases l JOIN rooms r ON r.id = l.room_id
+  WHERE l.status NOT IN ('draft', 'terminated') AND l.start_date <= DATE '2026-10-20'
+    AND DATE '2026-10-20' <= l.end_date)
+SELECT rid AS room_id, id AS lease_id, representative_tenant_id, monthly_rent, service_water_fee, candidates
+FROM c WHERE rn = 1
+"""
+
+ROOM_EFFECTIVE_STATUS_SQL = """
+SELECT r.id AS room_id, r.status AS stored_status,
+       CASE WHEN r.status IN ('maintenance', 'reserved') THEN r.status
+            WHEN EXISTS (SELECT 1 FROM leases l WHERE l.room_id = r.id AND l.status <> 'terminated'
+                         AND l.start_date <= DATE '2026-10-20' AND DATE '2026-10-20' <= l.end_date)
+            THEN 'occupied' ELSE 'vacant' END AS effective_status
+FROM rooms r
+"""
+
+ROOM_STATUS_SYNC_SQL = """
+SELECT room_id, stored_status AS from_status, effective_status AS to_status FROM (""" + ROOM_EFFECTIVE_STATUS_SQL + """) s
+WHERE (stored_status = 'vacant' AND effective_status = 'occupied')
+   OR (stored_status = 'occupied' AND effective_status = 'vacant')
+"""
+
+OCCUPANCY_KPI_SQL = """
+WITH s AS (SELECT r.property_id, e.effective_status FROM (""" + ROOM_EFFECTIVE_STATUS_SQL + """) e
+           JOIN rooms r ON r.id = e.room_id)
+SELECT p.id AS property_id, count(s.property_id) AS total,
+       count(*) FILTER (WHERE s.effective_status = 'occupied') AS occupied,
+       count(*) FILTER (WHERE s.effective_status = 'vacant') AS vacant
+FROM properties p LEFT JOIN s ON s.property_id = p.id GROUP BY p.id
+"""
+
+LEASE_EXPIRY_ALERTS_SQL = """
+SELECT l.id AS lease_id, l.room_id, r.room_number, l.end_date, (l.end_date - DATE '2026-10-20') AS days_left,
+       CASE WHEN l.end_date - DATE '2026-10-20' < 0 THEN 'expired'
+            WHEN l.end_date - DATE '2026-10-20' <= 7 THEN 'danger'
+            WHEN l.end_date - DATE '2026-10-20' <= 30 THEN 'urgent'
+            WHEN l.end_date - DATE '2026-10-20' <= 60 THEN 'warning' ELSE 'safe' END AS level
+FROM leases l LEFT JOIN rooms r ON r.id = l.room_id
+WHERE l.status <> 'terminated' AND l.start_date <= DATE '2026-10-20' AND DATE '2026-10-20' <= l.end_date
+  AND l.end_date - DATE '2026-10-20' <= 60
+"""
+
+DEPOSIT_SUMMARY_SQL = """
+WITH s AS (
+  SELECT id, property_id,
+         CASE WHEN trim(deposit_status) IN ('refunded', 'forfeited', 'refundable') THEN trim(deposit_status)
+              WHEN status = 'draft' OR (status <> 'terminated' AND start_date <= DATE '2026-10-20'
+                                        AND DATE '2026-10-20' <= end_date) THEN 'held'
+              WHEN status = 'terminated' THEN CASE WHEN ended_at < end_date THEN 'forfeited' ELSE 'refundable' END
+              ELSE 'refundable' END AS status,
+         greatest(0, deposit_amount) AS amount,
+         least(greatest(0, deposit_amount), greatest(0, coalesce(deposit_refunded, 0))) AS refunded
+  FROM leases)
+SELECT id AS lease_id, property_id, status, amount,
+       CASE WHEN status = 'held' THEN amount ELSE 0 END AS held,
+       CASE WHEN status = 'refundable' THEN amount - refunded ELSE 0 END AS refundable,
+       refunded,
+       CASE WHEN status = 'forfeited' THEN amount ELSE 0 END AS forfeited
+FROM s
+"""
+
+DEPOSIT_REFUND_CHECK_SQL = """
+WITH s AS (SELECT d.lease_id, d.status, l.deposit_amount, l.deposit_amount - coalesce(l.deposit_refunded, 0) AS amount
+           FROM (""" + DEPOSIT_SUMMARY_SQL + """) d JOIN leases l ON l.id = d.lease_id)
+SELECT lease_id, status, amount,
+       CASE WHEN status <> 'refundable' THEN 'not_refundable' WHEN amount > deposit_amount THEN 'too_large'
+            WHEN amount <= 0 AND deposit_amount > 0 THEN 'not_positive' ELSE 'ok' END AS verdict
+FROM s
+"""
+
+EARLY_TERMINATION_CHECK_SQL = """
+SELECT id AS lease_id, c AS allowed, CASE WHEN c THEN DATE '2026-10-20' END AS ended_at,
+       CASE WHEN c THEN CASE WHEN DATE '2026-10-20' < end_date THEN 'forfeited' ELSE 'refundable' END END
+         AS new_deposit_status
+FROM (SELECT *, status <> 'terminated' AND start_date <= DATE '2026-10-20' AND DATE '2026-10-20' <= end_date AS c
+      FROM leases)
+"""
+
+LEASE_TURNOVER_SQL = """
+WITH o AS (
+  SELECT id, room_id, representative_tenant_id AS rep,
+         CASE WHEN status = 'terminated' AND ended_at IS NOT NULL THEN ended_at ELSE end_date END AS eff_end,
+         lead(id) OVER w AS next_id, lead(start_date) OVER w AS next_start,
+         lead(representative_tenant_id) OVER w AS next_rep
+  FROM leases WHERE status <> 'draft'
+  WINDOW w AS (PARTITION BY room_id ORDER BY start_date, created_at, id))
+SELECT id AS lease_id, room_id, next_id AS next_lease_id, (next_start - eff_end - 1) AS gap_days,
+       coalesce(rep = next_rep, false) AS renewed
+FROM o WHERE next_id IS NOT NULL
+"""
+
+TENANT_RENTAL_STATE_SQL = """
+WITH links AS (
+  SELECT tenant_id, lease_id, max(b) AS b, max(move_in_date) FILTER (WHERE b = 1) AS move_in_date FROM (
+    SELECT tenant_id, lease_id, 1 AS b, move_in_date FROM lease_tenants WHERE tenant_id IS NOT NULL
+    UNION ALL
+    SELECT representative_tenant_id, id, 0, NULL FROM leases WHERE representative_tenant_id IS NOT NULL)
+  GROUP BY tenant_id, lease_id),
+c AS (
+  SELECT k.tenant_id, l.id AS lease_id, l.room_id, coalesce(k.move_in_date, l.start_date) AS rental_start,
+         l.status <> 'terminated' AND l.start_date <= DATE '2026-10-20' AND DATE '2026-10-20' <= l.end_date AS cur,
+         row_number() OVER (PARTITION BY k.tenant_id ORDER BY
+           (l.status <> 'terminated' AND l.start_date <= DATE '2026-10-20' AND DATE '2026-10-20' <= l.end_date) DESC,
+           l.start_date DESC, l.id DESC) AS rn
+  FROM links k JOIN leases l ON l.id = k.lease_id)
+SELECT tenant_id, lease_id, room_id, rental_start, CASE WHEN cur THEN 'active' ELSE 'ended' END AS rental_status
+FROM c WHERE rn = 1
+"""
+
+VISA_LEASE_MATCH_SQL = """
+WITH links AS (
+  SELECT DISTINCT tenant_id, lease_id FROM (
+    SELECT tenant_id, lease_id FROM lease_tenants WHERE tenant_id IS NOT NULL
+    UNION ALL SELECT representative_tenant_id, id FROM leases WHERE representative_tenant_id IS NOT NULL)),
+hits AS (
+  SELECT v.id AS visa_id, l.id AS lease_id, l.room_id,
+         row_number() OVER (PARTITION BY v.id ORDER BY
+           (l.status <> 'terminated' AND l.start_date <= DATE '2026-10-20' AND DATE '2026-10-20' <= l.end_date) DESC,
+           l.start_date DESC, l.created_at DESC, l.id DESC) AS rn,
+         count(*) OVER (PARTITION BY v.id) AS overlapping
+  FROM tenant_visas v JOIN links k ON k.tenant_id = v.tenant_id JOIN leases l ON l.id = k.lease_id
+  WHERE (v.issued_date IS NULL OR v.issued_date <= l.end_date) AND l.start_date <= v.expiry_date)
+SELECT v.id AS visa_id, v.tenant_id, h.lease_id, h.room_id, coalesce(h.overlapping, 0) AS overlapping
+FROM tenant_visas v LEFT JOIN hits h ON h.visa_id = v.id AND h.rn = 1
+"""
