@@ -127,3 +127,48 @@ def commission_payment_check(spark: SparkSession, root: str, as_of=AS_OF) -> Dat
             .select("lease_id", "sales_agent_id", "amount", "paid", R.money(due).alias("due"),
                     pay.alias("pay_verdict"), cancel.alias("cancel_verdict"),
                     F.col("_new").alias("recalculated_amount"), recalc.alias("recalc_verdict")))
+
+
+# ---------------------------------------------------------------- the same results stated in SQL
+
+_COMMISSIONS = """
+c AS (SELECT l.id AS lease_id, l.sales_agent_id, l.property_id, CAST(l.end_date - l.start_date AS INTEGER) AS rental_days,
+             CAST(floor((l.end_date - l.start_date) / 30) AS INTEGER) AS months,
+             CAST(round(l.monthly_rent * floor((l.end_date - l.start_date) / 30), 2) AS DECIMAL(14,2)) AS base,
+             CAST(round(l.monthly_rent * floor((l.end_date - l.start_date) / 30) / 12, 2) AS DECIMAL(14,2)) AS amount,
+             a.id AS agent_found, a.status AS agent_status, a.full_name AS agent_name
+      FROM leases l LEFT JOIN sales_agents a ON a.id = l.sales_agent_id WHERE l.sales_agent_id IS NOT NULL)
+"""
+
+COMMISSION_CALC_SQL = """
+WITH """ + _COMMISSIONS + """
+SELECT lease_id, sales_agent_id, rental_days, months, base, amount, CAST(8.33 AS DECIMAL(5,2)) AS rate_snapshot,
+       coalesce(agent_status = 'active', false) AS agent_active, 'pending' AS status
+FROM c
+"""
+
+AGENT_LEADERBOARD_SQL = """
+WITH """ + _COMMISSIONS + """
+SELECT a.id AS agent_id, a.full_name, a.status, count(c.lease_id) AS contracts,
+       CAST(coalesce(sum(c.amount), 0) AS DECIMAL(18,2)) AS total, CAST(0 AS DECIMAL(18,2)) AS paid,
+       CAST(coalesce(sum(greatest(0, c.amount)), 0) AS DECIMAL(18,2)) AS due
+FROM sales_agents a LEFT JOIN c ON c.sales_agent_id = a.id GROUP BY a.id, a.full_name, a.status
+"""
+
+COMMISSION_REPORT_SQL = """
+WITH """ + _COMMISSIONS + """
+SELECT 'agent' AS level, CASE WHEN agent_found IS NULL THEN 'unknown' ELSE sales_agent_id END AS group_key,
+       count(*) AS commissions, sum(amount) AS amount, CAST(0 AS DECIMAL(18,2)) AS paid, sum(greatest(0, amount)) AS due
+FROM c GROUP BY 2
+UNION ALL
+SELECT 'property', coalesce(property_id, 'unknown'), count(*), sum(amount), 0, sum(greatest(0, amount)) FROM c GROUP BY 2
+UNION ALL
+SELECT 'total', 'all', count(*), sum(amount), 0, sum(greatest(0, amount)) FROM c
+"""
+
+COMMISSION_LISTING_SQL = """
+WITH """ + _COMMISSIONS + """
+SELECT c.lease_id, c.sales_agent_id, c.agent_name, p.property_code, c.amount, CAST(0 AS DECIMAL(14,2)) AS paid,
+       greatest(0, c.amount) AS due, 'pending' AS status
+FROM c LEFT JOIN properties p ON p.id = c.property_id
+"""

@@ -194,7 +194,7 @@ def invoice_listing(spark: SparkSession, root: str, period: str = PERIOD) -> Dat
            .join(rooms, "room_id", "left").join(names, "tenant_id", "left")
            .join(pay, "invoice_id", "left"))
     order = Window.partitionBy("property_id").orderBy(
-        R.blank_last("room_number"), R.natural_key("room_number"), F.col("invoice_number"),
+        R.blank_last("room_number"), R.natural_key("room_number"), F.col("invoice_number").asc_nulls_last(),
         F.col("invoice_id"))
     return inv.select(
         "invoice_id", "property_id", "room_number", "tenant_name", "total_amount",
@@ -398,3 +398,89 @@ def invoice_issue(spark: SparkSession, root: str, period: str = PERIOD) -> DataF
                    F.filter(record_item_array(), lambda it: F.array_contains(F.col("items"), it["item_type"])))
     return v.select("property_id", "period", "room_id", "record_id", "invoice_type", "reason", "action",
                     "invoice_id", "invoice_number", "total_amount", lines.alias("lines"))
+
+
+# ---------------------------------------------------------------- the same results stated in SQL
+
+RECORD_TOTAL_SQL = """
+WITH x AS (SELECT id, CAST((electric_end - electric_start) * electric_rate AS DECIMAL(14,2)) AS electric,
+                  CAST((water_end - water_start) * water_rate AS DECIMAL(14,2)) AS water,
+                  CASE WHEN cycle_number IS NULL THEN previous_debt ELSE 0 END AS opening_debt,
+                  rent, service_fee, other_fee, discount FROM monthly_room_records)
+SELECT id AS record_id, electric, water, opening_debt,
+       greatest(0, rent + electric + water + service_fee + other_fee + opening_debt - discount) AS total
+FROM x
+"""
+
+CHARGE_ITEMISATION_SQL = """
+SELECT id AS record_id, t.item_type, CAST(t.q AS DECIMAL(14,3)) AS quantity, CAST(t.u AS DECIMAL(14,2)) AS unit_price,
+       CAST(t.a AS DECIMAL(14,2)) AS amount, CAST(t.ms AS DECIMAL(12,2)) AS meta_start,
+       CAST(t.me AS DECIMAL(12,2)) AS meta_end
+FROM monthly_room_records m,
+LATERAL (VALUES
+  ('rent', 1, m.rent, m.rent, NULL, NULL),
+  ('electricity', greatest(0, m.electric_end - m.electric_start), m.electric_rate,
+   greatest(0, m.electric_end - m.electric_start) * m.electric_rate, m.electric_start, m.electric_end),
+  ('water', greatest(0, m.water_end - m.water_start), m.water_rate,
+   greatest(0, m.water_end - m.water_start) * m.water_rate, m.water_start, m.water_end),
+  ('service_fee', 1, m.service_fee, m.service_fee, NULL, NULL),
+  ('other_fee', 1, m.other_fee, m.other_fee, NULL, NULL),
+  ('previous_debt', 1, m.previous_debt, m.previous_debt, NULL, NULL),
+  ('discount', 1, -m.discount, -m.discount, NULL, NULL),
+  ('adjustment', 1, 0, 0, NULL, NULL)) t(item_type, q, u, a, ms, me)
+"""
+
+LEGACY_BILL_LISTING_SQL = """
+SELECT m.id AS record_id, b.period, trim(r.room_number) AS room,
+       CAST(greatest(0, m.electric_end - m.electric_start) AS DECIMAL(12,2)) AS usage,
+       CAST(greatest(0, m.electric_end - m.electric_start) * m.electric_rate AS DECIMAL(14,2)) AS electric,
+       m.rent + m.service_fee + CAST(greatest(0, m.electric_end - m.electric_start) * m.electric_rate AS DECIMAL(14,2))
+         AS subtotal,
+       m.rent + m.service_fee + CAST(greatest(0, m.electric_end - m.electric_start) * m.electric_rate AS DECIMAL(14,2))
+         + m.previous_debt AS payable
+FROM monthly_room_records m LEFT JOIN billing_periods b ON b.id = m.billing_period_id
+LEFT JOIN rooms r ON r.id = m.room_id
+"""
+
+METER_IMPORT_CHECK_SQL = """
+SELECT m.id AS record_id, r.room_number, m.electric_end - m.electric_start AS usage,
+       CAST((m.electric_end - m.electric_start) * m.electric_rate AS DECIMAL(14,2)) AS electric_amount,
+       m.rent + CAST((m.electric_end - m.electric_start) * m.electric_rate AS DECIMAL(14,2)) + m.service_fee
+         + m.other_fee + m.previous_debt - m.discount AS total_due,
+       CASE WHEN regexp_full_match(trim(r.room_number), '[0-9]+') THEN CAST(trim(r.room_number) AS INTEGER) END
+         AS room_sort
+FROM monthly_room_records m JOIN billing_periods b ON b.id = m.billing_period_id
+LEFT JOIN rooms r ON r.id = m.room_id
+WHERE b.period = '2026-09'
+"""
+
+INVOICE_CANCELLATION_CHECK_SQL = """
+SELECT id AS invoice_id,
+       CASE WHEN status = 'cancelled' THEN 'already_cancelled'
+            WHEN paid_amount > 0 OR status IN ('partial', 'paid') THEN 'has_payment' ELSE 'ok' END AS verdict
+FROM invoices
+"""
+
+INVOICE_LISTING_SQL = """
+WITH pay AS (SELECT invoice_id, sum(amount) AS s, sum(amount) FILTER (WHERE method = 'transfer') AS tr,
+                    sum(amount) FILTER (WHERE method = 'cash') AS ca
+             FROM (SELECT DISTINCT ON (id) * FROM payments) GROUP BY invoice_id),
+x AS (SELECT i.id AS invoice_id, i.property_id, r.room_number, t.full_name AS tenant_name, i.total_amount,
+             coalesce(p.tr, 0) AS transfer, coalesce(p.ca, 0) AS cash, coalesce(p.s, 0) AS paid_total, i.status,
+             i.invoice_number,
+             CASE WHEN coalesce(trim(r.room_number), '') = '' THEN 1 ELSE 0 END AS blank,
+             list_transform(regexp_extract_all(lower(trim(r.room_number)), '(\\d+|\\D+)'),
+               lambda t: CASE WHEN regexp_matches(t, '^\\d')
+                         THEN lpad(CAST(length(coalesce(nullif(ltrim(t, '0'), ''), '0')) AS VARCHAR), 3, '0')
+                              || coalesce(nullif(ltrim(t, '0'), ''), '0')
+                         ELSE t END) AS nk
+      FROM invoices i JOIN monthly_room_records m ON m.id = i.record_id
+      JOIN billing_periods b ON b.id = m.billing_period_id
+      LEFT JOIN rooms r ON r.id = m.room_id LEFT JOIN tenants t ON t.id = m.tenant_id
+      LEFT JOIN pay p ON p.invoice_id = i.id
+      WHERE i.status <> 'cancelled' AND b.period = '2026-09')
+SELECT invoice_id, property_id, room_number, tenant_name, total_amount, transfer, cash, paid_total, status,
+       CAST(row_number() OVER (PARTITION BY property_id ORDER BY blank, array_to_string(nk, ''), invoice_number,
+                               invoice_id) AS INTEGER) AS room_rank
+FROM x
+"""

@@ -317,3 +317,122 @@ def report_csv_export(spark: SparkSession, root: str, period: str = PERIOD, as_o
     if out:
         write_report(flat, out, period, fmt="csv")
     return flat
+
+
+# ---------------------------------------------------------------- the same results stated in SQL
+
+_PAY_SUMS = """
+pay AS (SELECT invoice_id, sum(amount) AS pay_sum, max(paid_at) AS last_paid_at,
+               sum(amount) FILTER (WHERE method = 'transfer') AS pay_transfer,
+               sum(amount) FILTER (WHERE method = 'cash') AS pay_cash,
+               count(*) AS pay_count, list_sort(list_distinct(list(method))) AS methods
+        FROM (SELECT DISTINCT ON (id) * FROM payments) GROUP BY invoice_id)
+"""
+
+ACCRUAL_REPORT_SQL = """
+WITH """ + _PAY_SUMS + """,
+cur AS (SELECT DISTINCT ON (l.room_id) l.room_id, l.representative_tenant_id
+        FROM leases l JOIN rooms r ON r.id = l.room_id
+        WHERE l.status <> 'terminated' AND l.start_date <= DATE '2026-10-20' AND DATE '2026-10-20' <= l.end_date
+        ORDER BY l.room_id, l.start_date DESC, l.created_at DESC, l.id DESC)
+SELECT i.id AS invoice_id, i.property_id, m.room_id, t.full_name AS tenant_name, m.rent,
+       CAST(greatest(0, m.electric_end - m.electric_start) * m.electric_rate AS DECIMAL(14,2)) AS electricity,
+       CAST(greatest(0, m.water_end - m.water_start) * m.water_rate AS DECIMAL(14,2)) AS water,
+       m.service_fee AS service, m.other_fee AS other, m.previous_debt, m.discount, i.total_amount,
+       coalesce(p.pay_sum, 0) AS paid, greatest(0, i.total_amount - coalesce(p.pay_sum, 0)) AS debt,
+       CASE WHEN coalesce(p.pay_sum, 0) <= 0 THEN 'unpaid' WHEN coalesce(p.pay_sum, 0) < i.total_amount THEN 'partial'
+            ELSE 'paid' END AS status,
+       p.last_paid_at, coalesce(p.methods, []) AS methods
+FROM invoices i JOIN monthly_room_records m ON m.id = i.record_id
+JOIN billing_periods b ON b.id = m.billing_period_id
+LEFT JOIN pay p ON p.invoice_id = i.id
+LEFT JOIN cur c ON c.room_id = m.room_id LEFT JOIN tenants t ON t.id = c.representative_tenant_id
+WHERE i.status <> 'cancelled' AND b.period = '2026-09'
+"""
+
+CASH_REPORT_SQL = """
+WITH p AS (SELECT * FROM (SELECT DISTINCT ON (id) * FROM payments)),
+w AS (SELECT invoice_id,
+             sum(amount) FILTER (WHERE paid_at >= TIMESTAMPTZ '2026-08-31 17:00:00+00'
+                                   AND paid_at < TIMESTAMPTZ '2026-09-30 17:00:00+00') AS paid_in_month,
+             sum(amount) AS paid_all,
+             max(paid_at) FILTER (WHERE paid_at >= TIMESTAMPTZ '2026-08-31 17:00:00+00'
+                                    AND paid_at < TIMESTAMPTZ '2026-09-30 17:00:00+00') AS last_paid_at,
+             list_sort(list_distinct(list(method) FILTER (WHERE paid_at >= TIMESTAMPTZ '2026-08-31 17:00:00+00'
+                                    AND paid_at < TIMESTAMPTZ '2026-09-30 17:00:00+00'))) AS methods
+      FROM p GROUP BY invoice_id)
+SELECT i.id AS invoice_id, i.property_id, i.total_amount, w.paid_in_month, w.paid_all,
+       greatest(0, i.total_amount - w.paid_all) AS debt,
+       CASE WHEN w.paid_all <= 0 THEN 'unpaid' WHEN w.paid_all < i.total_amount THEN 'partial' ELSE 'paid' END AS status,
+       w.last_paid_at, w.methods
+FROM invoices i JOIN w ON w.invoice_id = i.id
+WHERE i.status <> 'cancelled' AND w.paid_in_month IS NOT NULL
+  AND EXISTS (SELECT 1 FROM monthly_room_records m WHERE m.id = i.record_id)
+"""
+
+ACCRUAL_TREND_6M_SQL = """
+WITH months AS (SELECT unnest(['2026-04', '2026-05', '2026-06', '2026-07', '2026-08', '2026-09']) AS period),
+""" + _PAY_SUMS + """,
+inv AS (SELECT i.property_id, b.period, i.total_amount, coalesce(p.pay_sum, 0) AS paid
+        FROM invoices i JOIN monthly_room_records m ON m.id = i.record_id
+        JOIN billing_periods b ON b.id = m.billing_period_id LEFT JOIN pay p ON p.invoice_id = i.id
+        WHERE i.status <> 'cancelled')
+SELECT pr.id AS property_id, mo.period, CAST(coalesce(sum(inv.total_amount), 0) AS DECIMAL(18,2)) AS total,
+       CAST(coalesce(sum(inv.paid), 0) AS DECIMAL(18,2)) AS paid
+FROM properties pr CROSS JOIN months mo
+LEFT JOIN inv ON inv.property_id = pr.id AND inv.period = mo.period
+GROUP BY pr.id, mo.period
+"""
+
+CASH_TREND_6M_SQL = """
+WITH months AS (SELECT unnest(['2026-04', '2026-05', '2026-06', '2026-07', '2026-08', '2026-09']) AS period),
+p AS (SELECT i.property_id, strftime(timezone('Asia/Ho_Chi_Minh', x.paid_at), '%Y-%m') AS period, x.amount
+      FROM (SELECT DISTINCT ON (id) * FROM payments) x JOIN invoices i ON i.id = x.invoice_id
+      WHERE i.status <> 'cancelled')
+SELECT pr.id AS property_id, mo.period, CAST(0 AS DECIMAL(18,2)) AS total,
+       CAST(coalesce(sum(p.amount), 0) AS DECIMAL(18,2)) AS paid
+FROM properties pr CROSS JOIN months mo LEFT JOIN p ON p.property_id = pr.id AND p.period = mo.period
+GROUP BY pr.id, mo.period
+"""
+
+COLLECTION_RATE_BY_BUILDING_SQL = """
+WITH """ + _PAY_SUMS + """
+SELECT i.property_id, b.period, count(*) AS invoices, sum(i.total_amount) AS billed,
+       sum(coalesce(p.pay_sum, 0)) AS collected,
+       CASE WHEN sum(i.total_amount) <> 0 THEN CAST(sum(coalesce(p.pay_sum, 0)) AS DOUBLE)
+                                               / CAST(sum(i.total_amount) AS DOUBLE) END AS rate
+FROM invoices i JOIN monthly_room_records m ON m.id = i.record_id
+JOIN billing_periods b ON b.id = m.billing_period_id LEFT JOIN pay p ON p.invoice_id = i.id
+WHERE i.status <> 'cancelled' GROUP BY i.property_id, b.period
+"""
+
+OVERDUE_AGING_SQL = """
+WITH """ + _PAY_SUMS + """,
+o AS (SELECT i.property_id,
+             greatest(0, i.total_amount - greatest(i.paid_amount, coalesce(p.pay_sum, 0))) AS open,
+             DATE '2026-10-20' - coalesce(i.due_date, m.due_date, i.coverage_start, CAST(i.issued_at AS DATE)) AS days
+      FROM invoices i LEFT JOIN monthly_room_records m ON m.id = i.record_id LEFT JOIN pay p ON p.invoice_id = i.id
+      WHERE i.status <> 'cancelled')
+SELECT property_id,
+       CASE WHEN days <= 0 THEN 'not_due' WHEN days <= 30 THEN 'd1_30' WHEN days <= 60 THEN 'd31_60'
+            WHEN days <= 90 THEN 'd61_90' ELSE 'over_90' END AS bucket,
+       count(*) AS invoices, sum(open) AS amount
+FROM o WHERE open > 0 GROUP BY ALL
+"""
+
+PAYMENT_METHOD_SPLIT_SQL = """
+WITH """ + _PAY_SUMS + """
+SELECT i.id AS invoice_id, coalesce(p.pay_transfer, 0) AS transfer, coalesce(p.pay_cash, 0) AS cash,
+       coalesce(p.pay_sum, 0) AS total, coalesce(p.pay_count, 0) AS payments, p.last_paid_at
+FROM invoices i LEFT JOIN pay p ON p.invoice_id = i.id
+"""
+
+PAID_CONVENTION_RECONCILIATION_SQL = """
+WITH """ + _PAY_SUMS + """
+SELECT i.id AS invoice_id, i.status, i.total_amount, i.paid_amount, coalesce(p.pay_sum, 0) AS payments_sum,
+       greatest(i.paid_amount, coalesce(p.pay_sum, 0)) AS effective_paid,
+       i.paid_amount - coalesce(p.pay_sum, 0) AS difference
+FROM invoices i LEFT JOIN pay p ON p.invoice_id = i.id
+WHERE i.paid_amount <> coalesce(p.pay_sum, 0)
+"""
+

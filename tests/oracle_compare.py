@@ -20,7 +20,7 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     for name in SCHEMAS:
         path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    table = con.execute(sql).to_arrow_table()
+    table = con.sql(sql).to_arrow_table()
     return table.column_names, [tuple(r.values()) for r in table.to_pylist()]
 
 
