@@ -119,10 +119,12 @@ def debt_rollforward_frame(led: Ledger, source: str = "2026-08", target: str = P
                                                              F.coalesce("pay_sum", R.zero_money())))
     src = (recs.where(F.col("period") == source).select(F.col("id").alias("record_id"), "property_id", "room_id")
            .join(inv.select("record_id", left.alias("left")), "record_id")
-           .groupBy("property_id", "room_id").agg(F.sum("left").alias("source_debt")))
+           .groupBy(F.col("property_id").alias("_src_prop"), F.col("room_id").alias("_src_room"))
+           .agg(F.sum("left").alias("source_debt")))
     tgt = recs.where(F.col("period") == target).withColumnRenamed("id", "record_id")
-    out = (tgt.join(src, (tgt.property_id == src.property_id) & (tgt.room_id == src.room_id), "left")
-           .drop(src.property_id).drop(src.room_id)
+    out = (tgt.join(src, (F.col("property_id") == F.col("_src_prop")) & (F.col("room_id") == F.col("_src_room")),
+                    "left")
+           .drop("_src_prop", "_src_room")
            .join(latest_live_invoice(led), "record_id", "left"))
     source_debt = R.money(F.coalesce("source_debt", F.lit(0)))
     paid = F.greatest(F.coalesce("invoice_paid_amount", R.zero_money()), F.coalesce("payment_total", R.zero_money()))
@@ -390,3 +392,141 @@ def audit_log(spark: SparkSession, root: str) -> DataFrame:
         F.col("id").alias("entity_id"),
         F.to_json(F.struct(F.col("paid_amount").alias("old_paid"), new_paid.alias("new_paid"),
                            F.col("status").alias("old_status"), new_status.alias("new_status"))).alias("details"))
+
+
+# ---------------------------------------------------------------- the same results stated in SQL
+
+_AUDIT_BASE = """
+cur AS (SELECT DISTINCT ON (r.id) r.id AS room_id, l.id AS lease_id, l.monthly_rent, l.service_water_fee
+        FROM leases l JOIN rooms r ON r.id = l.room_id
+        WHERE l.status NOT IN ('draft', 'terminated') AND l.start_date <= DATE '2026-10-20'
+          AND DATE '2026-10-20' <= l.end_date
+        ORDER BY r.id, l.start_date DESC, l.created_at DESC, l.id DESC),
+pay AS (SELECT invoice_id, sum(amount) AS s FROM (SELECT DISTINCT ON (id) * FROM payments) GROUP BY invoice_id),
+inv AS (SELECT DISTINCT ON (i.record_id) i.record_id, i.id AS invoice_id, i.status, i.paid_amount, i.locked_at,
+               coalesce(p.s, 0) AS payment_total
+        FROM invoices i LEFT JOIN pay p ON p.invoice_id = i.id WHERE i.status <> 'cancelled'
+        ORDER BY i.record_id, i.issued_at DESC, i.id DESC)
+"""
+
+MONTHLY_RECORD_AUDIT_SQL = """
+WITH """ + _AUDIT_BASE + """,
+rec AS (SELECT DISTINCT ON (billing_period_id, room_id) * FROM monthly_room_records
+        ORDER BY billing_period_id, room_id, updated_at DESC, id DESC)
+SELECT b.id AS billing_period_id, r.id AS room_id, m.id AS record_id, c.lease_id AS active_lease_id, i.invoice_id,
+       coalesce(i.payment_total, 0) AS payment_total,
+       greatest(coalesce(i.payment_total, 0), coalesce(i.paid_amount, 0)) AS paid,
+       CASE WHEN m.id IS NULL THEN 'NO_MONTHLY_RECORD' WHEN c.lease_id IS NULL THEN 'NO_ACTIVE_LEASE'
+            WHEN m.lease_id IS DISTINCT FROM c.lease_id THEN 'LEASE_ID_MISMATCH'
+            WHEN m.rent IS DISTINCT FROM c.monthly_rent OR m.service_fee IS DISTINCT FROM c.service_water_fee
+              THEN 'SNAPSHOT_MISMATCH'
+            ELSE 'OK' END AS result
+FROM billing_periods b JOIN rooms r ON r.property_id = b.property_id
+LEFT JOIN rec m ON m.billing_period_id = b.id AND m.room_id = r.id
+LEFT JOIN cur c ON c.room_id = r.id LEFT JOIN inv i ON i.record_id = m.id
+WHERE b.period = '2026-09'
+"""
+
+RELINK_PLAN_SQL = """
+WITH """ + _AUDIT_BASE + """
+SELECT m.id AS record_id, m.room_id, c.lease_id AS active_lease_id, i.invoice_id,
+       coalesce(i.payment_total, 0) AS payment_total,
+       CASE WHEN c.lease_id IS NULL THEN 'NO_ACTIVE_LEASE'
+            WHEN greatest(coalesce(i.payment_total, 0), coalesce(i.paid_amount, 0)) > 0
+                 OR i.status IN ('partial', 'paid') THEN 'HAS_PAYMENT_DO_NOT_TOUCH'
+            WHEN i.locked_at IS NOT NULL THEN 'ROOM_LOCKED_DO_NOT_TOUCH'
+            WHEN i.invoice_id IS NOT NULL AND i.paid_amount = 0 AND coalesce(i.payment_total, 0) = 0
+              THEN 'SAFE_TO_RELINK_AND_SYNC_INVOICE'
+            WHEN i.invoice_id IS NOT NULL THEN 'HAS_INVOICE_NO_PAYMENT_REVIEW'
+            WHEN m.lease_id IS NOT DISTINCT FROM c.lease_id AND m.rent IS NOT DISTINCT FROM c.monthly_rent
+                 AND m.service_fee IS NOT DISTINCT FROM c.service_water_fee THEN 'ALREADY_MATCHED'
+            ELSE 'SAFE_TO_RELINK' END AS result
+FROM monthly_room_records m JOIN billing_periods b ON b.id = m.billing_period_id
+JOIN rooms r ON r.id = m.room_id AND r.property_id = b.property_id
+LEFT JOIN cur c ON c.room_id = m.room_id LEFT JOIN inv i ON i.record_id = m.id
+WHERE b.period = '2026-09'
+"""
+
+DEBT_ROLLFORWARD_PLAN_SQL = """
+WITH """ + _AUDIT_BASE + """,
+src AS (SELECT m.property_id, m.room_id,
+               sum(greatest(0, i.total_amount - greatest(i.paid_amount, coalesce(p.s, 0)))) AS source_debt
+        FROM monthly_room_records m JOIN billing_periods b ON b.id = m.billing_period_id
+        JOIN invoices i ON i.record_id = m.id AND i.status <> 'cancelled' LEFT JOIN pay p ON p.invoice_id = i.id
+        WHERE b.period = '2026-08' GROUP BY m.property_id, m.room_id)
+SELECT m.id AS record_id, m.room_id, m.previous_debt AS current_previous_debt,
+       CAST(coalesce(s.source_debt, 0) AS DECIMAL(14,2)) AS source_debt, i.invoice_id,
+       CASE WHEN greatest(coalesce(i.paid_amount, 0), coalesce(i.payment_total, 0)) > 0
+                 OR i.status IN ('partial', 'paid') THEN 'HAS_PAYMENT_DO_NOT_TOUCH'
+            WHEN i.locked_at IS NOT NULL THEN 'ROOM_LOCKED_DO_NOT_TOUCH'
+            WHEN m.previous_debt IS NOT DISTINCT FROM coalesce(s.source_debt, 0) THEN 'ALREADY_MATCHED'
+            WHEN i.invoice_id IS NOT NULL THEN 'SAFE_TO_UPDATE_AND_SYNC_INVOICE'
+            ELSE 'SAFE_TO_UPDATE' END AS result
+FROM monthly_room_records m JOIN billing_periods b ON b.id = m.billing_period_id
+LEFT JOIN src s ON s.property_id = m.property_id AND s.room_id = m.room_id
+LEFT JOIN inv i ON i.record_id = m.id
+WHERE b.period = '2026-09'
+"""
+
+FEE_SEED_CANDIDATES_SQL = """
+WITH c AS (SELECT DISTINCT ON (r.id) r.id AS room_id, l.id AS lease_id, l.service_water_fee
+           FROM leases l JOIN rooms r ON r.id = l.room_id
+           WHERE l.status NOT IN ('draft', 'terminated') AND l.start_date <= DATE '2026-10-20'
+             AND DATE '2026-10-20' <= l.end_date
+           ORDER BY r.id, l.start_date DESC, l.created_at DESC, l.id DESC),
+rec AS (SELECT DISTINCT ON (m.room_id) m.room_id, m.id, m.service_fee
+        FROM monthly_room_records m JOIN billing_periods b ON b.id = m.billing_period_id
+        WHERE b.period = '2026-09' ORDER BY m.room_id, m.id DESC)
+SELECT c.lease_id, c.room_id, rec.id AS record_id, rec.service_fee AS proposed_fee
+FROM c JOIN rec ON rec.room_id = c.room_id
+WHERE c.service_water_fee = 0 AND rec.service_fee > 0
+"""
+
+DELETE_GUARD_SQL = """
+SELECT 'room' AS entity_type, r.id AS entity_id, reason IS NULL AS deletable, reason FROM (
+  SELECT r.id, CASE WHEN EXISTS (SELECT 1 FROM leases l WHERE l.room_id = r.id) THEN 'has_lease'
+                    WHEN EXISTS (SELECT 1 FROM monthly_room_records m WHERE m.room_id = r.id) THEN 'has_record'
+               END AS reason FROM rooms r) r
+UNION ALL
+SELECT 'property', p.id, reason IS NULL, reason FROM (
+  SELECT p.id, CASE WHEN EXISTS (SELECT 1 FROM rooms x WHERE x.property_id = p.id) THEN 'has_rooms'
+                    WHEN EXISTS (SELECT 1 FROM leases x WHERE x.property_id = p.id) THEN 'has_leases'
+                    WHEN EXISTS (SELECT 1 FROM billing_periods x WHERE x.property_id = p.id) THEN 'has_periods'
+                    WHEN EXISTS (SELECT 1 FROM monthly_room_records x WHERE x.property_id = p.id) THEN 'has_records'
+                    WHEN EXISTS (SELECT 1 FROM invoices x WHERE x.property_id = p.id) THEN 'has_invoices'
+                    WHEN EXISTS (SELECT 1 FROM tenants x WHERE x.property_id = p.id) THEN 'has_tenants'
+               END AS reason FROM properties p) p
+"""
+
+IDENTITY_NORMALISATION_SQL = """
+WITH t AS (SELECT *, CASE WHEN trim(identity_number) <> '' THEN trim(identity_number) END AS number FROM tenants)
+SELECT t.id AS tenant_id, t.number,
+       CASE WHEN t.number IS NULL THEN NULL WHEN regexp_full_match(t.number, '[0-9]+') THEN 'CCCD'
+            ELSE 'passport' END AS derived_type,
+       t.number IS NOT NULL AND t.identity_type IS DISTINCT FROM
+         (CASE WHEN regexp_full_match(t.number, '[0-9]+') THEN 'CCCD' ELSE 'passport' END) AS type_mismatch,
+       t.number IS NOT NULL AND EXISTS (SELECT 1 FROM t o WHERE o.property_id = t.property_id
+                                        AND o.number = t.number AND o.id <> t.id) AS shared
+FROM t
+"""
+
+RECORD_TENANT_BACKFILL_SQL = """
+SELECT m.id AS record_id, m.lease_id, l.representative_tenant_id AS tenant_id
+FROM monthly_room_records m JOIN leases l ON l.id = m.lease_id
+WHERE m.tenant_id IS NULL AND l.representative_tenant_id IS NOT NULL
+"""
+
+REQUEST_VALIDATION_SQL = """
+WITH r AS (SELECT DISTINCT ON (id) * FROM payment_batches),
+v AS (SELECT r.id AS batch_id,
+             CASE WHEN NOT regexp_full_match(r.id, '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}')
+                    THEN 'bad_id'
+                  WHEN r.cash_amount < 0 OR r.transfer_amount < 0 THEN 'negative_amount'
+                  WHEN r.cash_amount + r.transfer_amount = 0 THEN 'no_money'
+                  WHEN coalesce(trim(r.idempotency_key), '') = '' THEN 'missing_key'
+                  WHEN i.id IS NULL THEN 'anchor_missing'
+                  WHEN i.status = 'cancelled' THEN 'anchor_cancelled'
+                  WHEN r.created_at > r.paid_at + INTERVAL 24 HOUR THEN 'late' END AS reason
+      FROM r LEFT JOIN invoices i ON i.id = r.invoice_id)
+SELECT batch_id, reason, coalesce(reason <> 'late', false) AS quarantined FROM v
+"""
