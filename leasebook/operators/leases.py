@@ -531,3 +531,85 @@ hits AS (
 SELECT v.id AS visa_id, v.tenant_id, h.lease_id, h.room_id, coalesce(h.overlapping, 0) AS overlapping
 FROM tenant_visas v LEFT JOIN hits h ON h.visa_id = v.id AND h.rn = 1
 """
+
+_NATURAL_KEY = """array_to_string(list_transform(regexp_extract_all(lower(trim({c})), '(\\d+|\\D+)'),
+  lambda t: CASE WHEN regexp_matches(t, '^\\d')
+            THEN lpad(CAST(length(coalesce(nullif(ltrim(t, '0'), ''), '0')) AS VARCHAR), 3, '0')
+                 || coalesce(nullif(ltrim(t, '0'), ''), '0') ELSE t END), '')"""
+
+ROOM_LISTING_ACTUAL_RENT_SQL = """
+WITH c AS (SELECT DISTINCT ON (l.room_id) l.room_id, l.id AS lease_id, l.monthly_rent
+           FROM leases l JOIN rooms r ON r.id = l.room_id
+           WHERE l.status <> 'terminated' AND l.start_date <= DATE '2026-10-20' AND DATE '2026-10-20' <= l.end_date
+           ORDER BY l.room_id, l.start_date DESC, l.created_at DESC, l.id DESC)
+SELECT r.id AS room_id, r.property_id, r.room_number, r.base_rent, c.lease_id, c.monthly_rent AS actual_rent,
+       CAST(row_number() OVER (PARTITION BY r.property_id ORDER BY
+            CASE WHEN coalesce(trim(r.room_number), '') = '' THEN 1 ELSE 0 END,
+            """ + _NATURAL_KEY.format(c="r.room_number") + """, r.id) AS INTEGER) AS room_rank
+FROM rooms r LEFT JOIN c ON c.room_id = r.id
+"""
+
+VISA_EXPIRY_ALERTS_SQL = """
+WITH links AS (SELECT DISTINCT tenant_id, lease_id FROM (
+                 SELECT tenant_id, lease_id FROM lease_tenants WHERE tenant_id IS NOT NULL
+                 UNION ALL SELECT representative_tenant_id, id FROM leases WHERE representative_tenant_id IS NOT NULL)),
+tr AS (SELECT DISTINCT k.tenant_id, trim(r.room_number) AS room_number
+       FROM links k JOIN leases l ON l.id = k.lease_id JOIN rooms r ON r.id = l.room_id
+       WHERE l.status <> 'terminated' AND l.start_date <= DATE '2026-10-20' AND DATE '2026-10-20' <= l.end_date),
+agg AS (SELECT tenant_id, string_agg(room_number, ', ' ORDER BY """ + _NATURAL_KEY.format(c="room_number") + """,
+                                     room_number) AS rooms
+        FROM tr GROUP BY tenant_id)
+SELECT v.id AS visa_id, v.tenant_id, t.full_name, v.expiry_date, CAST(v.expiry_date - DATE '2026-10-20' AS INTEGER) AS days_left,
+       CASE WHEN v.expiry_date - DATE '2026-10-20' < 0 THEN 'expired'
+            WHEN v.expiry_date - DATE '2026-10-20' <= 7 THEN 'danger'
+            WHEN v.expiry_date - DATE '2026-10-20' <= 30 THEN 'urgent'
+            WHEN v.expiry_date - DATE '2026-10-20' <= 60 THEN 'warning' ELSE 'safe' END AS level,
+       a.rooms
+FROM tenant_visas v LEFT JOIN tenants t ON t.id = v.tenant_id LEFT JOIN agg a ON a.tenant_id = v.tenant_id
+WHERE v.status = 'active' AND v.expiry_date - DATE '2026-10-20' <= 60
+"""
+
+LEASE_OCCUPANTS_SQL = """
+WITH m AS (SELECT lease_id, tenant_id, min(from_rep) AS only_rep FROM (
+             SELECT DISTINCT lease_id, tenant_id, 0 AS from_rep FROM lease_tenants WHERE tenant_id IS NOT NULL
+             UNION ALL SELECT id, representative_tenant_id, 1 FROM leases WHERE representative_tenant_id IS NOT NULL)
+           GROUP BY lease_id, tenant_id),
+o AS (SELECT m.lease_id, m.tenant_id, t.full_name, l.representative_tenant_id AS rep, m.only_rep
+      FROM m JOIN leases l ON l.id = m.lease_id LEFT JOIN tenants t ON t.id = m.tenant_id),
+a AS (SELECT lease_id,
+             list(tenant_id ORDER BY CASE WHEN tenant_id = rep THEN 0 ELSE 1 END, tenant_id) AS ids,
+             list(full_name ORDER BY CASE WHEN tenant_id = rep THEN 0 ELSE 1 END, tenant_id) AS names,
+             bool_or(tenant_id = rep AND only_rep = 1) AS rep_missing
+      FROM o GROUP BY lease_id)
+SELECT l.id AS lease_id, coalesce(a.ids, []) AS occupant_ids, coalesce(a.names, []) AS occupant_names,
+       CAST(coalesce(len(a.ids), 0) AS INTEGER) AS occupant_count, coalesce(a.rep_missing, false) AS representative_missing
+FROM leases l LEFT JOIN a ON a.lease_id = l.id
+"""
+
+OCCUPANCY_HISTORY_SQL = """
+WITH m AS (SELECT strftime(d, '%Y-%m') AS month, CAST(last_day(d) AS DATE) AS d
+           FROM range(DATE '2025-01-01', DATE '2027-01-01', INTERVAL 1 MONTH) t(d)),
+rm AS (SELECT r.id, r.property_id, m.month, m.d FROM rooms r CROSS JOIN m WHERE CAST(r.created_at AS DATE) <= m.d),
+occ AS (SELECT rm.property_id, rm.month, count(*) AS rooms,
+               count(*) FILTER (WHERE EXISTS (
+                 SELECT 1 FROM leases l WHERE l.room_id = rm.id AND l.start_date <= rm.d AND (
+                   (l.status <> 'terminated' AND rm.d <= l.end_date)
+                   OR (l.status = 'terminated' AND rm.d <= least(l.end_date, coalesce(l.ended_at, l.end_date)))))) AS occupied
+        FROM rm GROUP BY rm.property_id, rm.month)
+SELECT p.id AS property_id, m.month, coalesce(o.rooms, 0) AS rooms, coalesce(o.occupied, 0) AS occupied,
+       CASE WHEN coalesce(o.rooms, 0) > 0 THEN CAST(o.occupied AS DOUBLE) / o.rooms END AS rate
+FROM properties p CROSS JOIN m LEFT JOIN occ o ON o.property_id = p.id AND o.month = m.month
+"""
+
+OCCUPANT_SET_REPLACE_SQL = """
+WITH wanted AS (SELECT DISTINCT lease_id, tenant_id FROM (
+                  SELECT lease_id, tenant_id FROM lease_tenants WHERE tenant_id IS NOT NULL
+                  UNION ALL SELECT id, representative_tenant_id FROM leases WHERE representative_tenant_id IS NOT NULL)),
+old AS (SELECT DISTINCT ON (lease_id, tenant_id) lease_id, tenant_id, move_in_date, move_out_date
+        FROM lease_tenants WHERE tenant_id IS NOT NULL
+        ORDER BY lease_id, tenant_id, move_in_date NULLS LAST, move_out_date NULLS FIRST)
+SELECT w.lease_id, w.tenant_id, coalesce(w.tenant_id = l.representative_tenant_id, false) AS is_representative,
+       o.move_in_date, o.move_out_date
+FROM wanted w LEFT JOIN leases l ON l.id = w.lease_id
+LEFT JOIN old o ON o.lease_id = w.lease_id AND o.tenant_id = w.tenant_id
+"""
