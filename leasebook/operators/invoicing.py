@@ -484,3 +484,68 @@ SELECT invoice_id, property_id, room_number, tenant_name, total_amount, transfer
                                invoice_id) AS INTEGER) AS room_rank
 FROM x
 """
+
+MONTHLY_INVOICE_GENERATION_SQL = """
+WITH pay AS (SELECT invoice_id, sum(amount) AS s FROM (SELECT DISTINCT ON (id) * FROM payments) GROUP BY invoice_id),
+debt AS (SELECT i.record_id, sum(greatest(0, i.total_amount - greatest(i.paid_amount, coalesce(p.s, 0)))) AS d
+         FROM invoices i LEFT JOIN pay p ON p.invoice_id = i.id WHERE i.status <> 'cancelled' GROUP BY i.record_id),
+rp AS (SELECT m.*, b.period, b.property_id AS bp_property FROM monthly_room_records m
+       JOIN billing_periods b ON b.id = m.billing_period_id),
+prev AS (SELECT DISTINCT ON (room_id) room_id, id, electric_end FROM rp WHERE period = '2026-08'
+         ORDER BY room_id, updated_at DESC, id DESC),
+cur AS (SELECT r.*, pv.electric_end AS prev_end, debt.d AS carried,
+               r.cycle_number IS NULL AND debt.d IS NOT NULL AS refresh
+        FROM rp r LEFT JOIN prev pv ON pv.room_id = r.room_id LEFT JOIN debt ON debt.record_id = pv.id
+        WHERE r.period = '2026-09'),
+adj AS (SELECT *, CASE WHEN refresh THEN CAST(carried AS DECIMAL(14,2)) ELSE previous_debt END AS new_debt,
+               CASE WHEN refresh THEN prev_end ELSE electric_start END AS new_start FROM cur),
+ex AS (SELECT DISTINCT ON (record_id) record_id, id, status FROM invoices WHERE status <> 'cancelled'
+       ORDER BY record_id, created_at DESC, id DESC)
+SELECT a.id AS record_id,
+       CASE WHEN ex.status = 'paid' THEN 'skipped' WHEN ex.id IS NOT NULL THEN 'updated' ELSE 'created' END AS action,
+       coalesce(ex.id, concat_ws('-', substr(h.h, 1, 8), substr(h.h, 9, 4), substr(h.h, 13, 4), substr(h.h, 17, 4),
+                                 substr(h.h, 21, 12))) AS invoice_id,
+       concat_ws('-', p.property_code, '202609', upper(trim(r.room_number))) AS invoice_number,
+       CAST(greatest(0, a.rent + (a.electric_end - a.new_start) * a.electric_rate + (a.water_end - a.water_start) * a.water_rate
+            + a.service_fee + a.other_fee + CASE WHEN a.cycle_number IS NULL THEN a.new_debt ELSE 0 END - a.discount)
+            AS DECIMAL(14,2)) AS total_amount,
+       a.new_debt AS previous_debt, a.new_start AS electric_start
+FROM adj a LEFT JOIN ex ON ex.record_id = a.id, LATERAL (SELECT sha256(a.id || chr(1) || '2026-09') AS h) h
+LEFT JOIN properties p ON p.id = coalesce(a.property_id, a.bp_property) LEFT JOIN rooms r ON r.id = a.room_id
+"""
+
+LEGACY_BILL_UPSERT_SQL = """
+WITH b AS (SELECT m.id AS record_id, bp.period, trim(r.room_number) AS room, m.rent, m.service_fee AS service,
+                  m.electric_start AS meter_start, m.electric_end AS meter_end, m.electric_rate, m.previous_debt,
+                  m.updated_at
+           FROM monthly_room_records m LEFT JOIN billing_periods bp ON bp.id = m.billing_period_id
+           LEFT JOIN rooms r ON r.id = m.room_id),
+v AS (SELECT *, CASE WHEN NOT coalesce(regexp_full_match(period, '\\d{4}-(0[1-9]|1[0-2])'), false) THEN 'bad_period'
+                     WHEN coalesce(length(room), 0) NOT BETWEEN 1 AND 30 THEN 'bad_room'
+                     WHEN rent < 0 OR service < 0 OR meter_start < 0 OR meter_end < 0 OR electric_rate < 0
+                          OR previous_debt < 0 THEN 'negative'
+                     WHEN meter_end < meter_start THEN 'meter_back' END AS reason FROM b)
+SELECT record_id, period, room, rate AS electric_rate, 'kept' AS status, NULL AS reason FROM (
+  SELECT *, CASE WHEN electric_rate = 0 THEN CAST(4000 AS DECIMAL(12,2)) ELSE electric_rate END AS rate,
+         row_number() OVER (PARTITION BY period, room ORDER BY updated_at DESC, record_id DESC) AS rn
+  FROM v WHERE reason IS NULL) WHERE rn = 1
+UNION ALL
+SELECT record_id, period, room, electric_rate, 'rejected', reason FROM v WHERE reason IS NOT NULL
+"""
+
+ITEM_BACKFILL_SQL = """
+SELECT i.id AS invoice_id, t.item_type, CAST(t.q AS DECIMAL(14,3)) AS quantity, CAST(t.u AS DECIMAL(14,2)) AS unit_price,
+       CAST(t.a AS DECIMAL(14,2)) AS amount
+FROM invoices i JOIN monthly_room_records m ON m.id = i.record_id,
+LATERAL (VALUES
+  ('rent', 1, m.rent, m.rent, true),
+  ('electricity', m.electric_end - m.electric_start, m.electric_rate, (m.electric_end - m.electric_start) * m.electric_rate,
+   m.electric_end >= m.electric_start),
+  ('water', m.water_end - m.water_start, m.water_rate, (m.water_end - m.water_start) * m.water_rate,
+   m.water_end >= m.water_start),
+  ('service_fee', 1, m.service_fee, m.service_fee, true),
+  ('other_fee', 1, m.other_fee, m.other_fee, true),
+  ('previous_debt', 1, m.previous_debt, m.previous_debt, true),
+  ('discount', 1, -m.discount, -m.discount, m.discount <> 0)) t(item_type, q, u, a, keep)
+WHERE t.keep
+"""

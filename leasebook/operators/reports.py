@@ -436,3 +436,45 @@ FROM invoices i LEFT JOIN pay p ON p.invoice_id = i.id
 WHERE i.paid_amount <> coalesce(p.pay_sum, 0)
 """
 
+
+DASHBOARD_SQL = """
+WITH """ + _PAY_SUMS + """,
+eff AS (SELECT r.property_id,
+               CASE WHEN r.status IN ('maintenance', 'reserved') THEN r.status
+                    WHEN EXISTS (SELECT 1 FROM leases l WHERE l.room_id = r.id AND l.status <> 'terminated'
+                                 AND l.start_date <= DATE '2026-10-20' AND DATE '2026-10-20' <= l.end_date)
+                    THEN 'occupied' ELSE 'vacant' END AS s FROM rooms r),
+occ AS (SELECT property_id, count(*) AS total, count(*) FILTER (WHERE s = 'occupied') AS occupied,
+               count(*) FILTER (WHERE s = 'vacant') AS vacant FROM eff GROUP BY property_id),
+money AS (SELECT i.property_id, sum(i.total_amount) AS billed, sum(coalesce(p.pay_sum, 0)) AS paid,
+                 sum(greatest(0, i.total_amount - coalesce(p.pay_sum, 0))) AS debt
+          FROM invoices i JOIN monthly_room_records m ON m.id = i.record_id
+          JOIN billing_periods b ON b.id = m.billing_period_id LEFT JOIN pay p ON p.invoice_id = i.id
+          WHERE i.status <> 'cancelled' AND b.period >= '2026-01' AND b.period <= '2026-09'
+          GROUP BY i.property_id),
+dep AS (SELECT l.property_id,
+               sum(CASE WHEN d.st = 'held' THEN d.amount ELSE 0 END) AS held,
+               sum(CASE WHEN d.st = 'refundable' THEN d.amount - d.refunded ELSE 0 END) AS refundable,
+               sum(d.refunded) AS refunded,
+               sum(CASE WHEN d.st = 'forfeited' THEN d.amount ELSE 0 END) AS forfeited
+        FROM leases l, LATERAL (SELECT
+          CASE WHEN trim(l.deposit_status) IN ('refunded', 'forfeited', 'refundable') THEN trim(l.deposit_status)
+               WHEN l.status = 'draft' OR (l.status <> 'terminated' AND l.start_date <= DATE '2026-10-20'
+                                           AND DATE '2026-10-20' <= l.end_date) THEN 'held'
+               WHEN l.status = 'terminated' THEN CASE WHEN l.ended_at < l.end_date THEN 'forfeited' ELSE 'refundable' END
+               ELSE 'refundable' END AS st,
+          greatest(0, l.deposit_amount) AS amount,
+          least(greatest(0, l.deposit_amount), greatest(0, coalesce(l.deposit_refunded, 0))) AS refunded) d
+        GROUP BY l.property_id),
+la AS (SELECT property_id, count(*) AS n FROM leases WHERE status <> 'terminated' AND start_date <= DATE '2026-10-20'
+         AND DATE '2026-10-20' <= end_date AND end_date - DATE '2026-10-20' <= 60 GROUP BY property_id),
+va AS (SELECT property_id, count(*) AS n FROM tenant_visas WHERE status = 'active'
+         AND expiry_date - DATE '2026-10-20' <= 60 GROUP BY property_id)
+SELECT p.id AS property_id, coalesce(o.total, 0) AS total, coalesce(o.occupied, 0) AS occupied,
+       coalesce(o.vacant, 0) AS vacant, coalesce(mo.billed, 0) AS billed, coalesce(mo.paid, 0) AS paid,
+       coalesce(mo.debt, 0) AS debt, coalesce(d.held, 0) AS held, coalesce(d.refundable, 0) AS refundable,
+       coalesce(d.refunded, 0) AS refunded, coalesce(d.forfeited, 0) AS forfeited,
+       coalesce(la.n, 0) AS lease_alerts, coalesce(va.n, 0) AS visa_alerts
+FROM properties p LEFT JOIN occ o ON o.property_id = p.id LEFT JOIN money mo ON mo.property_id = p.id
+LEFT JOIN dep d ON d.property_id = p.id LEFT JOIN la ON la.property_id = p.id LEFT JOIN va ON va.property_id = p.id
+"""
