@@ -530,3 +530,43 @@ v AS (SELECT r.id AS batch_id,
       FROM r LEFT JOIN invoices i ON i.id = r.invoice_id)
 SELECT batch_id, reason, coalesce(reason <> 'late', false) AS quarantined FROM v
 """
+
+INTEGRITY_REPORT_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'room_number_duplicate' AS rule, 'rooms' AS table_name, r.id AS row_id FROM rooms r
+  WHERE (SELECT count(*) FROM rooms o WHERE o.property_id = r.property_id
+         AND lower(trim(o.room_number)) = lower(trim(r.room_number))) > 1
+  UNION ALL SELECT 'room_number_blank', 'rooms', id FROM rooms WHERE coalesce(trim(room_number), '') = ''
+  UNION ALL SELECT 'lease_dates', 'leases', id FROM leases WHERE end_date < start_date
+  UNION ALL SELECT 'deposit_range', 'leases', id FROM leases WHERE deposit_refunded < 0 OR deposit_refunded > deposit_amount
+  UNION ALL SELECT 'double_active_lease', 'leases', l.id FROM leases l WHERE l.status = 'active'
+    AND (SELECT count(*) FROM leases o WHERE o.room_id = l.room_id AND o.status = 'active') > 1
+  UNION ALL SELECT 'lease_room_orphan', 'leases', l.id FROM leases l LEFT JOIN rooms r ON r.id = l.room_id
+    WHERE r.id IS NULL OR r.property_id <> l.property_id
+  UNION ALL SELECT 'identity_duplicate', 'tenants', t.id FROM tenants t WHERE coalesce(trim(t.identity_number), '') <> ''
+    AND (SELECT count(*) FROM tenants o WHERE o.property_id = t.property_id AND o.identity_type = t.identity_type
+         AND trim(o.identity_number) = trim(t.identity_number)) > 1
+  UNION ALL SELECT 'reading_back', 'monthly_room_records', id FROM monthly_room_records
+    WHERE electric_end < electric_start OR water_end < water_start
+  UNION ALL SELECT 'record_lease_mismatch', 'monthly_room_records', m.id FROM monthly_room_records m
+    LEFT JOIN leases l ON l.id = m.lease_id WHERE m.lease_id IS NOT NULL AND (l.id IS NULL OR l.room_id <> m.room_id)
+  UNION ALL SELECT 'invoice_record_orphan', 'invoices', i.id FROM invoices i
+    WHERE NOT EXISTS (SELECT 1 FROM monthly_room_records m WHERE m.id = i.record_id)
+  UNION ALL SELECT 'payment_invoice_orphan', 'payments', p.id FROM payments p
+    WHERE NOT EXISTS (SELECT 1 FROM invoices i WHERE i.id = p.invoice_id)
+  UNION ALL SELECT 'payment_duplicate', 'payments', id FROM payments GROUP BY id HAVING count(*) > 1
+  UNION ALL SELECT 'period_format', 'billing_periods', id FROM billing_periods
+    WHERE NOT coalesce(regexp_full_match(period, '\\d{4}-(0[1-9]|1[0-2])'), false)
+  UNION ALL SELECT 'bad_enum', 'rooms', id FROM rooms
+    WHERE status IS NULL OR status NOT IN ('vacant', 'occupied', 'maintenance', 'reserved')
+  UNION ALL SELECT 'bad_enum', 'leases', id FROM leases
+    WHERE status IS NULL OR status NOT IN ('draft', 'active', 'expired', 'terminated')
+       OR deposit_status IS NULL OR deposit_status NOT IN ('held', 'refundable', 'refunded', 'forfeited')
+  UNION ALL SELECT 'bad_enum', 'billing_periods', id FROM billing_periods
+    WHERE status IS NULL OR status NOT IN ('open', 'locked')
+  UNION ALL SELECT 'bad_enum', 'invoices', id FROM invoices
+    WHERE status IS NULL OR status NOT IN ('draft', 'unpaid', 'partial', 'paid', 'overdue', 'cancelled')
+       OR invoice_type IS NULL OR invoice_type NOT IN ('combined', 'rent_advance', 'utility', 'final_settlement',
+                                                       'adjustment')
+  UNION ALL SELECT 'bad_enum', 'payments', id FROM payments WHERE method IS NULL OR method NOT IN ('cash', 'transfer', 'other'))
+"""

@@ -256,3 +256,67 @@ def document_counts_frame(attachments: DataFrame, owners: DataFrame, entity_type
             .select("owner_id", F.lit(entity_type).alias("entity_type"),
                     F.coalesce("documents", F.lit(0)).cast("bigint").alias("documents"),
                     F.coalesce(F.col("_list.file_path"), F.array().cast("array<string>")).alias("files")))
+
+
+# ---------------------------------------------------------------- the same results stated in SQL
+
+ROOM_CATALOG_SEED_SQL = """
+WITH n AS (SELECT DISTINCT trim(room_number) AS room_number FROM rooms WHERE regexp_full_match(trim(room_number), '[0-9]+'))
+SELECT p.id AS property_id, n.room_number, CAST(substr(n.room_number, 1, 1) AS INTEGER) AS floor, 'vacant' AS status,
+       CAST(0 AS DECIMAL(14,2)) AS base_rent
+FROM properties p CROSS JOIN n
+WHERE NOT EXISTS (SELECT 1 FROM rooms r WHERE r.property_id = p.id AND trim(r.room_number) = n.room_number)
+"""
+
+ROSTER_INSERT_IF_ABSENT_SQL = """
+WITH r AS (SELECT id AS source_row, property_id, identity_type,
+                  CASE WHEN trim(identity_number) <> '' THEN trim(identity_number) END AS num FROM tenants),
+k AS (SELECT *, row_number() OVER (PARTITION BY property_id, identity_type, num ORDER BY source_row) AS rn
+      FROM r WHERE num IS NOT NULL),
+ins AS (SELECT property_id, rn = 1 AND NOT EXISTS (
+          SELECT 1 FROM tenants t WHERE t.property_id IS NOT DISTINCT FROM k.property_id
+            AND t.identity_type IS NOT DISTINCT FROM k.identity_type AND trim(t.identity_number) = k.num) AS ins
+        FROM k
+        UNION ALL SELECT property_id, true FROM r WHERE num IS NULL)
+SELECT property_id, count(*) AS roster_rows, count(*) FILTER (WHERE ins) AS inserted,
+       count(*) FILTER (WHERE NOT ins) AS ignored
+FROM ins GROUP BY property_id
+"""
+
+ROSTER_MERGE_SQL = """
+WITH r AS (SELECT id AS source_row, property_id, full_name, date_of_birth,
+                  CASE WHEN trim(identity_number) <> '' THEN trim(identity_number) END AS num
+           FROM tenants WHERE coalesce(trim(full_name), '') <> ''),
+t AS (SELECT id, property_id, CASE WHEN trim(identity_number) <> '' THEN trim(identity_number) END AS num,
+             lower(trim(full_name)) AS nm, identity_type, date_of_birth FROM tenants)
+SELECT r.source_row, t.id AS tenant_id,
+       CASE WHEN t.id IS NOT NULL THEN 'updated_by_id' ELSE 'inserted_with_id' END AS action,
+       CASE WHEN regexp_full_match(r.num, '[0-9]+') THEN 'CCCD' ELSE 'passport' END AS identity_type,
+       coalesce(r.date_of_birth, t.date_of_birth) AS date_of_birth
+FROM r LEFT JOIN t ON t.property_id = r.property_id AND t.num = r.num WHERE r.num IS NOT NULL
+UNION ALL
+SELECT r.source_row, t.id, CASE WHEN t.id IS NOT NULL THEN 'updated_by_name' ELSE 'inserted_without_id' END,
+       CASE WHEN t.id IS NOT NULL THEN t.identity_type ELSE 'CCCD' END, coalesce(r.date_of_birth, t.date_of_birth)
+FROM r LEFT JOIN t ON t.property_id = r.property_id AND t.nm = lower(trim(r.full_name)) WHERE r.num IS NULL
+"""
+
+METER_SHEET_IMPORT_SQL = """
+WITH sheet AS (SELECT m.property_id, r.room_number, m.rent, m.service_fee, m.electric_end AS es,
+                      m.electric_end + 100 AS ee
+               FROM monthly_room_records m JOIN billing_periods b ON b.id = m.billing_period_id
+               LEFT JOIN rooms r ON r.id = m.room_id WHERE b.period = '2026-10'),
+refused AS (SELECT property_id FROM billing_periods WHERE period = '2026-12' AND status = 'locked'
+            UNION SELECT b.property_id FROM invoices i JOIN monthly_room_records m ON m.id = i.record_id
+                  JOIN billing_periods b ON b.id = m.billing_period_id WHERE b.period = '2026-12'),
+cnt AS (SELECT property_id, room_number, count(*) AS copies FROM sheet GROUP BY ALL),
+hits AS (SELECT property_id, room_number, count(*) AS n, max(id) AS room_id FROM rooms GROUP BY ALL),
+lease AS (SELECT DISTINCT ON (room_id) room_id, id FROM leases WHERE status = 'active'
+          ORDER BY room_id, end_date DESC, id DESC)
+SELECT s.property_id, h.room_id, l.id AS lease_id, s.rent, s.es AS electric_start,
+       CAST(s.ee AS DECIMAL(12,2)) AS electric_end, CAST(4000 AS DECIMAL(12,2)) AS electric_rate, s.service_fee,
+       CAST(0 AS DECIMAL(14,2)) AS previous_debt
+FROM sheet s JOIN cnt c ON c.property_id = s.property_id AND c.room_number = s.room_number
+JOIN hits h ON h.property_id = s.property_id AND h.room_number = s.room_number
+LEFT JOIN lease l ON l.room_id = h.room_id
+WHERE h.n = 1 AND c.copies = 1 AND s.property_id NOT IN (SELECT property_id FROM refused WHERE property_id IS NOT NULL)
+"""
