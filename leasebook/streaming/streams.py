@@ -23,7 +23,7 @@ from leasebook.functions import rules as R
 from leasebook.operators.allocation import ACC, fifo_allocations, invoice_queue, summarize_requests
 from leasebook.schemas import SCHEMAS
 from leasebook.session import checkpoint_root
-from leasebook.sources.ledger import Ledger, table_path
+from leasebook.sources.ledger import Ledger, is_directory, path_exists, table_path
 
 # How long after its first arrival a redelivered copy can still show up.
 REDELIVERY_WINDOW = "7 days"
@@ -34,9 +34,10 @@ def stream_table(spark: SparkSession, path: str, name: str, files_per_trigger: i
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if os.path.isdir(path):
+    if is_directory(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(parent)
 
 
 def _run_dir(spark: SparkSession, job: str, run_dir: str | None) -> str:
@@ -52,7 +53,7 @@ def _batch_writer(folder: str):
 
 
 def _read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    if not os.path.isdir(folder) or not any(n.startswith("batch=") for n in os.listdir(folder)):
+    if not path_exists(spark, folder):
         return spark.createDataFrame([], schema + ", _batch bigint")
     return spark.read.parquet(folder).drop("batch")
 
@@ -182,11 +183,12 @@ POSTED_SCHEMA = ("batch_id string, idempotency_key string, status string, reason
 class PostingStream:
     """Posts requests micro-batch by micro-batch with the batch posting rules.
 
-    State lives in the run folder: ``requests/batch=N`` holds every distinct request
-    seen in batch N with its verdict and, for posted ones, its cumulative money
-    interval in its group. A batch reads only the ids, posted keys and per-group
-    money totals of earlier batches, so each request is judged exactly as in one
-    run over the whole table.
+    Redelivered copies are dropped by Spark's keyed de-duplication state within the
+    arrival-time watermark. The request book lives in the run folder:
+    ``requests/batch=N`` holds every distinct request of batch N with its verdict
+    and, for posted ones, its cumulative money interval in its group. A batch looks
+    up earlier posted rows only for the keys and groups it carries, so each request
+    is judged exactly as in one run over the whole table.
     """
 
     def __init__(self, spark: SparkSession, root: str, run_dir: str):
@@ -202,8 +204,8 @@ class PostingStream:
 
     def post(self, df: DataFrame, batch_id: int) -> None:
         spark, led = self.spark, self.led
-        earlier = self._earlier(batch_id)
-        fresh = df.dropDuplicates(["id"]).join(earlier.select(F.col("batch_id").alias("id")), "id", "left_anti")
+        earlier = self._earlier(batch_id).where(F.col("status") == "posted")
+        fresh = df.dropDuplicates(["id"])
         inv = led.invoices.select(F.col("id").alias("_aid"), F.col("status").alias("_astatus"),
                                   F.col("record_id").alias("_arec"))
         recs = led.monthly_room_records.select(F.col("id").alias("_arec"), "lease_id")
@@ -212,8 +214,10 @@ class PostingStream:
              .withColumn("_money_ok", F.coalesce((F.col("cash_amount") >= 0) & (F.col("transfer_amount") >= 0)
                                                  & (F.col("money") > 0), F.lit(False)))
              .withColumn("_anchor_ok", F.col("_aid").isNotNull() & (F.col("_astatus") != "cancelled")))
-        posted_keys = (earlier.where((F.col("status") == "posted") & F.col("idempotency_key").isNotNull())
-                       .select("idempotency_key").distinct().withColumn("_posted_before", F.lit(True)))
+        keys_now = fresh.where(F.col("idempotency_key").isNotNull()).select("idempotency_key").distinct()
+        posted_keys = (earlier.where(F.col("idempotency_key").isNotNull()).select("idempotency_key")
+                       .join(keys_now, "idempotency_key", "left_semi").distinct()
+                       .withColumn("_posted_before", F.lit(True)))
         first_now = (r.where(F.col("_money_ok") & F.col("_anchor_ok") & F.col("idempotency_key").isNotNull())
                      .groupBy("idempotency_key").agg(F.min(F.struct("created_at", "id")).alias("_first")))
         r = r.join(posted_keys, "idempotency_key", "left").join(first_now, "idempotency_key", "left")
@@ -227,8 +231,9 @@ class PostingStream:
              .withColumn("group_id", F.when(F.col("_aid").isNotNull(), F.coalesce("lease_id", "invoice_id")))
              .withColumn("group_type", F.when(F.col("_aid").isNotNull(), F.when(
                  F.col("lease_id").isNotNull(), F.lit("lease")).otherwise(F.lit("invoice")))))
-        before = (earlier.where(F.col("status") == "posted").groupBy("group_type", "group_id")
-                  .agg(F.sum("money").cast(ACC).alias("_offset")))
+        groups_now = r.where(F.col("status") == "posted").select("group_type", "group_id").distinct()
+        before = (earlier.join(groups_now, ["group_type", "group_id"], "left_semi")
+                  .groupBy("group_type", "group_id").agg(F.max("m_hi").cast(ACC).alias("_offset")))
         w = (Window.partitionBy("group_type", "group_id").orderBy("created_at", "id")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
         posted = (r.where(F.col("status") == "posted").join(before, ["group_type", "group_id"], "left")
@@ -248,7 +253,8 @@ class PostingStream:
             os.path.join(self.alloc_dir, f"batch={batch_id}"))
 
     def run(self, source: str, files_per_trigger: int | None = None) -> None:
-        requests = stream_table(self.spark, source, "payment_batches", files_per_trigger)
+        requests = (stream_table(self.spark, source, "payment_batches", files_per_trigger)
+                    .withWatermark("created_at", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["id"]))
         _run(requests, "append", self.post, os.path.join(self.run_dir, "checkpoint"))
 
     def requests(self) -> DataFrame:
