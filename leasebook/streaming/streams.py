@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leasebook.functions import rules as R
-from leasebook.operators.allocation import ACC, fifo_allocations, invoice_queue, summarize_requests
+from leasebook.operators.allocation import (ACC, fifo_allocations, invoice_queue, request_groups,
+                                           summarize_requests)
 from leasebook.schemas import SCHEMAS
 from leasebook.session import checkpoint_root
 from leasebook.sources.ledger import Ledger, is_directory, path_exists, table_path
@@ -248,7 +249,7 @@ class PostingStream:
         out.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(target)
         written = spark.read.parquet(target).where(F.col("status") == "posted")
         start = written.groupBy("group_type", "group_id").agg(F.min("m_lo").alias("start"))
-        alloc = fifo_allocations(invoice_queue(led), written, start)
+        alloc = fifo_allocations(invoice_queue(led, start), written, start)
         alloc.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
             os.path.join(self.alloc_dir, f"batch={batch_id}"))
 
@@ -267,14 +268,15 @@ class PostingStream:
 
     def summary(self) -> DataFrame:
         """One summary row per distinct request, as the batch posting reports it."""
-        summary = summarize_requests(self.requests(), invoice_queue(self.led))
+        reqs = self.requests()
+        summary = summarize_requests(reqs, invoice_queue(self.led, request_groups(reqs)))
         return summary.select("batch_id", "idempotency_key", "status", "allocated", "credit_applied", "excess",
                               "remaining")
 
     def balances(self) -> DataFrame:
         """Final open balance and unused credit per group touched by a posted request."""
         reqs = self.requests().where(F.col("status") == "posted")
-        queue = invoice_queue(self.led)
+        queue = invoice_queue(self.led, request_groups(reqs))
         totals = queue.groupBy("group_type", "group_id").agg(F.sum("open").cast(ACC).alias("c_total"))
         acc = reqs.groupBy("group_type", "group_id").agg(
             F.sum("money").cast(ACC).alias("m"), F.count(F.lit(1)).alias("requests"),
