@@ -216,3 +216,40 @@ def top_by(df, keys: list[str], order: list, payload: list[str], latest: bool =
     packed = F.struct(*order_cols, F.struct(*[col(p) for p in payload]).alias("_row"))
     return (df.groupBy(*keys).agg(pick(packed).alias("_top"))
             .select(*keys, *[F.col("_top._row")[p].alias(p) for p in payload]))
+
+
+# ---------------------------------------------------------------- input normalisation
+
+# Longest stored file name of an attached document.
+MAX_FILE_NAME = 255
+
+
+def clean_text(c) -> Column:
+    """Trimmed text, null when blank."""
+    return F.when(F.trim(col(c)) != "", F.trim(col(c)))
+
+
+def strict_date(c) -> Column:
+    """A ``YYYY-MM-DD`` text as a date only when it names a real calendar day, else null."""
+    text = F.trim(col(c))
+    parsed = F.try_to_timestamp(text, F.lit("yyyy-MM-dd"))
+    day = F.to_date(parsed)
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$") & (F.date_format(day, "yyyy-MM-dd") == text), day)
+
+
+def document_filename(c) -> Column:
+    """Last path segment of an uploaded file path, at most 255 characters."""
+    last = F.element_at(F.split(F.regexp_replace(col(c), r"\\", "/"), "/"), -1)
+    return F.substring(clean_text(last), 1, MAX_FILE_NAME)
+
+
+def room_key(c) -> Column:
+    """Room number as compared for uniqueness: trimmed and lower-cased."""
+    return F.lower(F.trim(col(c)))
+
+
+def non_negative_amount(c) -> Column:
+    """A text or number as an exact amount when it is a number >= 0, else null."""
+    amount = F.try_to_number(F.regexp_replace(F.trim(col(c).cast("string")), ",", ""),
+                             F.lit("9999999999999999.99")).cast(MONEY)
+    return F.when(amount >= 0, amount)

@@ -549,3 +549,15 @@ LATERAL (VALUES
   ('discount', 1, -m.discount, -m.discount, m.discount <> 0)) t(item_type, q, u, a, keep)
 WHERE t.keep
 """
+
+
+def mark_legacy_bills_paid(bills: DataFrame, paid_ids: DataFrame, paid: bool = True) -> DataFrame:
+    """The legacy bill table with the paid flag set on the given bill ids (next version)."""
+    flag = paid_ids.select(F.col("id").alias("_pid")).distinct().withColumn("_flag", F.lit(paid))
+    return (bills.join(flag, bills.id == flag._pid, "left")
+            .withColumn("paid", F.coalesce("_flag", "paid")).drop("_pid", "_flag"))
+
+
+def delete_legacy_bills(bills: DataFrame, ids: DataFrame) -> DataFrame:
+    """The legacy bill table without the given bill ids (next version)."""
+    return bills.join(ids.select("id").distinct(), "id", "left_anti")

@@ -54,3 +54,18 @@ def test_shift_period():
     assert R.shift_period("2026-01", -1) == "2025-12"
     assert R.shift_period("2026-09", -5) == "2026-04"
     assert R.period_range("2025-11", "2026-02") == ["2025-11", "2025-12", "2026-01", "2026-02"]
+
+
+def test_input_normalisation(spark):
+    rows = [("  a  ", "2024-02-29", "C:\\docs\\scan one.pdf", " P12 ", "1,200.50"),
+            ("   ", "2025-02-29", "/x/y/", "p12", "-5"),
+            (None, "2025-13-01", None, None, "abc")]
+    df = spark.createDataFrame(rows, "t string, d string, f string, r string, a string")
+    got = df.select(R.clean_text("t").alias("t"), R.strict_date("d").alias("d"),
+                    R.document_filename("f").alias("f"), R.room_key("r").alias("r"),
+                    R.non_negative_amount("a").alias("a")).collect()
+    assert [r.t for r in got] == ["a", None, None]
+    assert [str(r.d) if r.d else None for r in got] == ["2024-02-29", None, None]
+    assert [r.f for r in got] == ["scan one.pdf", None, None]
+    assert [r.r for r in got] == ["p12", "p12", None]
+    assert [str(r.a) if r.a is not None else None for r in got] == ["1200.50", None, None]
