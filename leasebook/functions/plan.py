@@ -12,7 +12,7 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 def estimated_bytes(df: DataFrame) -> int | None:
     """Catalyst's size estimate of a DataFrame's optimized plan (no job is run)."""
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return None
 
@@ -28,3 +28,37 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> Dat
     if size is not None and size <= limit:
         return F.broadcast(df)
     return df
+
+
+def rank_within(df: DataFrame, group: str, order: list, name: str, partitions: int | None = None) -> DataFrame:
+    """1-based position of each row within its ``group`` by ``order`` (a total order).
+
+    Equal to ``row_number() over (partition by group order by ...)``, but a group
+    holding a large share of the rows is not sorted by one task: rows are range
+    partitioned on (group, order) so a hot group spans many partitions, each row gets
+    its position inside its partition, and a small table of per-(partition, group)
+    counts turns that into the position within the group.
+
+    Range bounds come from sampling, so the partitioned rows are checkpointed to the
+    shared checkpoint folder before both the positions and the counts read them.
+    """
+    from pyspark.sql import Window
+
+    from leasebook.session import checkpoint_root
+
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = df.withColumn("_rk", F.struct(*order))
+    checkpoint_root(spark)
+    ranged = (keyed.repartitionByRange(n, F.col(group), F.col("_rk"))
+              .withColumn("_part", F.spark_partition_id())).checkpoint(eager=True)
+    local = Window.partitionBy("_part", group).orderBy("_rk")
+    placed = ranged.withColumn("_pos", F.row_number().over(local))
+    counts = placed.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+               .select(F.col("_part").alias("_opart"), F.col(group).alias("_ogroup"), "_offset"))
+    on = (F.col("_part") == F.col("_opart")) & F.col(group).eqNullSafe(F.col("_ogroup"))
+    return (placed.join(broadcast_if_small(offsets), on)
+            .withColumn(name, (F.col("_offset") + F.col("_pos")).cast("int"))
+            .drop("_rk", "_part", "_pos", "_offset", "_opart", "_ogroup"))

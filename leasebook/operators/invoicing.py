@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leasebook.functions import rules as R
-from leasebook.functions.plan import broadcast_if_small
+from leasebook.functions.plan import broadcast_if_small, rank_within
 from leasebook.operators.cycles import invoice_debt_by_record, previous_month_records
 from leasebook.operators.reports import PERIOD, live_invoices, record_periods
 from leasebook.schemas import MONEY, QUANTITY, RATE, READING
@@ -193,15 +193,16 @@ def invoice_listing(spark: SparkSession, root: str, period: str = PERIOD) -> Dat
     inv = (live_invoices(led).withColumnRenamed("id", "invoice_id").join(recs, "record_id")
            .join(rooms, "room_id", "left").join(names, "tenant_id", "left")
            .join(pay, "invoice_id", "left"))
-    order = Window.partitionBy("property_id").orderBy(
-        R.blank_last("room_number"), R.natural_key("room_number"), F.col("invoice_number").asc_nulls_last(),
-        F.col("invoice_id"))
-    return inv.select(
+    rows = inv.select(
         "invoice_id", "property_id", "room_number", "tenant_name", "total_amount",
         R.money(F.coalesce("pay_transfer", z)).alias("transfer"),
         R.money(F.coalesce("pay_cash", z)).alias("cash"),
-        R.money(F.coalesce("pay_sum", z)).alias("paid_total"), "status",
-        F.row_number().over(order).cast("int").alias("room_rank"))
+        R.money(F.coalesce("pay_sum", z)).alias("paid_total"), "status", "invoice_number")
+    order = [R.blank_last("room_number"), R.natural_key("room_number"),
+             F.col("invoice_number").isNull(), F.coalesce("invoice_number", F.lit("")), F.col("invoice_id")]
+    ranked = rank_within(rows, "property_id", order, "room_rank")
+    return ranked.select("invoice_id", "property_id", "room_number", "tenant_name", "total_amount", "transfer",
+                         "cash", "paid_total", "status", "room_rank")
 
 
 def invoice_cancellation_check(spark: SparkSession, root: str) -> DataFrame:

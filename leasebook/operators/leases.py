@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leasebook.functions import rules as R
+from leasebook.functions.plan import rank_within
 from leasebook.schemas import MONEY
 from leasebook.sources.ledger import Ledger
 
@@ -141,12 +142,11 @@ def room_listing_actual_rent(spark: SparkSession, root: str, as_of=AS_OF) -> Dat
     rooms = led.rooms
     cur = current_lease_by_room(led.leases, rooms, as_of).select(
         F.col("room_id").alias("_rid"), "lease_id", F.col("monthly_rent").alias("actual_rent"))
-    order = Window.partitionBy("property_id").orderBy(
-        R.blank_last("room_number"), R.natural_key("room_number"), F.col("id"))
-    return (rooms.join(cur, rooms.id == cur._rid, "left")
+    rows = (rooms.join(cur, rooms.id == cur._rid, "left")
             .select(F.col("id").alias("room_id"), "property_id", "room_number", "base_rent",
-                    "lease_id", "actual_rent",
-                    F.row_number().over(order).cast("int").alias("room_rank")))
+                    "lease_id", "actual_rent"))
+    order = [R.blank_last("room_number"), R.natural_key("room_number"), F.col("room_id")]
+    return rank_within(rows, "property_id", order, "room_rank")
 
 
 def lease_expiry_alerts(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
