@@ -218,8 +218,14 @@ def usage_quantiles_by_building(spark: SparkSession, root: str, accuracy: int =
                     F.col("_q")[1].cast("decimal(12,2)").alias("p90")))
 
 
-def approx_distinct_payers_by_month(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct paying leases per building and +07:00 month (HyperLogLog++)."""
+def approx_distinct_payers_by_month(spark: SparkSession, root: str, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct paying leases per building and +07:00 month.
+
+    A DataSketches HLL sketch per group (``hll_sketch_agg``): it keeps exact hash
+    coupons while a group is small and switches to a 2^14-register sketch (about 0.8%
+    relative standard error) when large, so small buildings are counted exactly and
+    large ones cheaply; sketches merge on the map side like any partial aggregate.
+    """
     led = Ledger(spark, root)
     recs = led.monthly_room_records.select(F.col("id").alias("record_id"), "lease_id")
     inv = led.invoices.select(F.col("id").alias("invoice_id"), "record_id", "property_id")
@@ -227,7 +233,7 @@ def approx_distinct_payers_by_month(spark: SparkSession, root: str, rsd: float =
            .withColumn("payer", F.coalesce("lease_id", "invoice_id"))
            .withColumn("month", R.business_month("paid_at")))
     return (pay.groupBy("property_id", "month")
-            .agg(F.approx_count_distinct("payer", rsd).cast("bigint").alias("payers"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("payer", lg_config_k)).cast("bigint").alias("payers"),
                  R.total(F.sum("amount")).alias("amount")))
 
 
