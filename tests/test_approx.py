@@ -46,7 +46,8 @@ def test_distinct_payers_within_five_percent(spark, data_dir, folder):
              .withColumn("payer", F.coalesce("lease_id", "invoice_id"))
              .withColumn("month", F.date_format(F.from_utc_timestamp("paid_at", "Asia/Ho_Chi_Minh"), "yyyy-MM"))
              .groupBy("property_id", "month").agg(F.count_distinct("payer").alias("exact")))
-    got = reports.approx_distinct_payers_by_month(spark, root).join(exact, ["property_id", "month"], "full")
-    rows = got.collect()
+    approx = reports.approx_distinct_payers_by_month(spark, root)
+    on = approx.property_id.eqNullSafe(exact.property_id) & (approx.month == exact.month)
+    rows = approx.join(exact, on, "full").select(approx.payers, exact.exact).collect()
     assert rows and all(r.payers is not None and r.exact is not None for r in rows)
     assert all(abs(r.payers - r.exact) <= 0.05 * r.exact for r in rows)
