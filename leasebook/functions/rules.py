@@ -24,6 +24,7 @@ ALERT_WINDOW_DAYS = 60
 
 
 def col(c) -> Column:
+    """A column name or Column as a Column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -47,6 +48,7 @@ def total(c) -> Column:
 
 
 def zero_money() -> Column:
+    """Zero as ``decimal(14,2)``."""
     return F.lit(0).cast(MONEY)
 
 
@@ -113,6 +115,7 @@ def lease_is_current(status, start, end, as_of, exclude_draft: bool = False) ->
 
 
 def effective_lease_status(status, start, end, as_of) -> Column:
+    """terminated when stored so, else active within its dates, else expired."""
     day = as_date(as_of)
     return (F.when(col(status) == "terminated", F.lit("terminated"))
             .when((col(start) <= day) & (day <= col(end)), F.lit("active"))
@@ -192,6 +195,7 @@ def deposit_status(deposit_status_col, status, start, end, ended_at, as_of) -> C
 
 
 def is_uuid(c) -> Column:
+    """Text of the 8-4-4-4-12 hexadecimal shape."""
     return col(c).rlike(r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$")
 
 
@@ -201,6 +205,7 @@ def is_period_text(c) -> Column:
 
 
 def digits_only(c) -> Column:
+    """Text made of ASCII digits only."""
     return col(c).rlike(r"^[0-9]+$")
 
 

@@ -58,6 +58,7 @@ def monthly_record_audit(spark: SparkSession, root: str, period: str = PERIOD, a
 
 
 def relink_plan_frame(led: Ledger, period: str = PERIOD, as_of=AS_OF) -> DataFrame:
+    """Records of a period with the current lease, latest invoice and relink verdict."""
     bp = led.billing_periods.where(F.col("period") == period).select(
         F.col("id").alias("billing_period_id"), F.col("property_id").alias("_bp_prop"))
     rooms = led.rooms.select(F.col("id").alias("room_id"), F.col("property_id").alias("_room_prop"))
@@ -112,6 +113,7 @@ def apply_relink(led: Ledger, period: str = PERIOD, as_of=AS_OF) -> dict[str, Da
 
 
 def debt_rollforward_frame(led: Ledger, source: str = "2026-08", target: str = PERIOD) -> DataFrame:
+    """Target-period records with the source period's leftover debt and the update verdict."""
     recs = record_periods(led)
     pay = payment_totals(led.payments).select(F.col("invoice_id").alias("id"), "pay_sum")
     inv = live_invoices(led).join(pay, "id", "left")
@@ -269,6 +271,7 @@ def request_validation(spark: SparkSession, root: str, late_hours: int = 24) ->
 
 
 def request_validation_frame(led: Ledger, late_hours: int = 24) -> DataFrame:
+    """Distinct posting requests with the first failing check and the quarantine flag."""
     req = led.unique_requests()
     inv = led.invoices.select(F.col("id").alias("_aid"), F.col("status").alias("_astatus"))
     r = req.join(inv, req.invoice_id == inv._aid, "left")

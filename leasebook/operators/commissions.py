@@ -40,6 +40,7 @@ def commissions_frame(leases: DataFrame, agents: DataFrame) -> DataFrame:
 
 
 def commission_calc(spark: SparkSession, root: str) -> DataFrame:
+    """Commission of each lease with an agent: rental days, months, base, amount, status."""
     led = Ledger(spark, root)
     c = commissions_frame(led.leases, led.sales_agents)
     return c.select("lease_id", "sales_agent_id", "rental_days", "months", "base", "amount", "rate_snapshot",

@@ -140,6 +140,7 @@ def roster_exceptions(roster: DataFrame) -> DataFrame:
 
 
 def roster_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merge a roster built from the tenants back into tenants (identity, then name)."""
     led = Ledger(spark, root)
     return merge_roster(led.tenants, roster_from_tenants(led))
 

@@ -126,6 +126,7 @@ def record_periods_left(led: Ledger) -> DataFrame:
 
 
 def legacy_bill_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy bill view of every record: usage, electricity, subtotal and payable."""
     bills = legacy_bills(Ledger(spark, root))
     usage = _usage("meter_end", "meter_start")
     electric = R.money(usage * F.col("electric_rate"))
@@ -206,6 +207,7 @@ def invoice_listing(spark: SparkSession, root: str, period: str = PERIOD) -> Dat
 
 
 def invoice_cancellation_check(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each invoice may be cancelled: not cancelled yet and carrying no payment."""
     inv = Ledger(spark, root).invoices
     verdict = (F.when(F.col("status") == "cancelled", F.lit("already_cancelled"))
                .when((F.col("paid_amount") > 0) | F.col("status").isin("partial", "paid"),

@@ -22,6 +22,7 @@ FIRST_MONTH, LAST_MONTH = "2025-01", "2026-12"
 # ---------------------------------------------------------------- shared building blocks
 
 def current_leases(leases: DataFrame, as_of=AS_OF, exclude_draft: bool = False) -> DataFrame:
+    """Leases current on ``as_of`` by the workbench rule (or the audit rule)."""
     return leases.where(R.lease_is_current("status", "start_date", "end_date", as_of, exclude_draft))
 
 
@@ -54,6 +55,7 @@ def rooms_with_current_lease(leases: DataFrame, as_of=AS_OF) -> DataFrame:
 
 
 def effective_room_status(rooms: DataFrame, leases: DataFrame, as_of=AS_OF) -> DataFrame:
+    """Rooms with ``effective_status``: maintenance/reserved kept, else occupied or vacant."""
     occupied = rooms_with_current_lease(leases, as_of).withColumn("_occ", F.lit(True))
     return (rooms.join(occupied, rooms.id == occupied.room_id, "left")
             .select(rooms["*"],
@@ -99,6 +101,7 @@ def current_lease_per_room(spark: SparkSession, root: str, as_of=AS_OF) -> DataF
 
 
 def room_effective_status(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Each room's stored and effective status on a day."""
     led = Ledger(spark, root)
     return effective_room_status(led.rooms, led.leases, as_of).select(
         F.col("id").alias("room_id"), F.col("status").alias("stored_status"), "effective_status")
@@ -232,6 +235,7 @@ def deposit_frame(leases: DataFrame, as_of=AS_OF) -> DataFrame:
 
 
 def deposit_summary(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Deposit state and buckets of every lease."""
     return deposit_frame(Ledger(spark, root).leases, as_of)
 
 

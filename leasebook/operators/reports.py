@@ -34,6 +34,7 @@ def record_periods(led: Ledger) -> DataFrame:
 
 
 def live_invoices(led: Ledger) -> DataFrame:
+    """Invoices that are not cancelled."""
     return led.invoices.where(F.col("status") != "cancelled")
 
 

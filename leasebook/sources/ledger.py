@@ -33,6 +33,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder on the cluster file system."""
     status = _hadoop_status(spark, path)
     return status is not None and status.isDirectory()
 

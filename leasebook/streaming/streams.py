@@ -77,6 +77,7 @@ CASH_SCHEMA = ("property_id string, month string, paid decimal(18,2), payments b
 
 
 def cash_by_month_query(spark: SparkSession, payments: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Streaming aggregate of cash received per building and business month."""
     pay = payments.withWatermark("created_at", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["id"])
     inv = invoices.select(F.col("id").alias("invoice_id"), "property_id")
     return (pay.join(inv, "invoice_id", "left")
@@ -107,6 +108,7 @@ PAID_SCHEMA = "invoice_id string, paid decimal(14,2), locked_at timestamp"
 
 
 def paid_sync_query(payments: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Streaming paid amount and first payment time per existing invoice."""
     pay = payments.withWatermark("created_at", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["id"])
     known = invoices.select(F.col("id").alias("invoice_id"))
     return (pay.join(known, "invoice_id", "left_semi").groupBy("invoice_id")
@@ -128,6 +130,7 @@ def merge_paid_into_invoices(invoices: DataFrame, paid: DataFrame) -> DataFrame:
 
 def run_paid_sync(spark: SparkSession, source: str, root: str, run_dir: str,
                   files_per_trigger: int | None = None) -> DataFrame:
+    """Run (or resume) the paid-amount sync; returns the merged invoice state."""
     payments = stream_table(spark, source, "payments", files_per_trigger)
     invoices = Ledger(spark, root).invoices
     out = os.path.join(run_dir, "updates")
@@ -150,6 +153,7 @@ DEDUPE_SCHEMA = ("request_key string, first_batch_id string, cash_amount decimal
 
 
 def dedupe_query(requests: DataFrame) -> DataFrame:
+    """Streaming first arrival, arrivals and distinct ids per request key."""
     key = F.coalesce("idempotency_key", "id")
     first = F.min(F.struct("created_at", "id", "cash_amount", "transfer_amount", "paid_at"))
     return (requests.groupBy(key.alias("request_key"))
@@ -161,6 +165,7 @@ def dedupe_query(requests: DataFrame) -> DataFrame:
 
 def run_request_dedupe(spark: SparkSession, source: str, run_dir: str,
                        files_per_trigger: int | None = None) -> DataFrame:
+    """Run (or resume) the request de-duplication; returns one row per key."""
     requests = stream_table(spark, source, "payment_batches", files_per_trigger)
     out = os.path.join(run_dir, "updates")
     _run(dedupe_query(requests), "update", _batch_writer(out), os.path.join(run_dir, "checkpoint"))
@@ -204,6 +209,7 @@ class PostingStream:
         return _read_batches(self.spark, self.requests_dir, POSTED_SCHEMA).where(F.col("_batch") < batch_id)
 
     def post(self, df: DataFrame, batch_id: int) -> None:
+        """Judge and post one micro-batch of requests; writes its folder of the request book."""
         spark, led = self.spark, self.led
         earlier = self._earlier(batch_id).where(F.col("status") == "posted")
         fresh = df.dropDuplicates(["id"])
@@ -254,14 +260,17 @@ class PostingStream:
             os.path.join(self.alloc_dir, f"batch={batch_id}"))
 
     def run(self, source: str, files_per_trigger: int | None = None) -> None:
+        """Process every request that has landed (resumes from the checkpoint)."""
         requests = (stream_table(self.spark, source, "payment_batches", files_per_trigger)
                     .withWatermark("created_at", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["id"]))
         _run(requests, "append", self.post, os.path.join(self.run_dir, "checkpoint"))
 
     def requests(self) -> DataFrame:
+        """Every distinct request seen so far with its verdict and money interval."""
         return _read_batches(self.spark, self.requests_dir, POSTED_SCHEMA).drop("_batch")
 
     def allocations(self) -> DataFrame:
+        """Allocation rows (request, invoice, method, amount) posted so far."""
         return _read_batches(self.spark, self.alloc_dir,
                              "batch_id string, invoice_id string, method string, allocated_amount decimal(14,2)"
                              ).drop("_batch")
