@@ -32,7 +32,7 @@ def latest_live_invoice(led: Ledger) -> DataFrame:
 
 def monthly_record_audit(spark: SparkSession, root: str, period: str = PERIOD, as_of=AS_OF) -> DataFrame:
     """Every room of every building in a period checked against its current lease."""
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     bp = led.billing_periods.where(F.col("period") == period).select(
         F.col("id").alias("billing_period_id"), "property_id")
     rooms = led.rooms.select(F.col("id").alias("room_id"), "property_id")
@@ -86,7 +86,7 @@ def relink_plan_frame(led: Ledger, period: str = PERIOD, as_of=AS_OF) -> DataFra
 
 def relink_plan(spark: SparkSession, root: str, period: str = PERIOD, as_of=AS_OF) -> DataFrame:
     """Which records of a period may be relinked to the room's current lease."""
-    plan = relink_plan_frame(Ledger(spark, root), period, as_of)
+    plan = relink_plan_frame(Ledger.of(spark, root), period, as_of)
     return plan.select("record_id", "room_id", "active_lease_id", "invoice_id", "payment_total", "result")
 
 
@@ -108,7 +108,8 @@ def apply_relink(led: Ledger, period: str = PERIOD, as_of=AS_OF) -> dict[str, Da
                .withColumn("tenant_id", F.coalesce("active_tenant_id", "tenant_id")))
     invoices = (records.where(F.col("result") == "SAFE_TO_RELINK_AND_SYNC_INVOICE")
                 .select("invoice_id", record_charge_total(records).alias("total_amount")))
-    return {"records": records.drop("active_lease_id", "monthly_rent", "service_water_fee", "active_tenant_id"),
+    return {"records": records.drop("active_lease_id", "monthly_rent", "service_water_fee", "active_tenant_id")
+            .withColumnRenamed("record_id", "id"),
             "invoice_totals": invoices}
 
 
@@ -141,7 +142,7 @@ def debt_rollforward_frame(led: Ledger, source: str = "2026-08", target: str = P
 def debt_rollforward_plan(spark: SparkSession, root: str, source: str = "2026-08",
                           target: str = PERIOD) -> DataFrame:
     """Target-period previous_debt against the debt left on the source period's invoices."""
-    plan = debt_rollforward_frame(Ledger(spark, root), source, target)
+    plan = debt_rollforward_frame(Ledger.of(spark, root), source, target)
     return plan.select("record_id", "room_id", F.col("previous_debt").alias("current_previous_debt"),
                        "source_debt", "invoice_id", "result")
 
@@ -153,7 +154,7 @@ def apply_debt_rollforward(led: Ledger, source: str = "2026-08", target: str = P
     records = plan.withColumn("previous_debt", F.col("source_debt"))
     invoices = (records.where(F.col("result") == "SAFE_TO_UPDATE_AND_SYNC_INVOICE")
                 .select("invoice_id", record_charge_total(records).alias("total_amount")))
-    return {"records": records, "invoice_totals": invoices}
+    return {"records": records.withColumnRenamed("record_id", "id"), "invoice_totals": invoices}
 
 
 def fee_seed_candidates(spark: SparkSession, root: str, period: str = PERIOD, as_of=AS_OF) -> DataFrame:
@@ -161,7 +162,7 @@ def fee_seed_candidates(spark: SparkSession, root: str, period: str = PERIOD, as
 
     The lease is chosen per room first; the fee test runs only on the chosen lease.
     """
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     cur = current_lease_by_room(led.leases, led.rooms, as_of, exclude_draft=True)
     recs = record_periods(led).where(F.col("period") == period).select(
         F.col("id").alias("record_id"), "room_id", "service_fee")
@@ -180,7 +181,7 @@ def _violations(df: DataFrame, rule: str, table: str, id_col: str = "id") -> Dat
 
 def integrity_report(spark: SparkSession, root: str) -> DataFrame:
     """One row per (rule, offending row) of the ledger's uniqueness, range, enum and link rules."""
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     rooms, leases, tenants = led.rooms, led.leases, led.tenants
     recs, inv, pay, bp = led.monthly_room_records, led.invoices, led.payments, led.billing_periods
     parts = []
@@ -236,7 +237,7 @@ def integrity_report(spark: SparkSession, root: str) -> DataFrame:
 
 def delete_guard(spark: SparkSession, root: str) -> DataFrame:
     """Which rooms and buildings may be deleted; blocked ones carry the first reason."""
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
 
     def refs(df: DataFrame, col: str, flag: str) -> DataFrame:
         return df.select(F.col(col).alias("_id")).where(F.col("_id").isNotNull()).distinct().withColumn(flag, F.lit(True))
@@ -266,7 +267,7 @@ def delete_guard(spark: SparkSession, root: str) -> DataFrame:
 
 def request_validation(spark: SparkSession, root: str, late_hours: int = 24) -> DataFrame:
     """Raw posting requests split into accepted rows and a quarantine with the first failing check."""
-    frame = request_validation_frame(Ledger(spark, root), late_hours)
+    frame = request_validation_frame(Ledger.of(spark, root), late_hours)
     return frame.select("batch_id", "reason", "quarantined")
 
 
@@ -295,7 +296,7 @@ def write_validated_requests(frame: DataFrame, accepted_path: str, quarantine_pa
 
 def record_tenant_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Tenant lineage for records without a tenant, from their lease's representative."""
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     leases = led.leases.where(F.col("representative_tenant_id").isNotNull()).select(
         F.col("id").alias("lease_id"), F.col("representative_tenant_id").alias("tenant_id"))
     return (led.monthly_room_records.where(F.col("tenant_id").isNull() & F.col("lease_id").isNotNull())
@@ -311,7 +312,7 @@ def apply_record_tenant_backfill(records: DataFrame, fills: DataFrame) -> DataFr
 
 def identity_normalisation(spark: SparkSession, root: str) -> DataFrame:
     """Trimmed identity numbers, the document type they imply, mismatches and shared numbers."""
-    t = Ledger(spark, root).tenants
+    t = Ledger.of(spark, root).tenants
     number = F.when(F.trim("identity_number") != "", F.trim("identity_number"))
     t = t.withColumn("number", number)
     derived = F.when(F.col("number").isNull(), F.lit(None).cast("string")) \
@@ -343,7 +344,7 @@ def schema_backfill(spark: SparkSession, root: str) -> DataFrame:
     flags are set when a reading moved; lineage: record tenant from its lease,
     payment batch id left as is.
     """
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     recs, inv, leases = led.monthly_room_records, led.invoices, led.leases
     bp = led.billing_periods.select(F.col("id").alias("billing_period_id"), F.col("property_id").alias("_bp_prop"))
     rec_prop = recs.join(bp, "billing_period_id", "left").where(F.col("property_id").isNull())
@@ -383,7 +384,7 @@ def audit_log(spark: SparkSession, root: str) -> DataFrame:
 
     Paid amount follows the sum of posted payments; status and lock time follow it.
     """
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     pay = payment_totals(led.payments).select(F.col("invoice_id").alias("id"), "pay_sum")
     inv = led.invoices.join(pay, "id", "inner")
     new_paid = R.money("pay_sum")

@@ -41,7 +41,7 @@ def commissions_frame(leases: DataFrame, agents: DataFrame) -> DataFrame:
 
 def commission_calc(spark: SparkSession, root: str) -> DataFrame:
     """Commission of each lease with an agent: rental days, months, base, amount, status."""
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     c = commissions_frame(led.leases, led.sales_agents)
     return c.select("lease_id", "sales_agent_id", "rental_days", "months", "base", "amount", "rate_snapshot",
                     F.coalesce(F.col("agent_status") == "active", F.lit(False)).alias("agent_active"), "status")
@@ -50,7 +50,7 @@ def commission_calc(spark: SparkSession, root: str) -> DataFrame:
 def commission_listing(spark: SparkSession, root: str, property_id: str | None = None,
                        sales_agent_id: str | None = None, status: str | None = None) -> DataFrame:
     """Commission list per lease with agent and building, optionally filtered."""
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     c = commissions_frame(led.leases, led.sales_agents)
     if property_id:
         c = c.where(F.col("property_id") == property_id)
@@ -66,7 +66,7 @@ def commission_listing(spark: SparkSession, root: str, property_id: str | None =
 
 def commission_report(spark: SparkSession, root: str) -> DataFrame:
     """Commission totals by agent, by building and overall (one grouping-sets aggregate)."""
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     c = (commissions_frame(led.leases, led.sales_agents)
          .withColumn("agent_key", F.when(F.col("agent_status").isNotNull(), F.col("sales_agent_id"))
                      .otherwise(F.lit("unknown")))
@@ -86,7 +86,7 @@ def commission_report(spark: SparkSession, root: str) -> DataFrame:
 
 def agent_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """Per agent: contracts brought and total, paid and due commission; zeros for none."""
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     c = commissions_frame(led.leases, led.sales_agents)
     per = c.groupBy("sales_agent_id").agg(
         F.count(F.lit(1)).alias("contracts"), F.sum("amount").alias("total"), F.sum("paid").alias("paid"),
@@ -107,7 +107,7 @@ def commission_payment_check(spark: SparkSession, root: str, as_of=AS_OF) -> Dat
     termination shortens the term): a paid commission is immutable, the new amount
     may not fall below what is paid, and the agent must still be active.
     """
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     c = commissions_frame(led.leases, led.sales_agents)
     due = R.non_negative(F.col("amount") - F.col("paid"))
     actual_end = F.when((F.col("lease_status") == "terminated") & F.col("ended_at").isNotNull()

@@ -81,7 +81,7 @@ def import_meter_sheet(led: Ledger, sheet: DataFrame, target_period: str = SHEET
 
 def meter_sheet_import(spark: SparkSession, root: str) -> DataFrame:
     """Records produced by importing the sheet derived from 2026-10 readings into 2026-12."""
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     out = import_meter_sheet(led, sheet_from_records(led))["records"]
     return out.select("property_id", "room_id", "lease_id", "rent", "electric_start", "electric_end",
                       "electric_rate", "service_fee", "previous_debt")
@@ -141,13 +141,13 @@ def roster_exceptions(roster: DataFrame) -> DataFrame:
 
 def roster_merge(spark: SparkSession, root: str) -> DataFrame:
     """Merge a roster built from the tenants back into tenants (identity, then name)."""
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     return merge_roster(led.tenants, roster_from_tenants(led))
 
 
 def roster_insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
     """Roster rows inserted only where no tenant of the building has that identity."""
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     roster = roster_from_tenants(led).withColumn(
         "_num", F.when(F.trim("identity_number") != "", F.trim("identity_number")))
     keyed = roster.where(F.col("_num").isNotNull())
@@ -174,7 +174,7 @@ def room_catalog_seed(spark: SparkSession, root: str) -> DataFrame:
     The output is buildings x numbers by definition; the building list is a fixed
     small dimension, broadcast after its size is checked.
     """
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     numbers = (led.rooms.select(F.trim("room_number").alias("room_number"))
                .where(R.digits_only("room_number")).distinct())
     props = broadcast_if_small(led.properties.select(F.col("id").alias("property_id")))
@@ -196,7 +196,7 @@ def meter_record_upsert(spark: SparkSession, root: str, period: str = PERIOD) ->
     Rejections: end below start; start unconfirmed in a cycle after the first;
     the record already has a payment.
     """
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     subs = record_periods(led).where(F.col("period") == period).select(
         F.col("id").alias("record_id"), "room_id", "period", F.col("period_property_id").alias("property_id"),
         "electric_start", "electric_end", "electric_end_entered", "electric_start_confirmed", "water_start",
@@ -321,3 +321,77 @@ JOIN hits h ON h.property_id = s.property_id AND h.room_number = s.room_number
 LEFT JOIN lease l ON l.room_id = h.room_id
 WHERE h.n = 1 AND c.copies = 1 AND s.property_id NOT IN (SELECT property_id FROM refused WHERE property_id IS NOT NULL)
 """
+
+
+# ---------------------------------------------------------------- apply steps
+
+def _key_id(*cols) -> F.Column:
+    h = F.sha2(F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols]), 256)
+    return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
+                       F.substring(h, 17, 4), F.substring(h, 21, 12))
+
+
+def apply_meter_sheet(led: Ledger, imported: dict[str, DataFrame],
+                      target_period: str = SHEET_TARGET_PERIOD) -> dict[str, DataFrame]:
+    """Next versions of billing periods and records after a sheet import.
+
+    Missing target periods are created open; each imported row overwrites the record
+    of (target billing period, room) or becomes a new record. Ids of new rows derive
+    from their keys, so a re-run writes the same rows.
+    """
+    new_periods = imported["new_periods"].select(
+        _key_id("property_id", "period").alias("id"), "property_id", "period", "status",
+        F.lit(None).cast("date").alias("due_date"), F.lit(None).cast("timestamp").alias("closed_at"),
+        F.current_timestamp().alias("created_at"))
+    periods = led.billing_periods.unionByName(new_periods)
+    target = periods.where(F.col("period") == target_period).select(
+        F.col("id").alias("billing_period_id"), "property_id")
+    rows = imported["records"].join(target, "property_id")
+    existing = led.monthly_room_records.select(F.col("id").alias("_old_id"), "billing_period_id", "room_id",
+                                               "created_at")
+    rows = rows.join(existing, ["billing_period_id", "room_id"], "left")
+    new_records = rows.select(
+        F.coalesce("_old_id", _key_id("billing_period_id", "room_id")).alias("id"), "property_id",
+        "billing_period_id", "room_id", "lease_id", F.lit(None).cast("string").alias("tenant_id"),
+        F.lit(None).cast("date").alias("period_start"), F.lit(None).cast("date").alias("period_end"),
+        F.lit(None).cast("date").alias("due_date"), F.lit(None).cast("int").alias("cycle_number"), "rent",
+        "electric_start", "electric_end", "electric_rate", F.lit(True).alias("electric_start_confirmed"),
+        F.lit(True).alias("electric_end_entered"), "water_start", "water_end", "water_rate",
+        F.lit(False).alias("water_end_entered"), "service_fee", "other_fee", "discount", "previous_debt",
+        F.coalesce("created_at", F.current_timestamp()).alias("created_at"), F.current_timestamp().alias("updated_at"))
+    return {"billing_periods": periods,
+            "monthly_room_records": upsert_by_key(led.monthly_room_records, new_records, ["id"])}
+
+
+def apply_roster_merge(tenants: DataFrame, roster: DataFrame, merged: DataFrame) -> DataFrame:
+    """Next version of tenants after a roster merge: updates by id or name, then inserts."""
+    r = roster.select("source_row", F.col("property_id").alias("_rprop"), F.trim("full_name").alias("_rname"),
+                      F.when(F.trim("identity_number") != "", F.trim("identity_number")).alias("_rnum"))
+    m = merged.join(r, "source_row")
+    by_id = m.where(F.col("action") == "updated_by_id").select(
+        F.col("tenant_id").alias("id"), "_rname", F.col("identity_type").alias("_type"),
+        F.col("date_of_birth").alias("_dob"))
+    by_name = m.where(F.col("action") == "updated_by_name").select(
+        F.col("tenant_id").alias("id"), F.lit(None).cast("string").alias("_rname"),
+        F.lit(None).cast("string").alias("_type"), F.col("date_of_birth").alias("_dob"))
+    changes = R.top_by(by_id.unionByName(by_name), ["id"], ["_rname", "_type", "_dob"], ["_rname", "_type", "_dob"])
+    updated = (tenants.join(changes, "id", "left")
+               .withColumn("full_name", F.coalesce("_rname", "full_name"))
+               .withColumn("identity_type", F.coalesce("_type", "identity_type"))
+               .withColumn("date_of_birth", F.coalesce("_dob", "date_of_birth"))
+               .drop("_rname", "_type", "_dob"))
+    inserts = (m.where(F.col("action").startswith("inserted"))
+               .select(_key_id("_rprop", "source_row").alias("id"), F.col("_rprop").alias("property_id"),
+                       F.col("_rname").alias("full_name"), F.lit(None).cast("string").alias("phone"),
+                       F.lit(None).cast("string").alias("nationality"), "identity_type",
+                       F.col("_rnum").alias("identity_number"), "date_of_birth",
+                       F.current_timestamp().alias("created_at")))
+    return updated.unionByName(inserts)
+
+
+def apply_room_catalog_seed(rooms: DataFrame, seeded: DataFrame) -> DataFrame:
+    """Next version of rooms with the seeded rooms added (ids derived from their key)."""
+    new = seeded.select(_key_id("property_id", "room_number").alias("id"), "property_id", "room_number", "floor",
+                        F.lit(None).cast("decimal(8,2)").alias("area"), "base_rent", "status",
+                        F.current_timestamp().alias("created_at"))
+    return rooms.unionByName(new)

@@ -33,7 +33,7 @@ def _usage(end, start) -> F.Column:
 
 def record_total(spark: SparkSession, root: str) -> DataFrame:
     """Amount due of each record by the workbench rule (debt only on calendar records)."""
-    recs = Ledger(spark, root).monthly_room_records
+    recs = Ledger.of(spark, root).monthly_room_records
     electric = R.money((F.col("electric_end") - F.col("electric_start")) * F.col("electric_rate"))
     water = R.money((F.col("water_end") - F.col("water_start")) * F.col("water_rate"))
     opening = F.when(F.col("cycle_number").isNull(), F.col("previous_debt")).otherwise(R.zero_money())
@@ -77,13 +77,13 @@ def items_of_records(recs: DataFrame, key: str = "record_id") -> DataFrame:
 
 def charge_itemisation(spark: SparkSession, root: str) -> DataFrame:
     """Each monthly record as its eight invoice line items."""
-    recs = Ledger(spark, root).monthly_room_records.withColumnRenamed("id", "record_id")
+    recs = Ledger.of(spark, root).monthly_room_records.withColumnRenamed("id", "record_id")
     return items_of_records(recs)
 
 
 def item_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Line items for existing invoices, electricity/water only for sane readings."""
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     recs = led.monthly_room_records.withColumnRenamed("id", "record_id")
     inv = led.invoices.select(F.col("id").alias("invoice_id"), "record_id")
     joined = inv.join(recs, "record_id")
@@ -127,7 +127,7 @@ def record_periods_left(led: Ledger) -> DataFrame:
 
 def legacy_bill_listing(spark: SparkSession, root: str) -> DataFrame:
     """Legacy bill view of every record: usage, electricity, subtotal and payable."""
-    bills = legacy_bills(Ledger(spark, root))
+    bills = legacy_bills(Ledger.of(spark, root))
     usage = _usage("meter_end", "meter_start")
     electric = R.money(usage * F.col("electric_rate"))
     return (bills.select("record_id", "period", "room", usage.cast(READING).alias("usage"),
@@ -140,7 +140,7 @@ def legacy_bill_listing(spark: SparkSession, root: str) -> DataFrame:
 
 def legacy_bill_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Validate legacy bill writes; the last valid write per (period, room) is kept."""
-    bills = legacy_bills(Ledger(spark, root))
+    bills = legacy_bills(Ledger.of(spark, root))
     amounts = ["rent", "service", "meter_start", "meter_end", "electric_rate", "previous_debt"]
     negative = F.lit(False)
     for c in amounts:
@@ -164,7 +164,7 @@ def legacy_bill_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def meter_import_check(spark: SparkSession, root: str, period: str = PERIOD) -> DataFrame:
     """Usage, electricity amount and total due of each record of a period."""
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     rooms = led.rooms.select(F.col("id").alias("room_id"), "room_number")
     recs = record_periods(led).where(F.col("period") == period).join(rooms, "room_id", "left")
     usage = F.col("electric_end") - F.col("electric_start")
@@ -184,7 +184,7 @@ def meter_import_check(spark: SparkSession, root: str, period: str = PERIOD) ->
 
 def invoice_listing(spark: SparkSession, root: str, period: str = PERIOD) -> DataFrame:
     """Non-cancelled invoices of a period with room, tenant and payment split, natural order."""
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     recs = record_periods(led).where(F.col("period") == period).select(
         F.col("id").alias("record_id"), "room_id", "tenant_id")
     rooms = led.rooms.select(F.col("id").alias("room_id"), "room_number")
@@ -208,7 +208,7 @@ def invoice_listing(spark: SparkSession, root: str, period: str = PERIOD) -> Dat
 
 def invoice_cancellation_check(spark: SparkSession, root: str) -> DataFrame:
     """Whether each invoice may be cancelled: not cancelled yet and carrying no payment."""
-    inv = Ledger(spark, root).invoices
+    inv = Ledger.of(spark, root).invoices
     verdict = (F.when(F.col("status") == "cancelled", F.lit("already_cancelled"))
                .when((F.col("paid_amount") > 0) | F.col("status").isin("partial", "paid"),
                      F.lit("has_payment"))
@@ -231,7 +231,7 @@ def monthly_invoice_generation(spark: SparkSession, root: str, period: str = PER
     previous calendar period's record (unchanged when that record or its invoices
     are missing). Paid invoices are skipped, unpaid ones updated, missing ones created.
     """
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     carry = invoice_debt_by_record(led, "greatest").select(
         F.col("record_id").alias("prev_record_id"), F.col("debt").alias("carried_debt"))
     recs = (previous_month_records(led).where(F.col("period") == period)
@@ -387,7 +387,7 @@ def issue_verdicts(led: Ledger, requests: DataFrame) -> DataFrame:
 
 def invoice_issue_verdicts(spark: SparkSession, root: str, period: str = PERIOD) -> DataFrame:
     """Verdict of a default issue request for every record of a period."""
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     v = issue_verdicts(led, default_issue_requests(led, period))
     return v.select("property_id", "period", "room_id", "invoice_type", "record_id", "reason", "action",
                     "invoice_id", "invoice_number", "total_amount")
@@ -395,7 +395,7 @@ def invoice_issue_verdicts(spark: SparkSession, root: str, period: str = PERIOD)
 
 def invoice_issue(spark: SparkSession, root: str, period: str = PERIOD) -> DataFrame:
     """Issue result per request: verdict, invoice number, total and the requested line items."""
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     v = issue_verdicts(led, default_issue_requests(led, period))
     lines = F.when(F.col("reason").isNull(),
                    F.filter(record_item_array(), lambda it: F.array_contains(F.col("items"), it["item_type"])))
@@ -564,3 +564,44 @@ def mark_legacy_bills_paid(bills: DataFrame, paid_ids: DataFrame, paid: bool = T
 def delete_legacy_bills(bills: DataFrame, ids: DataFrame) -> DataFrame:
     """The legacy bill table without the given bill ids (next version)."""
     return bills.join(ids.select("id").distinct(), "id", "left_anti")
+
+
+# ---------------------------------------------------------------- apply steps
+
+def apply_invoice_generation(led: Ledger, period: str = PERIOD) -> dict[str, DataFrame]:
+    """Next versions of invoices and records after bulk generation for ``period``.
+
+    Records of a locked billing period are refused (left as they are, no invoice
+    written). Updated invoices get the new total; created ones are issued at the
+    start of the next business month, unpaid; calendar records get the refreshed
+    opening debt and start reading.
+    """
+    gen = monthly_invoice_generation(led.spark, led, period)
+    locked = locked_period_records(led, period)
+    gen = gen.join(locked, "record_id", "left_anti")
+    start_next, _ = R.business_month_bounds(R.shift_period(period, 1))
+    recs = led.monthly_room_records
+    upd = gen.where(F.col("action") == "updated").select(
+        F.col("invoice_id").alias("id"), F.col("total_amount").alias("_new_total"))
+    invoices = (led.invoices.join(upd, "id", "left")
+                .withColumn("total_amount", F.coalesce("_new_total", "total_amount")).drop("_new_total"))
+    created = (gen.where(F.col("action") == "created")
+               .join(recs.select(F.col("id").alias("record_id"), F.col("property_id").alias("_rp"), "billing_period_id",
+                                 F.col("due_date").alias("_due"), "period_start", "period_end"), "record_id")
+               .join(led.billing_periods.select(F.col("id").alias("billing_period_id"), F.col("property_id").alias("_bp")),
+                     "billing_period_id", "left")
+               .select(F.col("invoice_id").alias("id"), "record_id", F.coalesce("_rp", "_bp").alias("property_id"),
+                       "invoice_number", F.lit("combined").alias("invoice_type"),
+                       F.lit(None).cast("string").alias("parent_invoice_id"),
+                       F.col("period_start").alias("coverage_start"), F.col("period_end").alias("coverage_end"),
+                       start_next.alias("issued_at"), F.col("_due").alias("due_date"), "total_amount",
+                       R.zero_money().alias("paid_amount"), F.lit("unpaid").alias("status"),
+                       F.lit(None).cast("timestamp").alias("locked_at"), start_next.alias("created_at")))
+    refreshed = gen.select(F.col("record_id").alias("id"), F.col("previous_debt").alias("_debt"),
+                           F.col("electric_start").alias("_start"))
+    records = (recs.join(refreshed, "id", "left")
+               .withColumn("previous_debt", F.coalesce("_debt", "previous_debt"))
+               .withColumn("electric_start", F.coalesce("_start", "electric_start"))
+               .drop("_debt", "_start"))
+    return {"invoices": invoices.unionByName(created), "monthly_room_records": records,
+            "counts": generation_counts(gen)}

@@ -86,7 +86,7 @@ def tenant_lease_links(leases: DataFrame, lease_tenants: DataFrame) -> DataFrame
 
 def lease_effective_status(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Each lease's status on a day: terminated, active within its dates, else expired."""
-    l = Ledger(spark, root).leases
+    l = Ledger.of(spark, root).leases
     eff = R.effective_lease_status("status", "start_date", "end_date", as_of)
     return l.select(F.col("id").alias("lease_id"), F.col("status").alias("stored_status"),
                     eff.alias("effective_status"), (eff == "active").alias("is_current"))
@@ -94,7 +94,7 @@ def lease_effective_status(spark: SparkSession, root: str, as_of=AS_OF) -> DataF
 
 def current_lease_per_room(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """The audit rule's current lease of every room, with the number of candidates."""
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     cur = current_lease_by_room(led.leases, led.rooms, as_of, exclude_draft=True)
     return cur.select("room_id", "lease_id", "representative_tenant_id", "monthly_rent",
                       "service_water_fee", "candidates")
@@ -102,14 +102,14 @@ def current_lease_per_room(spark: SparkSession, root: str, as_of=AS_OF) -> DataF
 
 def room_effective_status(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Each room's stored and effective status on a day."""
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     return effective_room_status(led.rooms, led.leases, as_of).select(
         F.col("id").alias("room_id"), F.col("status").alias("stored_status"), "effective_status")
 
 
 def room_status_sync(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Status corrections to write: vacant to occupied and occupied to vacant only."""
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     eff = effective_room_status(led.rooms, led.leases, as_of)
     return (eff.where(((F.col("status") == "vacant") & (F.col("effective_status") == "occupied"))
                       | ((F.col("status") == "occupied") & (F.col("effective_status") == "vacant")))
@@ -127,7 +127,7 @@ def apply_room_status_sync(rooms: DataFrame, changes: DataFrame) -> DataFrame:
 
 def occupancy_kpi(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Per building: total rooms, occupied and vacant by effective status."""
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     eff = effective_room_status(led.rooms, led.leases, as_of)
     counts = eff.groupBy("property_id").agg(
         F.count(F.lit(1)).alias("total"),
@@ -141,7 +141,7 @@ def occupancy_kpi(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 
 def room_listing_actual_rent(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Rooms with the rent of their current lease and natural-order rank per building."""
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     rooms = led.rooms
     cur = current_lease_by_room(led.leases, rooms, as_of).select(
         F.col("room_id").alias("_rid"), "lease_id", F.col("monthly_rent").alias("actual_rent"))
@@ -154,7 +154,7 @@ def room_listing_actual_rent(spark: SparkSession, root: str, as_of=AS_OF) -> Dat
 
 def lease_expiry_alerts(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Current leases ending within the alert window, with days left and level."""
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     cur = current_leases(led.leases, as_of)
     rooms = led.rooms.select(F.col("id").alias("_rid"), "room_number")
     days = F.datediff(F.col("end_date"), R.as_date(as_of))
@@ -167,7 +167,7 @@ def lease_expiry_alerts(spark: SparkSession, root: str, as_of=AS_OF) -> DataFram
 
 def visa_expiry_alerts(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Active visas expiring within the window, with the rooms their tenant rents now."""
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     visas = (led.tenant_visas.where(F.col("status") == "active")
              .withColumn("days_left", F.datediff("expiry_date", R.as_date(as_of)))
              .where(F.col("days_left") <= R.ALERT_WINDOW_DAYS))
@@ -195,7 +195,7 @@ def visa_lease_match(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     The range predicate rides on the equi key ``tenant_id`` so Spark plans a hash or
     sort-merge join per tenant, never a nested loop over all leases.
     """
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     visas = led.tenant_visas
     links = tenant_lease_links(led.leases, led.lease_tenants).select("tenant_id", "lease_id")
     leases = led.leases.select(
@@ -236,12 +236,12 @@ def deposit_frame(leases: DataFrame, as_of=AS_OF) -> DataFrame:
 
 def deposit_summary(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Deposit state and buckets of every lease."""
-    return deposit_frame(Ledger(spark, root).leases, as_of)
+    return deposit_frame(Ledger.of(spark, root).leases, as_of)
 
 
 def deposit_refund_check(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Verdict on refunding what is left of each deposit."""
-    l = Ledger(spark, root).leases
+    l = Ledger.of(spark, root).leases
     status = R.deposit_status("deposit_status", "status", "start_date", "end_date", "ended_at", as_of)
     amount = R.money(F.col("deposit_amount") - F.coalesce("deposit_refunded", R.zero_money()))
     verdict = (F.when(F.col("status") != "refundable", F.lit("not_refundable"))
@@ -255,7 +255,7 @@ def deposit_refund_check(spark: SparkSession, root: str, as_of=AS_OF) -> DataFra
 
 def early_termination_check(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Whether each lease could be terminated on a day, and the resulting deposit status."""
-    l = Ledger(spark, root).leases
+    l = Ledger.of(spark, root).leases
     day = R.as_date(as_of)
     allowed = R.lease_is_current("status", "start_date", "end_date", as_of)
     return l.select(
@@ -267,7 +267,7 @@ def early_termination_check(spark: SparkSession, root: str, as_of=AS_OF) -> Data
 
 def lease_turnover(spark: SparkSession, root: str) -> DataFrame:
     """Days a room stood empty between one contract and the next."""
-    l = Ledger(spark, root).leases.where(F.col("status") != "draft")
+    l = Ledger.of(spark, root).leases.where(F.col("status") != "draft")
     eff_end = F.when((F.col("status") == "terminated") & F.col("ended_at").isNotNull(),
                      F.col("ended_at")).otherwise(F.col("end_date"))
     w = Window.partitionBy("room_id").orderBy("start_date", "created_at", "id")
@@ -289,7 +289,7 @@ def occupancy_history(spark: SparkSession, root: str, first=FIRST_MONTH, last=LA
     parameter-sized array, and a lease expands only to the months it covers, so the
     work grows with leases, not with leases x months.
     """
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     months = R.period_range(first, last)
     spine = F.array(*[F.lit(m) for m in months])
     eff_end = F.when(F.col("status") == "terminated",
@@ -319,7 +319,7 @@ def occupancy_history(spark: SparkSession, root: str, first=FIRST_MONTH, last=LA
 
 def tenant_rental_state(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Each tenant's rental: current lease first, else the latest, with rental start."""
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     links = tenant_lease_links(led.leases, led.lease_tenants)
     leases = led.leases.select(
         F.col("id").alias("lease_id"), "room_id", "start_date",
@@ -335,7 +335,7 @@ def tenant_rental_state(spark: SparkSession, root: str, as_of=AS_OF) -> DataFram
 
 def lease_occupants(spark: SparkSession, root: str) -> DataFrame:
     """Occupants of each lease as one list, representative first and added if missing."""
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     leases = led.leases.select(F.col("id").alias("lease_id"),
                                F.col("representative_tenant_id").alias("rep"))
     bridge = (led.lease_tenants.where(F.col("tenant_id").isNotNull())
@@ -370,7 +370,7 @@ def occupant_set_replace(spark: SparkSession, root: str) -> DataFrame:
     Requests are one per lease (its representative and its current bridge ids).
     Move-in and move-out dates are kept from the first old row of the same pair.
     """
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     old = led.lease_tenants.where(F.col("tenant_id").isNotNull())
     reps = (led.leases.where(F.col("representative_tenant_id").isNotNull())
             .select(F.col("id").alias("lease_id"), F.col("representative_tenant_id").alias("tenant_id")))

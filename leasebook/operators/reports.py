@@ -46,7 +46,7 @@ def accrual_report(spark: SparkSession, root: str, period: str = PERIOD, as_of=A
     Paid is the sum of posted payments; the tenant is the representative of the
     room's current lease (not the lease the record was billed to).
     """
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     recs = record_periods(led).where(F.col("period") == period).select(
         F.col("id").alias("record_id"), F.col("room_id"), "rent", "electric_start", "electric_end",
         "electric_rate", "water_start", "water_end", "water_rate", "service_fee", "other_fee",
@@ -103,7 +103,7 @@ def cash_report(spark: SparkSession, root: str, month: str = PERIOD) -> DataFram
     The month window is half-open in UTC, so a payment at 16:59:59Z on a month's last
     day belongs to it and one at 17:00:00Z to the next month.
     """
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     start, end = R.business_month_bounds(month)
     inside = (F.col("paid_at") >= start) & (F.col("paid_at") < end)
     pay = unique_payments(led.payments).groupBy("invoice_id").agg(
@@ -134,7 +134,7 @@ def _property_spine(led: Ledger, periods: list[str]) -> DataFrame:
 
 def accrual_trend_6m(spark: SparkSession, root: str, period: str = PERIOD) -> DataFrame:
     """Billed and paid per building for the six billing periods ending at ``period``."""
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     periods = [R.shift_period(period, -k) for k in range(5, -1, -1)]
     recs = record_periods(led).where(F.col("period").isin(periods)).select(
         F.col("id").alias("record_id"), "period")
@@ -151,7 +151,7 @@ def accrual_trend_6m(spark: SparkSession, root: str, period: str = PERIOD) -> Da
 
 def cash_trend_6m(spark: SparkSession, root: str, month: str = PERIOD) -> DataFrame:
     """Payments received per building in six +07:00 calendar months; billed fixed at 0."""
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     months = [R.shift_period(month, -k) for k in range(5, -1, -1)]
     inv = live_invoices(led).select(F.col("id").alias("invoice_id"), "property_id")
     pay = (unique_payments(led.payments)
@@ -166,7 +166,7 @@ def cash_trend_6m(spark: SparkSession, root: str, month: str = PERIOD) -> DataFr
 
 def collection_rate_by_building(spark: SparkSession, root: str) -> DataFrame:
     """Billed, collected and collection rate per building and billing period."""
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     recs = record_periods(led).select(F.col("id").alias("record_id"), "period")
     inv = live_invoices(led).select(F.col("id").alias("invoice_id"), "record_id", "property_id",
                                     "total_amount").join(recs, "record_id")
@@ -183,7 +183,7 @@ def collection_rate_by_building(spark: SparkSession, root: str) -> DataFrame:
 
 def overdue_aging(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Open balances per building bucketed by days past due."""
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     recs = led.monthly_room_records.select(F.col("id").alias("record_id"),
                                            F.col("due_date").alias("record_due"))
     pay = payment_totals(led.payments).select("invoice_id", "pay_sum")
@@ -207,7 +207,7 @@ def usage_quantiles_by_building(spark: SparkSession, root: str, accuracy: int =
     ``percentile_approx`` merges fixed-size sketches per map task, so a hot building
     costs no more memory than any other.
     """
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     usage = (record_periods(led).where(F.col("electric_end_entered"))
              .select(F.col("property_id"), "period",
                      (F.col("electric_end") - F.col("electric_start")).alias("usage")))
@@ -227,7 +227,7 @@ def approx_distinct_payers_by_month(spark: SparkSession, root: str, lg_config_k:
     relative standard error) when large, so small buildings are counted exactly and
     large ones cheaply; sketches merge on the map side like any partial aggregate.
     """
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     recs = led.monthly_room_records.select(F.col("id").alias("record_id"), "lease_id")
     inv = led.invoices.select(F.col("id").alias("invoice_id"), "record_id", "property_id")
     pay = (unique_payments(led.payments).join(inv, "invoice_id").join(recs, "record_id", "left")
@@ -242,7 +242,7 @@ def approx_distinct_payers_by_month(spark: SparkSession, root: str, lg_config_k:
 
 def payment_method_split(spark: SparkSession, root: str) -> DataFrame:
     """Per invoice: transfer, cash and all-method totals of its posted payments."""
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     pay = payment_totals(led.payments)
     inv = led.invoices.select(F.col("id").alias("invoice_id"))
     z = R.zero_money()
@@ -256,7 +256,7 @@ def payment_method_split(spark: SparkSession, root: str) -> DataFrame:
 
 def paid_convention_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Invoices whose stored paid_amount disagrees with the sum of their payments."""
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     pay = payment_totals(led.payments).select("invoice_id", "pay_sum")
     inv = led.invoices.withColumnRenamed("id", "invoice_id").join(pay, "invoice_id", "left")
     s = F.coalesce("pay_sum", R.zero_money())
@@ -272,7 +272,7 @@ def paid_convention_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def dashboard(spark: SparkSession, root: str, as_of=AS_OF, period_from: str | None = "2026-01",
               period_to: str | None = PERIOD) -> DataFrame:
     """Per building: occupancy, billed/paid/debt over a period range, deposits, alerts."""
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     props = led.properties.select(F.col("id").alias("property_id"))
     occ = (effective_room_status(led.rooms, led.leases, as_of).groupBy("property_id")
            .agg(F.count(F.lit(1)).alias("total"),

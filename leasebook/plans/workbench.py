@@ -21,7 +21,7 @@ from leasebook.sources.ledger import Ledger, payment_totals
 
 def monthly_workbench(spark: SparkSession, root: str, period: str = PERIOD) -> DataFrame:
     """One row per room of every building with everything needed to bill it in ``period``."""
-    led = Ledger(spark, root)
+    led = Ledger.of(spark, root)
     rooms = led.rooms.select(F.col("id").alias("room_id"), "property_id", "room_number")
     recs = (record_periods(led).where(F.col("period") == period)
             .withColumn("items", record_item_array())

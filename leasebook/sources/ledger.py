@@ -46,22 +46,38 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 class Ledger:
     """Lazy accessors for the tables of one ledger folder.
 
-    ``Ledger(spark, root).invoices`` is a plain DataFrame; nothing is read until an
+    ``Ledger.of(spark, root).invoices`` is a plain DataFrame; nothing is read until an
     action runs, and each access builds a fresh scan so Catalyst prunes it per use.
+    ``overrides`` maps table names to folders holding a newer version of that table
+    (written by an apply step), so a new ledger version costs only the changed tables.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, str] | None = None):
         self.spark = spark
         self.root = root
+        self.overrides = dict(overrides or {})
         # instants are UTC; business days are derived explicitly at +07:00
         if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
             spark.conf.set("spark.sql.session.timeZone", "UTC")
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
+            if name in self.overrides:
+                return self.spark.read.schema(SCHEMAS[name]).parquet(self.overrides[name])
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
 
+    @classmethod
+    def of(cls, spark: SparkSession, root) -> "Ledger":
+        """The ledger of a folder path, or ``root`` itself when it already is a Ledger."""
+        return root if isinstance(root, Ledger) else cls(spark, root)
+
+    def with_version(self, name: str, df: DataFrame, path: str) -> "Ledger":
+        """Write ``df`` as the next version of table ``name`` at ``path``; return the new ledger."""
+        df.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields]) \
+            .write.mode("overwrite").parquet(path)
+        return Ledger(self.spark, self.root, {**self.overrides, name: path})
+
     def unique_payments(self) -> DataFrame:
         """Posted payments with redelivered copies removed (copies share their id)."""
         return unique_payments(self.payments)

@@ -91,7 +91,7 @@ def run_cash_by_month(spark: SparkSession, source: str, root: str, run_dir: str,
                       files_per_trigger: int | None = None) -> DataFrame:
     """Run (or resume) the monthly cash stream; returns the current result."""
     payments = stream_table(spark, source, "payments", files_per_trigger)
-    q = cash_by_month_query(spark, payments, Ledger(spark, root).invoices)
+    q = cash_by_month_query(spark, payments, Ledger.of(spark, root).invoices)
     out = os.path.join(run_dir, "updates")
     _run(q, "update", _batch_writer(out), os.path.join(run_dir, "checkpoint"))
     return _latest_per_key(_read_batches(spark, out, CASH_SCHEMA), ["property_id", "month"])
@@ -132,7 +132,7 @@ def run_paid_sync(spark: SparkSession, source: str, root: str, run_dir: str,
                   files_per_trigger: int | None = None) -> DataFrame:
     """Run (or resume) the paid-amount sync; returns the merged invoice state."""
     payments = stream_table(spark, source, "payments", files_per_trigger)
-    invoices = Ledger(spark, root).invoices
+    invoices = Ledger.of(spark, root).invoices
     out = os.path.join(run_dir, "updates")
     _run(paid_sync_query(payments, invoices), "update", _batch_writer(out), os.path.join(run_dir, "checkpoint"))
     paid = _latest_per_key(_read_batches(spark, out, PAID_SCHEMA), ["invoice_id"])
@@ -201,7 +201,7 @@ class PostingStream:
         self.spark = spark
         self.root = root
         self.run_dir = run_dir
-        self.led = Ledger(spark, root)
+        self.led = Ledger.of(spark, root)
         self.requests_dir = os.path.join(run_dir, "requests")
         self.alloc_dir = os.path.join(run_dir, "allocations")
 
