@@ -204,6 +204,9 @@ class PostingStream:
         self.led = Ledger.of(spark, root)
         self.requests_dir = os.path.join(run_dir, "requests")
         self.alloc_dir = os.path.join(run_dir, "allocations")
+        self.payments_dir = os.path.join(run_dir, "payments")
+        self.credits_dir = os.path.join(run_dir, "customer_credits")
+        self.quarantine_dir = os.path.join(run_dir, "quarantine")
 
     def _earlier(self, batch_id: int) -> DataFrame:
         return _read_batches(self.spark, self.requests_dir, POSTED_SCHEMA).where(F.col("_batch") < batch_id)
@@ -253,11 +256,33 @@ class PostingStream:
                        "m_lo", "m_hi"))
         target = os.path.join(self.requests_dir, f"batch={batch_id}")
         out.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(target)
-        written = spark.read.parquet(target).where(F.col("status") == "posted")
+        book = spark.read.parquet(target)
+        written = book.where(F.col("status") == "posted")
         start = written.groupBy("group_type", "group_id").agg(F.min("m_lo").alias("start"))
-        alloc = fifo_allocations(invoice_queue(led, start), written, start)
-        alloc.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+        queue = invoice_queue(led, start)
+        alloc = fifo_allocations(queue, written, start)
+        stamp = F.lit(batch_id).cast("bigint")
+        alloc.withColumn("_batch", stamp).write.mode("overwrite").parquet(
             os.path.join(self.alloc_dir, f"batch={batch_id}"))
+        saved = spark.read.parquet(os.path.join(self.alloc_dir, f"batch={batch_id}"))
+        payments = (saved.join(written.select("batch_id", "paid_at"), "batch_id")
+                    .select(F.sha2(F.concat_ws("|", "batch_id", "invoice_id", "method"), 256).alias("id"),
+                            "invoice_id", "batch_id", F.col("allocated_amount").alias("amount"), "paid_at", "method"))
+        payments.withColumn("_batch", stamp).write.mode("overwrite").parquet(
+            os.path.join(self.payments_dir, f"batch={batch_id}"))
+        totals = queue.groupBy("group_type", "group_id").agg(F.sum("open").cast(ACC).alias("c_total"))
+        z = F.lit(0).cast(ACC)
+        credits = (written.join(totals, ["group_type", "group_id"], "left")
+                   .withColumn("excess", F.greatest(z, F.col("m_hi") - F.greatest(
+                       F.col("m_lo"), F.coalesce("c_total", z))))
+                   .where(F.col("excess") > 0)
+                   .select(F.col("batch_id").alias("payment_batch_id"),
+                           F.when(F.col("group_type") == "lease", F.col("group_id")).alias("lease_id"),
+                           R.money("excess").alias("amount"), R.money("excess").alias("remaining_amount")))
+        credits.withColumn("_batch", stamp).write.mode("overwrite").parquet(
+            os.path.join(self.credits_dir, f"batch={batch_id}"))
+        (book.where(F.col("status") == "rejected").select("batch_id", "reason").withColumn("_batch", stamp)
+         .write.mode("overwrite").parquet(os.path.join(self.quarantine_dir, f"batch={batch_id}")))
 
     def run(self, source: str, files_per_trigger: int | None = None) -> None:
         """Process every request that has landed (resumes from the checkpoint)."""
@@ -275,6 +300,19 @@ class PostingStream:
                              "batch_id string, invoice_id string, method string, allocated_amount decimal(14,2)"
                              ).drop("_batch")
 
+    def invoice_state(self) -> DataFrame:
+        """Invoices with paid amount, status and lock time after everything posted so far."""
+        pay = _read_batches(self.spark, self.payments_dir,
+                            "id string, invoice_id string, batch_id string, amount decimal(14,2), "
+                            "paid_at timestamp, method string")
+        moved = pay.groupBy("invoice_id").agg(F.sum("amount").alias("_add"), F.min("paid_at").alias("_first"))
+        inv = self.led.invoices.join(moved.withColumnRenamed("invoice_id", "id"), "id", "left")
+        new_paid = F.col("paid_amount") + F.coalesce("_add", R.zero_money())
+        return (inv.withColumn("status", F.when(F.col("_add").isNull(), F.col("status"))
+                               .when(new_paid >= F.col("total_amount"), F.lit("paid")).otherwise(F.lit("partial")))
+                .withColumn("locked_at", F.coalesce("locked_at", "_first"))
+                .withColumn("paid_amount", R.money(new_paid)).drop("_add", "_first"))
+
     def summary(self) -> DataFrame:
         """One summary row per distinct request, as the batch posting reports it."""
         reqs = self.requests()

@@ -56,6 +56,11 @@ def test_posting_stream_restart_equals_batch(spark, data_dir):
     alloc_batch = allocation.fifo_allocation(spark, root)
     assert alloc_batch.exceptAll(stream.allocations()).count() == 0
     assert stream.allocations().exceptAll(alloc_batch).count() == 0
+    from leasebook.sources.ledger import Ledger
+    writes = allocation.posting_writes(Ledger(spark, root))
+    state = stream.invoice_state().join(writes["invoice_updates"].select("id"), "id", "left_semi")
+    cols = ["id", "paid_amount", "status", "locked_at"]
+    assert writes["invoice_updates"].select(*cols).exceptAll(state.select(*cols)).count() == 0
 
 
 def test_cash_stream_restart_counts_each_payment_once(spark, data_dir):
