@@ -14,7 +14,7 @@ from leasebook.functions import rules as R
 from leasebook.functions.plan import broadcast_if_small
 from leasebook.operators.cycles import cycles_frame
 from leasebook.operators.reports import PERIOD, live_invoices, record_periods
-from leasebook.schemas import MONEY, RATE, READING
+from leasebook.schemas import RATE, READING
 from leasebook.sources.ledger import Ledger
 
 SHEET_SOURCE_PERIOD = "2026-10"

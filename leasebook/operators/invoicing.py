@@ -7,14 +7,14 @@ rule names the reason, and writes become new versions of the affected tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasebook.functions import rules as R
 from leasebook.functions.plan import broadcast_if_small, rank_within
 from leasebook.operators.cycles import invoice_debt_by_record, previous_month_records
 from leasebook.operators.reports import PERIOD, live_invoices, record_periods
-from leasebook.schemas import MONEY, QUANTITY, RATE, READING
+from leasebook.schemas import QUANTITY, RATE, READING
 from leasebook.sources.ledger import Ledger, payment_totals
 
 # The eight invoice item types, in display order.

@@ -17,7 +17,7 @@ from leasebook.functions import rules as R
 from leasebook.functions.plan import broadcast_if_small
 from leasebook.operators.leases import (AS_OF, current_lease_by_room, current_leases,
                                         deposit_frame, effective_room_status)
-from leasebook.schemas import MONEY, TOTAL
+from leasebook.schemas import TOTAL
 from leasebook.sources.ledger import Ledger, payment_totals, unique_payments
 
 PERIOD = "2026-09"
