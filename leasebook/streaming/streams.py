@@ -230,7 +230,10 @@ class PostingStream:
                        .withColumn("_posted_before", F.lit(True)))
         first_now = (r.where(F.col("_money_ok") & F.col("_anchor_ok") & F.col("idempotency_key").isNotNull())
                      .groupBy("idempotency_key").agg(F.min(F.struct("created_at", "id")).alias("_first")))
-        r = r.join(posted_keys, "idempotency_key", "left").join(first_now, "idempotency_key", "left")
+        spread = F.coalesce(F.col("idempotency_key"), F.concat(F.lit("\u0000id:"), F.col("id")))
+        r = (r.join(posted_keys.withColumnRenamed("idempotency_key", "_pkey"), spread == F.col("_pkey"), "left")
+             .join(first_now.withColumnRenamed("idempotency_key", "_fkey"), spread == F.col("_fkey"), "left")
+             .drop("_pkey", "_fkey"))
         replay = F.coalesce("_posted_before", F.lit(False)) | (
             F.col("_first").isNotNull() & (F.struct("created_at", "id") > F.col("_first")))
         r = (r.withColumn("status", F.when(~F.col("_money_ok"), F.lit("rejected")).when(replay, F.lit("replay"))
