@@ -25,3 +25,18 @@ def test_broadcast_only_when_small(spark):
     assert "broadcast" in plan._jdf.queryExecution().optimizedPlan().toString().lower()
     big = spark.range(10)
     assert broadcast_if_small(big, limit=1) is big
+
+
+def test_report_plan_pushes_filters_and_prunes_columns(spark, data_dir):
+    import os
+
+    from leasebook.operators import reports
+
+    root = os.path.join(data_dir, "sf0.01")
+    plan = reports.accrual_report(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(period,2026-09)" in plan
+    assert "Not(EqualTo(status,cancelled))" in plan
+    record_scan = [line for line in plan.splitlines() if "monthly_room_records" in line and "ReadSchema" in line]
+    assert record_scan and "updated_at" not in record_scan[0] and "tenant_id" not in record_scan[0]
+    payment_scan = [line for line in plan.splitlines() if "payments.parquet" in line and "ReadSchema" in line]
+    assert payment_scan and "reference" not in payment_scan[0]
