@@ -214,7 +214,7 @@ class PostingStream:
     def post(self, df: DataFrame, batch_id: int) -> None:
         """Judge and post one micro-batch of requests; writes its folder of the request book."""
         spark, led = self.spark, self.led
-        earlier = self._earlier(batch_id).where(F.col("status") == "posted")
+        earlier = self._earlier(batch_id).where(F.col("status") == "accepted")
         fresh = df.dropDuplicates(["id"])
         inv = led.invoices.select(F.col("id").alias("_aid"), F.col("status").alias("_astatus"),
                                   F.col("record_id").alias("_arec"))
@@ -237,19 +237,19 @@ class PostingStream:
         replay = F.coalesce("_posted_before", F.lit(False)) | (
             F.col("_first").isNotNull() & (F.struct("created_at", "id") > F.col("_first")))
         r = (r.withColumn("status", F.when(~F.col("_money_ok"), F.lit("rejected")).when(replay, F.lit("replay"))
-                          .when(~F.col("_anchor_ok"), F.lit("rejected")).otherwise(F.lit("posted")))
+                          .when(~F.col("_anchor_ok"), F.lit("rejected")).otherwise(F.lit("accepted")))
              .withColumn("reason", F.when(~F.col("_money_ok"), F.lit("no_money")).when(replay, F.lit(None))
                          .when(F.col("_aid").isNull(), F.lit("anchor_missing"))
                          .when(F.col("_astatus") == "cancelled", F.lit("anchor_cancelled")))
              .withColumn("group_id", F.when(F.col("_aid").isNotNull(), F.coalesce("lease_id", "invoice_id")))
              .withColumn("group_type", F.when(F.col("_aid").isNotNull(), F.when(
                  F.col("lease_id").isNotNull(), F.lit("lease")).otherwise(F.lit("invoice")))))
-        groups_now = r.where(F.col("status") == "posted").select("group_type", "group_id").distinct()
+        groups_now = r.where(F.col("status") == "accepted").select("group_type", "group_id").distinct()
         before = (earlier.join(groups_now, ["group_type", "group_id"], "left_semi")
                   .groupBy("group_type", "group_id").agg(F.max("m_hi").cast(ACC).alias("_offset")))
         w = (Window.partitionBy("group_type", "group_id").orderBy("created_at", "id")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        posted = (r.where(F.col("status") == "posted").join(before, ["group_type", "group_id"], "left")
+        posted = (r.where(F.col("status") == "accepted").join(before, ["group_type", "group_id"], "left")
                   .withColumn("m_hi", (F.coalesce("_offset", F.lit(0)) + F.sum("money").over(w)).cast(ACC))
                   .withColumn("m_lo", (F.col("m_hi") - F.col("money")).cast(ACC))
                   .select(F.col("id").alias("_pid"), "m_lo", "m_hi"))
@@ -260,7 +260,7 @@ class PostingStream:
         target = os.path.join(self.requests_dir, f"batch={batch_id}")
         out.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(target)
         book = spark.read.parquet(target)
-        written = book.where(F.col("status") == "posted")
+        written = book.where(F.col("status") == "accepted")
         start = written.groupBy("group_type", "group_id").agg(F.min("m_lo").alias("start"))
         queue = invoice_queue(led, start)
         alloc = fifo_allocations(queue, written, start)
@@ -325,7 +325,7 @@ class PostingStream:
 
     def balances(self) -> DataFrame:
         """Final open balance and unused credit per group touched by a posted request."""
-        reqs = self.requests().where(F.col("status") == "posted")
+        reqs = self.requests().where(F.col("status") == "accepted")
         queue = invoice_queue(self.led, request_groups(reqs))
         totals = queue.groupBy("group_type", "group_id").agg(F.sum("open").cast(ACC).alias("c_total"))
         acc = reqs.groupBy("group_type", "group_id").agg(
