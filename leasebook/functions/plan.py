@@ -62,3 +62,66 @@ def rank_within(df: DataFrame, group: str, order: list, name: str, partitions: i
     return (placed.join(broadcast_if_small(offsets), on)
             .withColumn(name, (F.col("_offset") + F.col("_pos")).cast("int"))
             .drop("_rk", "_part", "_pos", "_offset", "_opart", "_ogroup"))
+
+
+# Session setting that switches running sums to the distributed form (for ledgers
+# where one lease, room or invoice holds a large share of all rows).
+DISTRIBUTED_SEQUENCES = "leasebook.sequences.distributed"
+
+
+def running_within(df: DataFrame, groups: list[str], order: list, sums: dict, rank: str | None = None,
+                   distributed: bool | None = None, partitions: int | None = None) -> DataFrame:
+    """Running sums (and optionally a 1-based rank) within groups, in a total order.
+
+    By default a window per group with a running frame. With ``distributed`` (or the
+    session setting ``leasebook.sequences.distributed=true``) the rows are range
+    partitioned on (group, order) and checkpointed, each partition computes local
+    running sums, and per-(partition, group) totals turn them into group-wide values,
+    so no group is ordered by a single task however large it is.
+    """
+    from pyspark.sql import Window
+
+    spark = df.sparkSession
+    if distributed is None:
+        distributed = spark.conf.get(DISTRIBUTED_SEQUENCES, "false").lower() == "true"
+    if not distributed:
+        w = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding,
+                                                                    Window.currentRow)
+        out = df
+        for name, value in sums.items():
+            out = out.withColumn(name, F.sum(value).over(w))
+        if rank:
+            out = out.withColumn(rank, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)).cast("int"))
+        return out
+
+    from leasebook.session import checkpoint_root
+
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    names = list(sums)
+    keyed = (df.withColumn("_g", F.struct(*[F.col(g) for g in groups])).withColumn("_rk", F.struct(*order))
+             .select("*", *[F.col(v).alias(f"_v{i}") if isinstance(v, str) else v.alias(f"_v{i}")
+                            for i, v in enumerate(sums.values())]))
+    checkpoint_root(spark)
+    ranged = (keyed.repartitionByRange(n, F.col("_g"), F.col("_rk"))
+              .withColumn("_part", F.spark_partition_id())).checkpoint(eager=True)
+    local = (Window.partitionBy("_part", "_g").orderBy("_rk")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = ranged.withColumn("_pos", F.row_number().over(Window.partitionBy("_part", "_g").orderBy("_rk")))
+    for i in range(len(names)):
+        placed = placed.withColumn(f"_l{i}", F.sum(f"_v{i}").over(local))
+    totals = placed.groupBy("_part", "_g").agg(F.count(F.lit(1)).alias("_n"),
+                                               *[F.sum(f"_v{i}").alias(f"_t{i}") for i in range(len(names))])
+    before = Window.partitionBy("_g").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        F.col("_part").alias("_opart"), F.col("_g").alias("_og"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_on"),
+        *[F.coalesce(F.sum(f"_t{i}").over(before), F.lit(0)).alias(f"_o{i}") for i in range(len(names))])
+    on = (F.col("_part") == F.col("_opart")) & F.col("_g").eqNullSafe(F.col("_og"))
+    out = placed.join(broadcast_if_small(offsets), on)
+    for i, name in enumerate(names):
+        out = out.withColumn(name, F.col(f"_o{i}") + F.col(f"_l{i}"))
+    if rank:
+        out = out.withColumn(rank, (F.col("_on") + F.col("_pos")).cast("int"))
+    helper = ["_g", "_rk", "_part", "_pos", "_opart", "_og", "_on"] + \
+        [f"_{p}{i}" for i in range(len(names)) for p in ("v", "l", "o")]
+    return out.drop(*helper)

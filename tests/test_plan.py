@@ -40,3 +40,31 @@ def test_report_plan_pushes_filters_and_prunes_columns(spark, data_dir):
     assert record_scan and "updated_at" not in record_scan[0] and "tenant_id" not in record_scan[0]
     payment_scan = [line for line in plan.splitlines() if "payments.parquet" in line and "ReadSchema" in line]
     assert payment_scan and "reference" not in payment_scan[0]
+
+
+def test_distributed_running_sums_equal_windows(spark, data_dir):
+    import os
+
+    from leasebook.functions.plan import DISTRIBUTED_SEQUENCES
+    from leasebook.operators import allocation
+
+    root = os.path.join(data_dir, "sf0.01")
+    jobs = [allocation.tenant_statement, allocation.payment_batch_posting, allocation.fifo_allocation]
+    plain = [job(spark, root).collect() for job in jobs]
+    spark.conf.set(DISTRIBUTED_SEQUENCES, "true")
+    try:
+        split = [job(spark, root).collect() for job in jobs]
+    finally:
+        spark.conf.unset(DISTRIBUTED_SEQUENCES)
+    for a, b in zip(plain, split):
+        assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
+
+
+def test_running_within_with_a_hot_group(spark):
+    rows = [("hot", i % 50, f"r{i}", i) for i in range(2000)] + [(None, i, f"n{i}", 1) for i in range(7)]
+    df = spark.createDataFrame(rows, "g string, k int, id string, v int")
+    from leasebook.functions.plan import running_within
+    order = [F.col("k"), F.col("id")]
+    a = running_within(df, ["g"], order, {"s": F.col("v")}, rank="r", distributed=False)
+    b = running_within(df, ["g"], order, {"s": F.col("v")}, rank="r", distributed=True, partitions=5)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
