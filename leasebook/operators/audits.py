@@ -290,8 +290,8 @@ def request_validation_frame(led: Ledger, late_hours: int = 24) -> DataFrame:
 
 def write_validated_requests(frame: DataFrame, accepted_path: str, quarantine_path: str) -> None:
     """Write accepted requests and the quarantine (with its reason) apart."""
-    frame.where(~F.col("quarantined")).drop("_aid", "_astatus", "quarantined").write.mode("overwrite").parquet(accepted_path)
-    frame.where(F.col("quarantined")).drop("_aid", "_astatus").write.mode("overwrite").parquet(quarantine_path)
+    frame.where(~F.col("quarantined")).drop("_aid", "_astatus", "quarantined").write.mode("errorifexists").parquet(accepted_path)
+    frame.where(F.col("quarantined")).drop("_aid", "_astatus").write.mode("errorifexists").parquet(quarantine_path)
 
 
 def record_tenant_backfill(spark: SparkSession, root: str) -> DataFrame:

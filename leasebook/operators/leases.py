@@ -391,7 +391,7 @@ def write_replaced_bridge(bridge: DataFrame, replacement: DataFrame, out: str) -
     untouched = bridge.join(replacement.select("lease_id").distinct(), "lease_id", "left_anti")
     new_rows = replacement.join(bridge.select("lease_id", "property_id").distinct(), "lease_id", "left")
     (untouched.unionByName(new_rows, allowMissingColumns=True)
-     .write.mode("overwrite").partitionBy("property_id").parquet(out))
+     .write.mode("errorifexists").partitionBy("property_id").parquet(out))
 
 
 # ---------------------------------------------------------------- the same results stated in SQL

@@ -84,10 +84,11 @@ def accrual_report_totals(report: DataFrame) -> DataFrame:
 def write_report(report: DataFrame, out: str, period: str, fmt: str = "parquet") -> str:
     """Write a report partitioned by building under ``out/period=<period>``.
 
-    The period folder is replaced as a whole, so rerunning a report is idempotent.
+    The period folder must not exist yet: a report is written once per run folder and
+    nothing already there is replaced.
     """
     target = os.path.join(out, f"period={period}")
-    writer = report.repartition("property_id").write.mode("overwrite").partitionBy("property_id")
+    writer = report.repartition("property_id").write.mode("errorifexists").partitionBy("property_id")
     if fmt == "csv":
         writer.option("header", True).option("encoding", "UTF-8").csv(target)
     else:

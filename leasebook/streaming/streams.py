@@ -45,18 +45,52 @@ def _run_dir(spark: SparkSession, job: str, run_dir: str | None) -> str:
     return run_dir or os.path.join(checkpoint_root(spark), f"{job}-{uuid.uuid4().hex}")
 
 
+def _attempt_path(folder: str, batch_id: int) -> str:
+    """A fresh folder for one attempt at writing micro-batch ``batch_id``."""
+    return os.path.join(folder, f"batch={batch_id}", f"attempt={uuid.uuid4().hex}")
+
+
+def _write_batch(df: DataFrame, folder: str, batch_id: int) -> str:
+    path = _attempt_path(folder, batch_id)
+    df.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(path)
+    return path
+
+
 def _batch_writer(folder: str):
-    """foreachBatch sink writing each micro-batch to its own folder (idempotent on re-run)."""
+    """foreachBatch sink writing each micro-batch attempt to its own folder.
+
+    A batch re-run after a failure writes a new attempt next to the old one (nothing
+    is deleted); readers take one committed attempt per batch, and attempts of the
+    same batch hold the same rows.
+    """
     def write(df: DataFrame, batch_id: int) -> None:
-        df.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            os.path.join(folder, f"batch={batch_id}"))
+        _write_batch(df, folder, batch_id)
     return write
 
 
-def _read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def _committed_attempts(spark: SparkSession, folder: str) -> list[str]:
+    """One committed attempt folder per batch (the write left ``_SUCCESS``)."""
     if not path_exists(spark, folder):
+        return []
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    chosen = []
+    for batch in fs.listStatus(root):
+        if not (batch.isDirectory() and batch.getPath().getName().startswith("batch=")):
+            continue
+        done = sorted(a.getPath().toString() for a in fs.listStatus(batch.getPath())
+                      if a.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")))
+        if done:
+            chosen.append(done[-1])
+    return chosen
+
+
+def _read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    paths = _committed_attempts(spark, folder)
+    if not paths:
         return spark.createDataFrame([], schema + ", _batch bigint")
-    return spark.read.parquet(folder).drop("batch")
+    return spark.read.option("basePath", folder).parquet(*paths).drop("batch", "attempt")
 
 
 def _latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -257,22 +291,17 @@ class PostingStream:
                .select(F.col("id").alias("batch_id"), "idempotency_key", "status", "reason", "group_id",
                        "group_type", "money", "cash_amount", "transfer_amount", "paid_at", "created_at",
                        "m_lo", "m_hi"))
-        target = os.path.join(self.requests_dir, f"batch={batch_id}")
-        out.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(target)
+        target = _write_batch(out, self.requests_dir, batch_id)
         book = spark.read.parquet(target)
         written = book.where(F.col("status") == "accepted")
         start = written.groupBy("group_type", "group_id").agg(F.min("m_lo").alias("start"))
         queue = invoice_queue(led, start)
         alloc = fifo_allocations(queue, written, start)
-        stamp = F.lit(batch_id).cast("bigint")
-        alloc.withColumn("_batch", stamp).write.mode("overwrite").parquet(
-            os.path.join(self.alloc_dir, f"batch={batch_id}"))
-        saved = spark.read.parquet(os.path.join(self.alloc_dir, f"batch={batch_id}"))
+        saved = spark.read.parquet(_write_batch(alloc, self.alloc_dir, batch_id))
         payments = (saved.join(written.select("batch_id", "paid_at"), "batch_id")
                     .select(F.sha2(F.concat_ws("|", "batch_id", "invoice_id", "method"), 256).alias("id"),
                             "invoice_id", "batch_id", F.col("allocated_amount").alias("amount"), "paid_at", "method"))
-        payments.withColumn("_batch", stamp).write.mode("overwrite").parquet(
-            os.path.join(self.payments_dir, f"batch={batch_id}"))
+        _write_batch(payments.drop("_batch"), self.payments_dir, batch_id)
         totals = queue.groupBy("group_type", "group_id").agg(F.sum("open").cast(ACC).alias("c_total"))
         z = F.lit(0).cast(ACC)
         credits = (written.join(totals, ["group_type", "group_id"], "left")
@@ -282,10 +311,9 @@ class PostingStream:
                    .select(F.col("batch_id").alias("payment_batch_id"),
                            F.when(F.col("group_type") == "lease", F.col("group_id")).alias("lease_id"),
                            R.money("excess").alias("amount"), R.money("excess").alias("remaining_amount")))
-        credits.withColumn("_batch", stamp).write.mode("overwrite").parquet(
-            os.path.join(self.credits_dir, f"batch={batch_id}"))
-        (book.where(F.col("status") == "rejected").select("batch_id", "reason").withColumn("_batch", stamp)
-         .write.mode("overwrite").parquet(os.path.join(self.quarantine_dir, f"batch={batch_id}")))
+        _write_batch(credits, self.credits_dir, batch_id)
+        _write_batch(book.where(F.col("status") == "rejected").select("batch_id", "reason"),
+                     self.quarantine_dir, batch_id)
 
     def run(self, source: str, files_per_trigger: int | None = None) -> None:
         """Process every request that has landed (resumes from the checkpoint)."""

@@ -19,7 +19,7 @@ def ledger(spark, data_dir):
 
 
 def version(led: Ledger, name: str, df) -> Ledger:
-    return led.with_version(name, df, tempfile.mkdtemp(prefix=f"{name}-v-"))
+    return led.with_version(name, df, os.path.join(tempfile.mkdtemp(prefix=f"{name}-v-"), name))
 
 
 def full_table(led: Ledger, name: str, changed) -> object:

@@ -100,3 +100,15 @@ def test_live_balance_equals_batch(spark, data_dir):
 
 def test_reports_module_imports():
     assert callable(reports.accrual_report)
+
+
+def test_rerun_batch_adds_an_attempt_and_is_read_once(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="attempts-"), "updates")
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    write = streams._batch_writer(folder)
+    write(rows, 0)
+    write(rows, 0)
+    write(rows.where("k = 'a'"), 1)
+    got = streams._read_batches(spark, folder, "k string, v int")
+    assert sorted((r.k, r.v, r._batch) for r in got.collect()) == [("a", 1, 0), ("a", 1, 1), ("b", 2, 0)]
+    assert len(os.listdir(os.path.join(folder, "batch=0"))) == 2
