@@ -68,3 +68,22 @@ def test_running_within_with_a_hot_group(spark):
     a = running_within(df, ["g"], order, {"s": F.col("v")}, rank="r", distributed=False)
     b = running_within(df, ["g"], order, {"s": F.col("v")}, rank="r", distributed=True, partitions=5)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_distributed_sweep_with_a_hot_lease(spark, ledger_dir):
+    from leasebook.functions.plan import DISTRIBUTED_SEQUENCES
+    from leasebook.operators import allocation
+    from tests.test_allocation import random_ledger
+    from tests.ledger_builder import write_ledger
+
+    tables = random_ledger(31)
+    root = write_ledger(spark, ledger_dir, tables)
+    plain = allocation.fifo_allocation(spark, root).collect()
+    spark.conf.set(DISTRIBUTED_SEQUENCES, "true")
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        split = allocation.fifo_allocation(spark, root).collect()
+    finally:
+        spark.conf.unset(DISTRIBUTED_SEQUENCES)
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert sorted(map(tuple, plain)) == sorted(map(tuple, split))
