@@ -70,8 +70,9 @@ DISTRIBUTED_SEQUENCES = "leasebook.sequences.distributed"
 
 
 def running_within(df: DataFrame, groups: list[str], order: list, sums: dict, rank: str | None = None,
-                   distributed: bool | None = None, partitions: int | None = None) -> DataFrame:
-    """Running sums (and optionally a 1-based rank) within groups, in a total order.
+                   distributed: bool | None = None, partitions: int | None = None,
+                   maxes: dict | None = None) -> DataFrame:
+    """Running sums and maxima (and optionally a 1-based rank) within groups, in a total order.
 
     By default a window per group with a running frame. With ``distributed`` (or the
     session setting ``leasebook.sequences.distributed=true``) the rows are range
@@ -90,6 +91,8 @@ def running_within(df: DataFrame, groups: list[str], order: list, sums: dict, ra
         out = df
         for name, value in sums.items():
             out = out.withColumn(name, F.sum(value).over(w))
+        for name, value in (maxes or {}).items():
+            out = out.withColumn(name, F.max(value).over(w))
         if rank:
             out = out.withColumn(rank, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)).cast("int"))
         return out
@@ -98,9 +101,12 @@ def running_within(df: DataFrame, groups: list[str], order: list, sums: dict, ra
 
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     names = list(sums)
+    max_names = list(maxes or {})
     keyed = (df.withColumn("_g", F.struct(*[F.col(g) for g in groups])).withColumn("_rk", F.struct(*order))
              .select("*", *[F.col(v).alias(f"_v{i}") if isinstance(v, str) else v.alias(f"_v{i}")
-                            for i, v in enumerate(sums.values())]))
+                            for i, v in enumerate(sums.values())],
+                     *[F.col(v).alias(f"_x{i}") if isinstance(v, str) else v.alias(f"_x{i}")
+                       for i, v in enumerate((maxes or {}).values())]))
     checkpoint_root(spark)
     ranged = (keyed.repartitionByRange(n, F.col("_g"), F.col("_rk"))
               .withColumn("_part", F.spark_partition_id())).checkpoint(eager=True)
@@ -109,19 +115,29 @@ def running_within(df: DataFrame, groups: list[str], order: list, sums: dict, ra
     placed = ranged.withColumn("_pos", F.row_number().over(Window.partitionBy("_part", "_g").orderBy("_rk")))
     for i in range(len(names)):
         placed = placed.withColumn(f"_l{i}", F.sum(f"_v{i}").over(local))
+    for i in range(len(max_names)):
+        placed = placed.withColumn(f"_lx{i}", F.max(f"_x{i}").over(local))
     totals = placed.groupBy("_part", "_g").agg(F.count(F.lit(1)).alias("_n"),
-                                               *[F.sum(f"_v{i}").alias(f"_t{i}") for i in range(len(names))])
+                                               *[F.sum(f"_v{i}").alias(f"_t{i}") for i in range(len(names))],
+                                               *[F.max(f"_x{i}").alias(f"_tx{i}") for i in range(len(max_names))])
     before = Window.partitionBy("_g").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         F.col("_part").alias("_opart"), F.col("_g").alias("_og"),
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_on"),
-        *[F.coalesce(F.sum(f"_t{i}").over(before), F.lit(0)).alias(f"_o{i}") for i in range(len(names))])
+        *[F.sum(f"_t{i}").over(before).alias(f"_o{i}") for i in range(len(names))],
+        *[F.max(f"_tx{i}").over(before).alias(f"_ox{i}") for i in range(len(max_names))])
     on = (F.col("_part") == F.col("_opart")) & F.col("_g").eqNullSafe(F.col("_og"))
     out = placed.join(broadcast_if_small(offsets), on)
     for i, name in enumerate(names):
-        out = out.withColumn(name, F.col(f"_o{i}") + F.col(f"_l{i}"))
+        # like SQL SUM: null only while every value so far is null
+        before_sum, local_sum = F.col(f"_o{i}"), F.col(f"_l{i}")
+        out = out.withColumn(name, F.when(before_sum.isNull() & local_sum.isNull(), F.lit(None))
+                             .otherwise(F.coalesce(before_sum, F.lit(0)) + F.coalesce(local_sum, F.lit(0))))
+    for i, name in enumerate(max_names):
+        out = out.withColumn(name, F.greatest(F.col(f"_ox{i}"), F.col(f"_lx{i}")))
     if rank:
         out = out.withColumn(rank, (F.col("_on") + F.col("_pos")).cast("int"))
     helper = ["_g", "_rk", "_part", "_pos", "_opart", "_og", "_on"] + \
-        [f"_{p}{i}" for i in range(len(names)) for p in ("v", "l", "o")]
+        [f"_{p}{i}" for i in range(len(names)) for p in ("v", "l", "o")] + \
+        [f"_{p}{i}" for i in range(len(max_names)) for p in ("x", "lx", "ox")]
     return out.drop(*helper)

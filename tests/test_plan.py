@@ -61,13 +61,15 @@ def test_distributed_running_sums_equal_windows(spark, data_dir):
 
 
 def test_running_within_with_a_hot_group(spark):
-    rows = [("hot", i % 50, f"r{i}", i) for i in range(2000)] + [(None, i, f"n{i}", 1) for i in range(7)]
+    rows = [("hot", i % 50, f"r{i}", None if i % 7 < 3 or i < 300 else i) for i in range(2000)] \
+        + [(None, i, f"n{i}", 1) for i in range(7)]
     df = spark.createDataFrame(rows, "g string, k int, id string, v int")
     from leasebook.functions.plan import running_within
     order = [F.col("k"), F.col("id")]
     a = running_within(df, ["g"], order, {"s": F.col("v")}, rank="r", distributed=False)
-    b = running_within(df, ["g"], order, {"s": F.col("v")}, rank="r", distributed=True, partitions=5)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    for parts in (3, 5, 11):
+        b = running_within(df, ["g"], order, {"s": F.col("v")}, rank="r", distributed=True, partitions=parts)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
 def test_distributed_sweep_with_a_hot_lease(spark, ledger_dir):
@@ -87,3 +89,20 @@ def test_distributed_sweep_with_a_hot_lease(spark, ledger_dir):
         spark.conf.unset(DISTRIBUTED_SEQUENCES)
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert sorted(map(tuple, plain)) == sorted(map(tuple, split))
+
+
+def test_distributed_cycle_state_equals_windows(spark, data_dir):
+    import os
+
+    from leasebook.functions.plan import DISTRIBUTED_SEQUENCES
+    from leasebook.operators import cycles
+
+    root = os.path.join(data_dir, "odd")
+    plain = cycles.cycle_state(spark, root)
+    spark.conf.set(DISTRIBUTED_SEQUENCES, "true")
+    try:
+        split = cycles.cycle_state(spark, root)
+        rows = split.collect()
+    finally:
+        spark.conf.unset(DISTRIBUTED_SEQUENCES)
+    assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, rows), key=repr)
