@@ -106,3 +106,19 @@ def test_distributed_cycle_state_equals_windows(spark, data_dir):
     finally:
         spark.conf.unset(DISTRIBUTED_SEQUENCES)
     assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, rows), key=repr)
+
+
+def test_distributed_debt_chain_equals_windows(spark, data_dir):
+    import os
+
+    from leasebook.functions.plan import DISTRIBUTED_SEQUENCES
+    from leasebook.operators import cycles
+
+    root = os.path.join(data_dir, "odd")
+    plain = sorted(map(tuple, cycles.debt_chain(spark, root).collect()), key=repr)
+    spark.conf.set(DISTRIBUTED_SEQUENCES, "true")
+    try:
+        split = sorted(map(tuple, cycles.debt_chain(spark, root).collect()), key=repr)
+    finally:
+        spark.conf.unset(DISTRIBUTED_SEQUENCES)
+    assert plain == split
