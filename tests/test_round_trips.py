@@ -120,3 +120,21 @@ def test_posting_writes_reduce_outstanding_by_allocated(spark, ledger):
     before = allocation.lease_outstanding(spark, ledger).agg(F.sum("outstanding")).first()[0]
     after = allocation.lease_outstanding(spark, led2).agg(F.sum("outstanding")).first()[0]
     assert allocated > 0 and before - after == allocated
+
+
+def test_writers_create_new_folders(spark, ledger):
+    out = tempfile.mkdtemp(prefix="writers-")
+    from leasebook.operators import reports
+    report = reports.accrual_report(spark, ledger)
+    target = reports.write_report(report, os.path.join(out, "accrual"), "2026-09")
+    assert spark.read.parquet(target).count() == report.count()
+    with pytest.raises(Exception):
+        reports.write_report(report, os.path.join(out, "accrual"), "2026-09")
+    frame = audits.request_validation_frame(ledger)
+    audits.write_validated_requests(frame, os.path.join(out, "accepted"), os.path.join(out, "quarantine"))
+    assert (spark.read.parquet(os.path.join(out, "accepted")).count()
+            + spark.read.parquet(os.path.join(out, "quarantine")).count()) == frame.count()
+    replacement = leases.occupant_set_replace(spark, ledger)
+    leases.write_replaced_bridge(ledger.lease_tenants, replacement, os.path.join(out, "bridge"))
+    bridge = spark.read.parquet(os.path.join(out, "bridge"))
+    assert bridge.select("lease_id", "tenant_id").distinct().count() == replacement.count()
