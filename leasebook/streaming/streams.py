@@ -99,8 +99,20 @@ def _latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _run(query_df: DataFrame, mode: str, sink, checkpoint: str) -> None:
-    q = (query_df.writeStream.outputMode(mode).foreachBatch(sink)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    """Run a stream until everything that has landed is processed.
+
+    A new stream gets one state partition per core of the cluster (the checkpoint keeps
+    that number on restarts); the stream works on a copy of the session settings taken
+    at start, so the caller's shuffle setting is restored right after.
+    """
+    spark = query_df.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(max(1, spark.sparkContext.defaultParallelism)))
+    try:
+        q = (query_df.writeStream.outputMode(mode).foreachBatch(sink)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     q.awaitTermination()
 
 
