@@ -202,7 +202,7 @@ def meter_record_upsert(spark: SparkSession, root: str, period: str = PERIOD) ->
         "electric_start", "electric_end", "electric_end_entered", "electric_start_confirmed", "water_start",
         "water_end", "water_end_entered", F.col("electric_rate").alias("_old_rate"),
         F.col("water_rate").alias("_old_water_rate"))
-    cyc = cycles_frame(led.leases).where(F.col("period") == period)
+    cyc = cycles_frame(led.leases, period, period)
     choice = R.top_by(cyc, ["room_id"], ["cycle_start", "created_at", "lease_id"],
                       ["lease_id", "cycle_number", "cycle_start", "cycle_end", "due_date"])
     leases = led.leases.select(F.col("id").alias("lease_id"), "monthly_rent", "service_water_fee")

@@ -173,7 +173,7 @@ def meter_import_check(spark: SparkSession, root: str, period: str = PERIOD) ->
     return (recs.select(F.col("id").alias("record_id"), "room_number", usage.cast(READING).alias("usage"),
                         electric.alias("electric_amount"), "rent", "service_fee", "other_fee",
                         "previous_debt", "discount",
-                        F.when(R.digits_only(trimmed), trimmed.cast("int")).alias("room_sort"))
+                        F.when(R.digits_only(trimmed), trimmed.try_cast("int")).alias("room_sort"))
             .select("record_id", "room_number", "usage", "electric_amount",
                     R.money(F.col("rent") + F.col("electric_amount") + F.col("service_fee")
                             + F.col("other_fee") + F.col("previous_debt") - F.col("discount"))
@@ -369,7 +369,7 @@ def issue_verdicts(led: Ledger, requests: DataFrame) -> DataFrame:
     req = req.join(latest, (F.col("record_id") == F.col("_lrid")) & (F.col("invoice_type") == F.col("_ltype")), "left")
     reuse = F.col("reuse_id").isNotNull() & (F.col("_lpaid") <= 0)
     suffix = F.upper(F.substring(F.sha2(F.concat_ws("|", "record_id", "invoice_type", "period"), 256), 1, 6))
-    new_number = F.concat_ws("-", F.coalesce("property_code", F.lit("BLM")), F.regexp_replace("period", "-", ""),
+    new_number = F.concat_ws("-", F.col("property_code"), F.regexp_replace("period", "-", ""),
                              F.col("room_number"), suffix)
     return req.select(
         "property_id", "period", "room_id", "invoice_type", "items", "record_id", "cov_start", "cov_end",

@@ -31,7 +31,7 @@ def monthly_workbench(spark: SparkSession, root: str, period: str = PERIOD) -> D
     recs = R.top_by(recs, ["room_id"], ["record_id"],
                     ["record_id", "record_lease_id", "cycle_number", "rent", "service_fee", "previous_debt",
                      "electric_start", "electric_end", "electric_rate", "items"])
-    cyc = cycles_frame(led.leases).where(F.col("period") == period)
+    cyc = cycles_frame(led.leases, period, period)
     choice = R.top_by(cyc, ["room_id"], ["cycle_start", "created_at", "lease_id"],
                       ["lease_id", "cycle_number", "cycle_start", "cycle_end", "due_date"]).select(
         "room_id", "lease_id", F.col("cycle_number").alias("lease_cycle_number"), "cycle_start", "cycle_end",

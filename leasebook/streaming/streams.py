@@ -6,9 +6,9 @@ re-run after a failure overwrites its own folder with the same rows, so restarts
 never count a row twice, and the query checkpoint decides which batches are done.
 Final results are views over those folders (the latest row per key wins).
 
-Redelivered copies of a row are identical, including their arrival time, so
-de-duplication by id within an arrival-time watermark removes them while keeping
-the de-duplication state bounded.
+Redelivered copies of a row are dropped by id, however late they come. The ids seen are
+kept as stream state without a time limit, so a row that lands late or out of order is
+never taken for an old one and lost.
 """
 
 from __future__ import annotations
@@ -26,10 +26,6 @@ from leasebook.schemas import SCHEMAS
 from leasebook.session import checkpoint_root
 from leasebook.sources.ledger import Ledger, is_directory, path_exists, table_path
 
-# How long after its first arrival a redelivered copy can still show up.
-REDELIVERY_WINDOW = "7 days"
-
-
 def stream_table(spark: SparkSession, path: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """A ledger table (one file, or a folder of parts landing over time) as a stream."""
     reader = spark.readStream.schema(SCHEMAS[name])
@@ -124,7 +120,7 @@ CASH_SCHEMA = ("property_id string, month string, paid decimal(18,2), payments b
 
 def cash_by_month_query(spark: SparkSession, payments: DataFrame, invoices: DataFrame) -> DataFrame:
     """Streaming aggregate of cash received per building and business month."""
-    pay = payments.withWatermark("created_at", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["id"])
+    pay = payments.dropDuplicates(["id"])
     inv = invoices.select(F.col("id").alias("invoice_id"), "property_id")
     return (pay.join(inv, "invoice_id", "left")
             .groupBy("property_id", R.business_month("paid_at").alias("month"))
@@ -155,7 +151,7 @@ PAID_SCHEMA = "invoice_id string, paid decimal(14,2), locked_at timestamp"
 
 def paid_sync_query(payments: DataFrame, invoices: DataFrame) -> DataFrame:
     """Streaming paid amount and first payment time per existing invoice."""
-    pay = payments.withWatermark("created_at", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["id"])
+    pay = payments.dropDuplicates(["id"])
     known = invoices.select(F.col("id").alias("invoice_id"))
     return (pay.join(known, "invoice_id", "left_semi").groupBy("invoice_id")
             .agg(R.money(F.sum("amount")).alias("paid"), F.min("paid_at").alias("locked_at")))
@@ -235,8 +231,7 @@ POSTED_SCHEMA = ("batch_id string, idempotency_key string, status string, reason
 class PostingStream:
     """Posts requests micro-batch by micro-batch with the batch posting rules.
 
-    Redelivered copies are dropped by Spark's keyed de-duplication state within the
-    arrival-time watermark. The request book lives in the run folder:
+    Redelivered copies are dropped by Spark's keyed de-duplication state. The request book lives in the run folder:
     ``requests/batch=N`` holds every distinct request of batch N with its verdict
     and, for posted ones, its cumulative money interval in its group. A batch looks
     up earlier posted rows only for the keys and groups it carries, so each request
@@ -330,7 +325,7 @@ class PostingStream:
     def run(self, source: str, files_per_trigger: int | None = None) -> None:
         """Process every request that has landed (resumes from the checkpoint)."""
         requests = (stream_table(self.spark, source, "payment_batches", files_per_trigger)
-                    .withWatermark("created_at", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["id"]))
+                    .dropDuplicates(["id"]))
         _run(requests, "append", self.post, os.path.join(self.run_dir, "checkpoint"))
 
     def requests(self) -> DataFrame:
