@@ -36,7 +36,7 @@ def check_bits(digest: Column) -> Column:
 
 def paragraph_digests(text: Column) -> Column:
     """Different digests of a text's paragraphs; white space around them is ignored, and blank ones too."""
-    paragraphs = F.filter(F.transform(F.split(F.coalesce(text, F.lit("")), PARAGRAPH_END), F.trim), lambda p: p != "")
+    paragraphs = F.filter(F.transform(F.split(F.coalesce(text, F.lit("")), PARAGRAPH_END), lambda p: F.trim(p)), lambda p: p != "")
     hashes = F.transform(paragraphs, lambda p: F.xxhash64(p).bitwiseAND(F.lit((1 << DIGEST_BITS) - 1)))
     return F.array_distinct(F.transform(hashes, lambda h: h.bitwiseOR(check_bits(h))))
 
@@ -86,15 +86,20 @@ def peeled(cells: Column, width: Column, most: Column) -> Column:
         F.forall(state.cells, lambda c: (c.n == 0) & (c.digests == 0)), state.found))
 
 
-def differing_digests(ours: Column, theirs: Column) -> Column:
-    """Digests that only one of two sets has.
+def fixed_sketch(digests: Column) -> Column:
+    """The sketch that a fingerprint writes, of the same size for every text."""
+    return sketch(digests, F.lit(WIDTH))
 
-    The fixed-size fingerprints are tried first. If too much differs for them, both sets are
+
+def differing_digests(ours: Column, theirs: Column, our_cells: Column, their_cells: Column) -> Column:
+    """Digests that only one of two sets has, from the sets and their fixed-size sketches.
+
+    The fixed-size sketches are tried first. If too much differs for them, both sets are
     dealt into small groups by digest, and each group is sketched anew, larger after every
     failure. The work so grows with the number of paragraphs, also for very long texts.
     """
     width = F.lit(WIDTH)
-    small = peeled(subtracted(sketch(ours, width), sketch(theirs, width)), width, F.lit(WIDTH * len(SHIFTS) // 2))
+    small = peeled(subtracted(our_cells, their_cells), width, F.lit(WIDTH * len(SHIFTS) // 2))
 
     def dealt(pairs: Column, ways: Column, shift: int) -> Column:
         """Each pair of sets split ``ways`` ways by some bits of the digests."""
@@ -113,13 +118,13 @@ def differing_digests(ours: Column, theirs: Column) -> Column:
     return F.coalesce(small, large)
 
 
-def likeness(ours: Column, theirs: Column) -> Column:
-    """Share of common paragraphs among all of two versions, from their digests; 1 if both have none."""
+def likeness(ours: Column, theirs: Column, our_cells: Column, their_cells: Column) -> Column:
+    """Share of common paragraphs among all of two versions; 1 if both have none."""
     both = F.size(ours) + F.size(theirs)
-    return let(F.size(differing_digests(ours, theirs)), lambda apart: F.when(both == 0, 1.0).otherwise((both - apart) / (both + apart)))
+    return let(F.size(differing_digests(ours, theirs, our_cells, their_cells)), lambda apart: F.when(both == 0, 1.0).otherwise((both - apart) / (both + apart)))
 
 
-def fingerprint(digests: Column) -> Column:
-    """The fixed-size sketch as hex text: for each cell its count (a byte) and digests."""
-    return F.array_join(F.transform(sketch(digests, F.lit(WIDTH)), lambda c: F.concat(
+def fingerprint(cells: Column) -> Column:
+    """A fixed-size sketch as hex text: for each cell its count (a byte) and digests."""
+    return F.array_join(F.transform(cells, lambda c: F.concat(
         F.lpad(F.hex(F.pmod(c.n, F.lit(256))), 2, "0"), F.lpad(F.hex(c.digests), 16, "0"))), "")

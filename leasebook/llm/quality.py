@@ -28,12 +28,12 @@ COUNTS_SCHEMA = ", ".join(f"{name} long" for name in COUNTS)
 # Measure, and how far above the usual it may always lie. The margin keeps a group whose
 # documents hardly differ from losing clean ones.
 MEASURES = {
-    "symbols": (F.col("n_symbols") / F.col("word_chars"), 0.02),
-    "dup_lines": (F.col("n_dup_lines") / F.col("n_lines"), 0.5),
-    "repeats": (F.col("n_repeat_words") / F.col("n_words"), 0.2),
-    "capitals": (F.col("n_capitals") / F.col("word_chars"), 0.2),
-    "marks": (F.col("n_marks") / F.col("n_words"), 0.3),
-    "word_length": (F.col("word_chars") / F.col("n_words"), 4.0),
+    "symbols": ("try_divide(n_symbols, word_chars)", 0.02),
+    "dup_lines": ("try_divide(n_dup_lines, n_lines)", 0.5),
+    "repeats": ("try_divide(n_repeat_words, n_words)", 0.2),
+    "capitals": ("try_divide(n_capitals, word_chars)", 0.2),
+    "marks": ("try_divide(n_marks, n_words)", 0.3),
+    "word_length": ("try_divide(word_chars, n_words)", 4.0),
 }
 SPREADS = 8.0  # allowed distance from the median, in distances from the median to the lowest tenth
 MIN_GROUP = 200  # a smaller group uses its language's sketch, a smaller language that of all documents
@@ -94,7 +94,7 @@ def usual_ranges(documents: DataFrame) -> DataFrame:
     documents again. Returns a row per group found, with columns ``most_<measure>``.
     """
     groups = documents.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(value.cast("double")).alias(name)
+        F.count("*").alias("n"), *[F.kll_sketch_agg_double(F.expr(value).cast("double")).alias(name)
                                    for name, (value, _) in MEASURES.items()])
     groups = stored(groups, "quality-sketches")
 
@@ -131,7 +131,7 @@ def judged(documents: DataFrame) -> DataFrame:
         F.struct("lang", "source").alias("group"), F.struct(*[f"most_{m}" for m in MEASURES]).alias("most"))
     within = F.lit(True)
     for name, (value, _) in MEASURES.items():
-        within = within & (value <= F.col(f"most.most_{name}"))
+        within = within & (F.expr(value) <= F.col(f"most.most_{name}"))
     return (judged_rows.withColumn("group", F.struct("lang", "source")).join(ranges, "group", "left")
             .withColumn("kept", F.when(F.col("base_failed"), False).otherwise(F.coalesce(within, F.lit(True))))
             .drop("group", "most"))
