@@ -8,6 +8,8 @@ overwrite the table they read.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,14 +17,15 @@ from leasebook.functions import rules as R
 from leasebook.operators.leases import AS_OF, current_lease_by_room
 from leasebook.operators.reports import PERIOD, live_invoices, record_periods
 from leasebook.schemas import ENUMS
-from leasebook.sources.ledger import Ledger, payment_totals
+from leasebook.session import checkpoint_root
+from leasebook.sources.ledger import Ledger, payment_totals, update_by_key
 
 
-def latest_live_invoice(led: Ledger) -> DataFrame:
-    """Per record: its non-cancelled invoice with the latest issued_at (then id), with payments."""
-    inv = R.top_by(live_invoices(led), ["record_id"], ["issued_at", "id"],
+def latest_live_invoice(led: Ledger, records: DataFrame) -> DataFrame:
+    """Per record of ``records``: its non-cancelled invoice with the latest issued_at (then id), with payments."""
+    inv = R.top_by(live_invoices(led).join(records.select("record_id"), "record_id", "left_semi"), ["record_id"], ["issued_at", "id"],
                    ["id", "status", "paid_amount", "locked_at", "total_amount"])
-    pay = payment_totals(led.payments).select(F.col("invoice_id").alias("id"), "pay_sum")
+    pay = payment_totals(led.payments, inv.select(F.col("id").alias("invoice_id"))).select(F.col("invoice_id").alias("id"), "pay_sum")
     return (inv.join(pay, "id", "left")
             .select("record_id", F.col("id").alias("invoice_id"), F.col("status").alias("invoice_status"),
                     F.col("paid_amount").alias("invoice_paid_amount"), F.col("locked_at").alias("invoice_locked_at"),
@@ -37,12 +40,12 @@ def monthly_record_audit(spark: SparkSession, root: str, period: str = PERIOD, a
         F.col("id").alias("billing_period_id"), "property_id")
     rooms = led.rooms.select(F.col("id").alias("room_id"), "property_id")
     grid = bp.join(rooms, "property_id")
-    recs = R.top_by(led.monthly_room_records, ["billing_period_id", "room_id"], ["updated_at", "id"],
+    recs = R.top_by(led.monthly_room_records.join(bp, "billing_period_id", "left_semi"), ["billing_period_id", "room_id"], ["updated_at", "id"],
                     ["id", "lease_id", "rent", "service_fee"]).withColumnRenamed("id", "record_id")
     cur = current_lease_by_room(led.leases, led.rooms, as_of, exclude_draft=True).select(
         "room_id", F.col("lease_id").alias("active_lease_id"), "monthly_rent", "service_water_fee")
     out = (grid.join(recs, ["billing_period_id", "room_id"], "left").join(cur, "room_id", "left")
-           .join(latest_live_invoice(led), "record_id", "left"))
+           .join(latest_live_invoice(led, recs), "record_id", "left"))
     payment_total = F.coalesce("payment_total", R.zero_money())
     result = (F.when(F.col("record_id").isNull(), F.lit("NO_MONTHLY_RECORD"))
               .when(F.col("active_lease_id").isNull(), F.lit("NO_ACTIVE_LEASE"))
@@ -63,12 +66,12 @@ def relink_plan_frame(led: Ledger, period: str = PERIOD, as_of=AS_OF) -> DataFra
         F.col("id").alias("billing_period_id"), F.col("property_id").alias("_bp_prop"))
     rooms = led.rooms.select(F.col("id").alias("room_id"), F.col("property_id").alias("_room_prop"))
     recs = (led.monthly_room_records.join(bp, "billing_period_id").join(rooms, "room_id")
-            .where(F.col("_room_prop") == F.col("_bp_prop")))
+            .where(F.col("_room_prop") == F.col("_bp_prop")).withColumnRenamed("id", "record_id"))
     cur = current_lease_by_room(led.leases, led.rooms, as_of, exclude_draft=True).select(
         "room_id", F.col("lease_id").alias("active_lease_id"), "monthly_rent", "service_water_fee",
         F.col("representative_tenant_id").alias("active_tenant_id"))
-    out = (recs.withColumnRenamed("id", "record_id").join(cur, "room_id", "left")
-           .join(latest_live_invoice(led), "record_id", "left"))
+    out = (recs.join(cur, "room_id", "left")
+           .join(latest_live_invoice(led, recs), "record_id", "left"))
     pt = F.coalesce("payment_total", R.zero_money())
     has_inv = F.col("invoice_id").isNotNull()
     result = (F.when(F.col("active_lease_id").isNull(), F.lit("NO_ACTIVE_LEASE"))
@@ -116,8 +119,11 @@ def apply_relink(led: Ledger, period: str = PERIOD, as_of=AS_OF) -> dict[str, Da
 def debt_rollforward_frame(led: Ledger, source: str = "2026-08", target: str = PERIOD) -> DataFrame:
     """Target-period records with the source period's leftover debt and the update verdict."""
     recs = record_periods(led)
-    pay = payment_totals(led.payments).select(F.col("invoice_id").alias("id"), "pay_sum")
-    inv = live_invoices(led).join(pay, "id", "left")
+    billed = recs.where(F.col("period") == source).select(F.col("id").alias("record_id"))
+    inv = live_invoices(led).join(billed, "record_id", "left_semi")
+    pay = payment_totals(led.payments, inv.select(F.col("id").alias("invoice_id"))).select(
+        F.col("invoice_id").alias("id"), "pay_sum")
+    inv = inv.join(pay, "id", "left")
     left = R.non_negative(F.col("total_amount") - F.greatest(F.col("paid_amount"),
                                                              F.coalesce("pay_sum", R.zero_money())))
     src = (recs.where(F.col("period") == source).select(F.col("id").alias("record_id"), "property_id", "room_id")
@@ -128,7 +134,7 @@ def debt_rollforward_frame(led: Ledger, source: str = "2026-08", target: str = P
     out = (tgt.join(src, (F.col("property_id") == F.col("_src_prop")) & (F.col("room_id") == F.col("_src_room")),
                     "left")
            .drop("_src_prop", "_src_room")
-           .join(latest_live_invoice(led), "record_id", "left"))
+           .join(latest_live_invoice(led, tgt), "record_id", "left"))
     source_debt = R.money(F.coalesce("source_debt", F.lit(0)))
     paid = F.greatest(F.coalesce("invoice_paid_amount", R.zero_money()), F.coalesce("payment_total", R.zero_money()))
     result = (F.when((paid > 0) | F.col("invoice_status").isin("partial", "paid"), F.lit("HAS_PAYMENT_DO_NOT_TOUCH"))
@@ -172,6 +178,38 @@ def fee_seed_candidates(spark: SparkSession, root: str, period: str = PERIOD, as
             .select("lease_id", "room_id", "record_id", F.col("service_fee").alias("proposed_fee")))
 
 
+def fee_seed_apply(spark: SparkSession, root: str, period: str = PERIOD, as_of=AS_OF) -> DataFrame:
+    """Give every candidate lease its proposed service fee; per building, what changed.
+
+    Writes the next version of the leases and one change-log entry per changed lease to a new
+    folder under the shared checkpoint folder. ``still_without`` counts rooms whose current
+    lease has no fee afterwards. A second run on the written leases changes nothing.
+    """
+    led = Ledger.of(spark, root)
+    return fee_seed_run(led, f"{checkpoint_root(spark)}/fee-seed-{uuid.uuid4().hex}", period, as_of)[1]
+
+
+def fee_seed_run(led: Ledger, out: str, period: str = PERIOD, as_of=AS_OF) -> tuple[Ledger, DataFrame]:
+    """Write the seeded leases and their change log under ``out``; the new ledger and the report."""
+    fees = fee_seed_candidates(led.spark, led, period, as_of).select(
+        F.col("lease_id").alias("id"), "room_id", F.col("proposed_fee").alias("service_water_fee"))
+    seeded = led.with_version("leases", update_by_key(led.leases, fees.drop("room_id")), f"{out}/leases")
+    entries = _changes(fees, "leases", "service_water_fee", R.zero_money(), "service_water_fee")
+    audit_entries(entries, "lease.fee_seed").write.mode("errorifexists").parquet(f"{out}/change_log")
+    rooms = led.rooms.select(F.col("id").alias("room_id"), "property_id")
+    changed = fees.join(rooms, "room_id").groupBy("property_id").agg(
+        F.count(F.lit(1)).alias("updated"), F.sum("service_water_fee").alias("fee_added"))
+    without = (current_lease_by_room(seeded.leases, led.rooms, as_of, exclude_draft=True)
+               .where(F.col("service_water_fee") == 0).select("room_id").join(rooms, "room_id")
+               .groupBy("property_id").agg(F.count(F.lit(1)).alias("still_without")))
+    report = (led.properties.select(F.col("id").alias("property_id"))
+              .join(changed, "property_id", "left").join(without, "property_id", "left")
+              .select("property_id", F.coalesce("updated", F.lit(0)).cast("bigint").alias("updated"),
+                      R.total(F.coalesce("fee_added", F.lit(0))).alias("fee_added"),
+                      F.coalesce("still_without", F.lit(0)).cast("bigint").alias("still_without")))
+    return seeded, report
+
+
 # ---------------------------------------------------------------- integrity
 
 def _violations(df: DataFrame, rule: str, table: str, id_col: str = "id") -> DataFrame:
@@ -341,7 +379,7 @@ def schema_backfill(spark: SparkSession, root: str) -> DataFrame:
 
     Building ids come from parents (record from its billing period, invoice from
     its record); a blank deposit status is derived from the lease's history; entered
-    flags are set when a reading moved; lineage: record tenant from its lease,
+    flags are set on calendar-month records whose reading rose; lineage: record tenant from its lease,
     payment batch id left as is.
     """
     led = Ledger.of(spark, root)
@@ -356,13 +394,14 @@ def schema_backfill(spark: SparkSession, root: str) -> DataFrame:
     blank_dep = leases.where(F.coalesce(F.trim("deposit_status"), F.lit("")) == "")
     lease_rep = leases.select(F.col("id").alias("lease_id"), F.col("representative_tenant_id").alias("_rep"))
     rec_tenant = recs.where(F.col("tenant_id").isNull()).join(lease_rep, "lease_id")
+    calendar = recs.where(F.col("cycle_number").isNull())
     parts = [
         _changes(rec_prop, "monthly_room_records", "property_id", "property_id", "_bp_prop"),
         _changes(inv_prop, "invoices", "property_id", "property_id", "_rec_prop"),
         _changes(blank_dep, "leases", "deposit_status", "deposit_status", deposit),
-        _changes(recs.where(~F.col("electric_end_entered") & (F.col("electric_end") != F.col("electric_start"))),
+        _changes(calendar.where(~F.col("electric_end_entered") & (F.col("electric_end") > F.col("electric_start"))),
                  "monthly_room_records", "electric_end_entered", "electric_end_entered", F.lit(True)),
-        _changes(recs.where(~F.col("water_end_entered") & (F.col("water_end") != F.col("water_start"))),
+        _changes(calendar.where(~F.col("water_end_entered") & (F.col("water_end") > F.col("water_start"))),
                  "monthly_room_records", "water_end_entered", "water_end_entered", F.lit(True)),
         _changes(rec_tenant, "monthly_room_records", "tenant_id", "tenant_id", "_rep"),
     ]

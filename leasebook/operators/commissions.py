@@ -99,6 +99,30 @@ def agent_leaderboard(spark: SparkSession, root: str) -> DataFrame:
                     *[R.total(F.coalesce(x, z)).cast(TOTAL).alias(x) for x in ("total", "paid", "due")]))
 
 
+def building_agent_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """For every building and sales agent: contracts there, and commission booked, paid and due.
+
+    Commissions count for the agent they name, on leases that name any agent; cancelled ones
+    add no money. Where no lease of the building names the agent, ``contracts`` is the number
+    of the agent's commissions there.
+    """
+    led = Ledger.of(spark, root)
+    leases = led.leases.where(F.col("sales_agent_id").isNotNull())
+    named = leases.groupBy("property_id", F.col("sales_agent_id").alias("agent_id")).agg(F.count(F.lit(1)).alias("named"))
+    live = ~F.col("status").eqNullSafe("cancelled")
+    booked = (led.payables.where(F.col("payable_type") == "commission").drop("property_id")
+              .join(leases.select(F.col("id").alias("lease_id"), "property_id"), "lease_id")
+              .groupBy("property_id", F.col("sales_agent_id").alias("agent_id"))
+              .agg(F.count(F.lit(1)).alias("commissions"), F.sum(F.when(live, F.col("amount"))).alias("total"),
+                   F.sum(F.when(live, F.col("paid_amount"))).alias("paid"),
+                   F.sum(F.when(live, R.non_negative(F.col("amount") - F.col("paid_amount")))).alias("due")))
+    pairs = led.properties.select(F.col("id").alias("property_id")).crossJoin(led.sales_agents.select(F.col("id").alias("agent_id")))
+    keys = ["property_id", "agent_id"]
+    return pairs.join(named, keys, "left").join(booked, keys, "left").select(
+        *keys, F.coalesce("named", "commissions", F.lit(0)).cast("bigint").alias("contracts"),
+        *[R.total(F.coalesce(c, F.lit(0))).cast(TOTAL).alias(c) for c in ("total", "paid", "due")])
+
+
 def commission_payment_check(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Verdicts on three requests per commission: pay what is due, cancel, recalculate.
 

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from leasebook.functions import rules as R
 from leasebook.functions.plan import broadcast_if_small, rank_within
-from leasebook.operators.cycles import invoice_debt_by_record, previous_month_records
+from leasebook.operators.cycles import previous_month_records, with_carried_debt
 from leasebook.operators.reports import PERIOD, live_invoices, record_periods
 from leasebook.schemas import QUANTITY, RATE, READING
-from leasebook.sources.ledger import Ledger, payment_totals
+from leasebook.sources.ledger import Ledger, payment_totals, update_by_key
 
 # The eight invoice item types, in display order.
 ITEM_TYPES = ("rent", "electricity", "water", "service_fee", "other_fee", "previous_debt",
@@ -189,10 +189,10 @@ def invoice_listing(spark: SparkSession, root: str, period: str = PERIOD) -> Dat
         F.col("id").alias("record_id"), "room_id", "tenant_id")
     rooms = led.rooms.select(F.col("id").alias("room_id"), "room_number")
     names = led.tenants.select(F.col("id").alias("tenant_id"), F.col("full_name").alias("tenant_name"))
-    pay = payment_totals(led.payments)
     z = R.zero_money()
-    inv = (live_invoices(led).withColumnRenamed("id", "invoice_id").join(recs, "record_id")
-           .join(rooms, "room_id", "left").join(names, "tenant_id", "left")
+    inv = live_invoices(led).withColumnRenamed("id", "invoice_id").join(recs, "record_id")
+    pay = payment_totals(led.payments, inv)
+    inv = (inv.join(rooms, "room_id", "left").join(names, "tenant_id", "left")
            .join(pay, "invoice_id", "left"))
     rows = inv.select(
         "invoice_id", "property_id", "room_number", "tenant_name", "total_amount",
@@ -232,10 +232,7 @@ def monthly_invoice_generation(spark: SparkSession, root: str, period: str = PER
     are missing). Paid invoices are skipped, unpaid ones updated, missing ones created.
     """
     led = Ledger.of(spark, root)
-    carry = invoice_debt_by_record(led, "greatest").select(
-        F.col("record_id").alias("prev_record_id"), F.col("debt").alias("carried_debt"))
-    recs = (previous_month_records(led).where(F.col("period") == period)
-            .join(carry, "prev_record_id", "left"))
+    recs = with_carried_debt(led, previous_month_records(led, period))
     refresh = F.col("cycle_number").isNull() & F.col("carried_debt").isNotNull()
     recs = (recs.withColumn("previous_debt", F.when(refresh, R.money("carried_debt")).otherwise(F.col("previous_debt")))
             .withColumn("electric_start", F.when(refresh, F.col("prev_electric_end")).otherwise(F.col("electric_start"))))
@@ -244,7 +241,9 @@ def monthly_invoice_generation(spark: SparkSession, root: str, period: str = PER
         F.col("rent") + (F.col("electric_end") - F.col("electric_start")) * F.col("electric_rate")
         + (F.col("water_end") - F.col("water_start")) * F.col("water_rate")
         + F.col("service_fee") + F.col("other_fee") + opening - F.col("discount")))
-    existing = R.top_by(live_invoices(led), ["record_id"], ["created_at", "id"], ["id", "status"]).select(
+    wanted = recs.select(F.col("id").alias("record_id"))
+    existing = R.top_by(live_invoices(led).join(wanted, "record_id", "left_semi"),
+                        ["record_id"], ["created_at", "id"], ["id", "status"]).select(
         F.col("record_id").alias("id"), F.col("id").alias("existing_id"), F.col("status").alias("existing_status"))
     props = broadcast_if_small(led.properties.select(F.col("id").alias("_pid"), "property_code"))
     rooms = led.rooms.select(F.col("id").alias("room_id"), "room_number")
@@ -281,12 +280,18 @@ def locked_period_records(led: Ledger, period: str) -> DataFrame:
 # ---------------------------------------------------------------- issue rules
 
 def default_issue_requests(led: Ledger, period: str = PERIOD, invoice_type: str = "combined") -> DataFrame:
-    """One issue request per record of a period, with the default item list."""
+    """One issue request per record of a period, with the items its kind of record may bill.
+
+    Contract cycles carry no debt from before, and the first one no electricity.
+    """
     recs = record_periods(led).where(F.col("period") == period)
+    items = F.filter(F.array(*[F.lit(i) for i in DEFAULT_ISSUE_ITEMS]), lambda item: ~F.coalesce(
+        (F.col("cycle_number").isNotNull() & (item == "previous_debt"))
+        | ((F.col("cycle_number") == 1) & (item == "electricity")), F.lit(False)))
     return recs.select(F.coalesce("property_id", "period_property_id").alias("property_id"),
                        F.lit(period).alias("period"), "room_id",
                        F.lit(invoice_type).alias("invoice_type"),
-                       F.array(*[F.lit(i) for i in DEFAULT_ISSUE_ITEMS]).alias("items"),
+                       items.alias("items"),
                        F.lit(None).cast("date").alias("due_date"),
                        F.lit(None).cast("date").alias("coverage_start"),
                        F.lit(None).cast("date").alias("coverage_end"))
@@ -296,8 +301,8 @@ def issue_verdicts(led: Ledger, requests: DataFrame) -> DataFrame:
     """Judge issue requests; the first failing rule gives ``reason``.
 
     Passing requests either reuse the latest non-cancelled unpaid invoice of the same
-    type or create a new number ``CODE-YYYYMM-ROOM-XXXXXX`` (suffix derived from the
-    request, so reruns agree).
+    type or create a new number ``CODE-YYYYMM-ROOM-XXXXXX`` (suffix derived from the request
+    and the number of invoices issued before, so reruns agree and numbers never repeat).
     """
     bp = led.billing_periods.select(F.col("id").alias("billing_period_id"), F.col("property_id").alias("_bp_prop"),
                                     F.col("period").alias("_bp_period"))
@@ -368,7 +373,11 @@ def issue_verdicts(led: Ledger, requests: DataFrame) -> DataFrame:
         F.col("invoice_number").alias("reuse_number"))
     req = req.join(latest, (F.col("record_id") == F.col("_lrid")) & (F.col("invoice_type") == F.col("_ltype")), "left")
     reuse = F.col("reuse_id").isNotNull() & (F.col("_lpaid") <= 0)
-    suffix = F.upper(F.substring(F.sha2(F.concat_ws("|", "record_id", "invoice_type", "period"), 256), 1, 6))
+    before = led.invoices.groupBy(F.col("record_id").alias("_brid"), F.col("invoice_type").alias("_btype")).agg(
+        F.count(F.lit(1)).alias("_before"))
+    req = (req.join(before, (F.col("record_id") == F.col("_brid")) & (F.col("invoice_type") == F.col("_btype")), "left")
+           .withColumn("_before", F.coalesce("_before", F.lit(0))))
+    suffix = F.upper(F.substring(F.sha2(F.concat_ws("|", "record_id", "invoice_type", "period", "_before"), 256), 1, 6))
     new_number = F.concat_ws("-", F.col("property_code"), F.regexp_replace("period", "-", ""),
                              F.col("room_number"), suffix)
     return req.select(
@@ -377,8 +386,8 @@ def issue_verdicts(led: Ledger, requests: DataFrame) -> DataFrame:
         F.when(F.col("reason").isNotNull(), F.lit("rejected"))
         .when(reuse, F.lit("reuse")).otherwise(F.lit("create")).alias("action"),
         F.when(F.col("reason").isNull(), F.when(reuse, F.col("reuse_id"))
-               .otherwise(deterministic_id("record_id", "invoice_type", "period"))).alias("invoice_id"),
-        F.when(F.col("reason").isNull(), F.when(reuse, F.col("reuse_number")).otherwise(new_number))
+               .otherwise(deterministic_id("record_id", "invoice_type", "period", "_before"))).alias("invoice_id"),
+        F.when(F.col("reason").isNull(), F.coalesce(F.when(reuse, F.col("reuse_number")), new_number))
         .alias("invoice_number"),
         F.when(F.col("reason").isNull(), F.col("total")).alias("total_amount"),
         "rent", "electric_start", "electric_end", "electric_rate", "water_start", "water_end", "water_rate",
@@ -403,6 +412,28 @@ def invoice_issue(spark: SparkSession, root: str, period: str = PERIOD) -> DataF
                     "invoice_id", "invoice_number", "total_amount", lines.alias("lines"))
 
 
+def issue_invoices(led: Ledger, requests: DataFrame, out: str, issued_at: str) -> Ledger:
+    """Write what passing requests issue under ``out``: new or changed invoices, and their items.
+
+    A reused invoice keeps its number, if it has one, and takes the new total, dates and items. Returns the
+    ledger with the next version of the invoices.
+    """
+    verdicts = f"{out}/verdicts"
+    issue_verdicts(led, requests).write.mode("errorifexists").parquet(verdicts)
+    passed = led.spark.read.parquet(verdicts).where(F.col("reason").isNull())
+    changes = passed.select(F.col("invoice_id").alias("id"), "action", "record_id", "property_id", "invoice_number", "invoice_type",
+                            F.col("cov_start").alias("coverage_start"), F.col("cov_end").alias("coverage_end"), "due_date", "total_amount")
+    at = F.lit(issued_at).cast("timestamp")
+    created = changes.where(F.col("action") == "create").drop("action").withColumns({
+        "issued_at": at, "created_at": at, "paid_amount": R.zero_money(), "status": F.lit("unpaid")})
+    reused = changes.where(F.col("action") == "reuse").select("id", "invoice_number", "coverage_start", "coverage_end", "due_date", "total_amount")
+    items = passed.select("invoice_id", "items", F.explode(record_item_array()).alias("item"))
+    (items.where(F.array_contains("items", F.col("item.item_type"))).select("invoice_id", "item.*")
+     .write.mode("errorifexists").parquet(f"{out}/invoice_items"))
+    return led.with_version("invoices", update_by_key(led.invoices, reused).unionByName(created, allowMissingColumns=True),
+                            f"{out}/invoices")
+
+
 # ---------------------------------------------------------------- the same results stated in SQL
 
 RECORD_TOTAL_SQL = """

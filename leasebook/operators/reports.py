@@ -9,6 +9,7 @@ stored paid_amount alone.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,11 @@ from leasebook.functions.plan import broadcast_if_small
 from leasebook.operators.leases import (AS_OF, current_lease_by_room, current_leases,
                                         deposit_frame, effective_room_status)
 from leasebook.schemas import TOTAL
+from leasebook.session import checkpoint_root
 from leasebook.sources.ledger import Ledger, payment_totals, unique_payments
 
 PERIOD = "2026-09"
+FILES_PER_BUILDING = 4
 MONEY_COLUMNS = ("rent", "electricity", "water", "service", "other", "previous_debt", "discount",
                  "total_amount", "paid", "debt")
 
@@ -52,15 +55,14 @@ def accrual_report(spark: SparkSession, root: str, period: str = PERIOD, as_of=A
         "electric_rate", "water_start", "water_end", "water_rate", "service_fee", "other_fee",
         "previous_debt", "discount")
     inv = live_invoices(led).select(F.col("id").alias("invoice_id"), "record_id", "property_id",
-                                    "total_amount")
-    pay = payment_totals(led.payments).select("invoice_id", "pay_sum", "last_paid_at", "methods")
+                                    "total_amount").join(recs, "record_id")
+    pay = payment_totals(led.payments, inv).select("invoice_id", "pay_sum", "last_paid_at", "methods")
     cur = current_lease_by_room(led.leases, led.rooms, as_of).select(
         F.col("room_id"), F.col("representative_tenant_id").alias("tenant_id"))
     names = led.tenants.select(F.col("id").alias("tenant_id"), F.col("full_name").alias("tenant_name"))
     tenant = cur.join(names, "tenant_id", "left").select("room_id", "tenant_name")
     paid = F.coalesce("pay_sum", R.zero_money())
-    out = (inv.join(recs, "record_id").join(pay, "invoice_id", "left")
-           .join(tenant, "room_id", "left"))
+    out = inv.join(pay, "invoice_id", "left").join(tenant, "room_id", "left")
     return out.select(
         "invoice_id", "property_id", "room_id", "tenant_name",
         R.money("rent").alias("rent"),
@@ -85,10 +87,10 @@ def write_report(report: DataFrame, out: str, period: str, fmt: str = "parquet")
     """Write a report partitioned by building under ``out/period=<period>``.
 
     The period folder must not exist yet: a report is written once per run folder and
-    nothing already there is replaced.
+    nothing already there is replaced. A building's rows are spread over a few tasks.
     """
     target = os.path.join(out, f"period={period}")
-    writer = report.repartition("property_id").write.mode("errorifexists").partitionBy("property_id")
+    writer = report.repartition("property_id", F.pmod(F.hash("invoice_id"), F.lit(FILES_PER_BUILDING))).write.mode("errorifexists").partitionBy("property_id")
     if fmt == "csv":
         writer.option("header", True).option("encoding", "UTF-8").csv(target)
     else:
@@ -107,17 +109,16 @@ def cash_report(spark: SparkSession, root: str, month: str = PERIOD) -> DataFram
     led = Ledger.of(spark, root)
     start, end = R.business_month_bounds(month)
     inside = (F.col("paid_at") >= start) & (F.col("paid_at") < end)
-    pay = unique_payments(led.payments).groupBy("invoice_id").agg(
+    paid_now = led.payments.where(inside).select("invoice_id")
+    pay = unique_payments(led.payments.join(paid_now, "invoice_id", "left_semi")).groupBy("invoice_id").agg(
         F.sum(F.when(inside, F.col("amount"))).alias("paid_in_month"),
         F.sum("amount").alias("paid_all"),
         F.max(F.when(inside, F.col("paid_at"))).alias("last_paid_at"),
-        F.sort_array(F.collect_set(F.when(inside, F.col("method")))).alias("methods"),
-        F.count_if(inside).alias("_n"))
+        F.sort_array(F.collect_set(F.when(inside, F.col("method")))).alias("methods"))
     inv = live_invoices(led).select(F.col("id").alias("invoice_id"), "record_id", "property_id",
                                     "total_amount")
     recs = led.monthly_room_records.select(F.col("id").alias("record_id"))
-    out = (pay.where(F.col("_n") > 0).join(inv, "invoice_id")
-           .join(recs, "record_id", "left_semi"))
+    out = pay.join(inv, "invoice_id").join(recs, "record_id", "left_semi")
     return out.select(
         "invoice_id", "property_id", R.money("total_amount").alias("total_amount"),
         R.money("paid_in_month").alias("paid_in_month"), R.money("paid_all").alias("paid_all"),
@@ -141,7 +142,7 @@ def accrual_trend_6m(spark: SparkSession, root: str, period: str = PERIOD) -> Da
         F.col("id").alias("record_id"), "period")
     inv = live_invoices(led).select(F.col("id").alias("invoice_id"), "record_id", "property_id",
                                     "total_amount").join(recs, "record_id")
-    pay = payment_totals(led.payments).select("invoice_id", "pay_sum")
+    pay = payment_totals(led.payments, inv).select("invoice_id", "pay_sum")
     per = (inv.join(pay, "invoice_id", "left").groupBy("property_id", "period")
            .agg(F.sum("total_amount").alias("total"), F.sum("pay_sum").alias("paid")))
     return (_property_spine(led, periods).join(per, ["property_id", "period"], "left")
@@ -155,9 +156,9 @@ def cash_trend_6m(spark: SparkSession, root: str, month: str = PERIOD) -> DataFr
     led = Ledger.of(spark, root)
     months = [R.shift_period(month, -k) for k in range(5, -1, -1)]
     inv = live_invoices(led).select(F.col("id").alias("invoice_id"), "property_id")
-    pay = (unique_payments(led.payments)
+    start, end = R.business_month_bounds(months[0])[0], R.business_month_bounds(month)[1]
+    pay = (unique_payments(led.payments.where((F.col("paid_at") >= start) & (F.col("paid_at") < end)))
            .withColumn("period", R.business_month("paid_at"))
-           .where(F.col("period").isin(months))
            .join(inv, "invoice_id")
            .groupBy("property_id", "period").agg(F.sum("amount").alias("paid")))
     return (_property_spine(led, months).join(pay, ["property_id", "period"], "left")
@@ -202,6 +203,33 @@ def overdue_aging(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("invoices"), R.total(F.sum("open")).alias("amount")))
 
 
+def collection_vintage(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """How fast invoices are paid: per building and due month, money collected by so many days after the due date.
+
+    Early payments count from day 0, and an invoice never counts for more than its total. A
+    column is null while some invoice of the month can still be paid within its days.
+    """
+    led = Ledger.of(spark, root)
+    days = (0, 7, 30, 60, 90)
+    recs = record_periods(led).select(F.col("id").alias("record_id"), "period_property_id",
+                                      F.col("due_date").alias("record_due"))
+    inv = (live_invoices(led).where(F.col("total_amount") > 0).join(recs, "record_id")
+           .select(F.col("id").alias("invoice_id"), F.col("period_property_id").alias("property_id"), "total_amount",
+                   F.coalesce("due_date", "record_due").alias("due"))
+           .where(F.col("due").isNotNull() & F.col("property_id").isNotNull()))
+    late = F.datediff(R.business_day("paid_at"), "due")
+    paid = (unique_payments(led.payments).select("invoice_id", "amount", "paid_at")
+            .join(inv.select("invoice_id", "due"), "invoice_id").groupBy("invoice_id")
+            .agg(*[F.sum(F.when(late <= n, F.col("amount"))).alias(f"by_{n}") for n in days]))
+    month_end = F.last_day(F.to_date(F.concat("due_month", F.lit("-01"))))
+    return (inv.join(paid, "invoice_id", "left").withColumn("due_month", R.period_text("due"))
+            .groupBy("property_id", "due_month")
+            .agg(F.count(F.lit(1)).alias("invoices"), F.sum("total_amount").alias("billed"),
+                 *[F.sum(F.least("total_amount", F.coalesce(f"by_{n}", R.zero_money()))).alias(f"by_{n}") for n in days])
+            .select("property_id", "due_month", F.col("invoices").cast("bigint"), R.total("billed").alias("billed"),
+                    *[F.when(F.date_add(month_end, n) <= R.as_date(as_of), R.total(f"by_{n}")).alias(f"by_{n}") for n in days]))
+
+
 def usage_quantiles_by_building(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of electricity use per building and period.
 
@@ -284,11 +312,10 @@ def dashboard(spark: SparkSession, root: str, as_of=AS_OF, period_from: str | No
         recs = recs.where(F.col("period") >= period_from)
     if period_to:
         recs = recs.where(F.col("period") <= period_to)
-    pay = payment_totals(led.payments).select("invoice_id", "pay_sum")
     inv = (live_invoices(led).select(F.col("id").alias("invoice_id"), "record_id", "property_id",
                                      "total_amount")
-           .join(recs.select(F.col("id").alias("record_id")), "record_id")
-           .join(pay, "invoice_id", "left"))
+           .join(recs.select(F.col("id").alias("record_id")), "record_id"))
+    inv = inv.join(payment_totals(led.payments, inv).select("invoice_id", "pay_sum"), "invoice_id", "left")
     paid = F.coalesce("pay_sum", R.zero_money())
     money = inv.groupBy("property_id").agg(
         F.sum("total_amount").alias("billed"), F.sum(paid).alias("paid"),
@@ -316,14 +343,14 @@ def dashboard(spark: SparkSession, root: str, as_of=AS_OF, period_from: str | No
 
 def report_csv_export(spark: SparkSession, root: str, period: str = PERIOD, as_of=AS_OF,
                       out: str | None = None) -> DataFrame:
-    """The accrual report flattened for spreadsheets; written as UTF-8 CSV when ``out`` is given.
+    """The accrual report flattened for spreadsheets and written as UTF-8 CSV.
 
+    Files go to ``out``, by default a new folder under the session's shared checkpoint folder.
     CSV has no array type, so the method list is joined into one text cell.
     """
     report = accrual_report(spark, root, period, as_of)
     flat = report.withColumn("methods", F.array_join("methods", ", "))
-    if out:
-        write_report(flat, out, period, fmt="csv")
+    write_report(flat, out or f"{checkpoint_root(spark)}/reports-{uuid.uuid4().hex}", period, fmt="csv")
     return flat
 
 

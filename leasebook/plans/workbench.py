@@ -38,13 +38,15 @@ def monthly_workbench(spark: SparkSession, root: str, period: str = PERIOD) -> D
         F.col("due_date").alias("cycle_due_date"))
     leases = led.leases.select(F.col("id").alias("lease_id"), "monthly_rent", "service_water_fee",
                                "representative_tenant_id")
-    pay = payment_totals(led.payments).select("invoice_id", "pay_sum")
-    inv = live_invoices(led).withColumnRenamed("id", "invoice_id").join(pay, "invoice_id", "left")
+    all_recs = led.monthly_room_records.select(F.col("id").alias("record_id"), "lease_id",
+                                               F.col("due_date").alias("record_due"), "period_start")
+    wanted = all_recs.join(choice, "lease_id", "left_semi").select("record_id").union(recs.select("record_id"))
+    inv = live_invoices(led).withColumnRenamed("id", "invoice_id").join(wanted, "record_id", "left_semi")
+    pay = payment_totals(led.payments, inv).select("invoice_id", "pay_sum")
+    inv = inv.join(pay, "invoice_id", "left")
     paid_all = F.greatest(F.col("paid_amount"), F.coalesce("pay_sum", R.zero_money()))
     record_invoices = (inv.groupBy("record_id").agg(F.sort_array(F.collect_list(F.struct(
         "issued_at", "invoice_id", "invoice_number", "invoice_type", "total_amount", "paid_amount", "status"))).alias("invoices")))
-    all_recs = led.monthly_room_records.select(F.col("id").alias("record_id"), "lease_id",
-                                               F.col("due_date").alias("record_due"), "period_start")
     open_inv = (inv.join(all_recs, "record_id")
                 .where(F.col("lease_id").isNotNull() & (F.col("total_amount") - paid_all > 0))
                 .withColumn("due_key", R.due_key("due_date", "record_due", "coverage_start", "period_start",

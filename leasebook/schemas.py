@@ -71,6 +71,11 @@ SCHEMAS: dict[str, StructType] = {
     "payments": _struct(
         ("id", S), ("invoice_id", S), ("batch_id", S), ("amount", MONEY), ("paid_at", TS),
         ("method", S), ("reference", S), ("idempotency_key", S), ("created_at", TS)),
+    "payables": _struct(
+        ("id", S), ("payable_type", S), ("property_id", S), ("lease_id", S), ("amount", MONEY),
+        ("paid_amount", MONEY), ("status", S), ("created_at", TS), ("sales_agent_id", S),
+        ("monthly_rent_snapshot", MONEY), ("commission_months", I), ("commission_rate_snapshot", PERCENT),
+        ("commission_base_amount", MONEY), ("payment_batch_id", S)),
     "payment_batches": _struct(
         ("id", S), ("invoice_id", S), ("cash_amount", MONEY), ("transfer_amount", MONEY),
         ("paid_at", TS), ("idempotency_key", S), ("reference", S), ("notes", S),

@@ -87,6 +87,14 @@ class Ledger:
         return self.payment_batches.dropDuplicates(["id"])
 
 
+def update_by_key(table: DataFrame, changes: DataFrame, key: str = "id") -> DataFrame:
+    """The table with the columns of ``changes`` taken over where the key matches; nulls change nothing."""
+    columns = [c for c in changes.columns if c != key]
+    new = changes.select(key, *[F.col(c).alias(f"_new_{c}") for c in columns])
+    return table.join(new, key, "left").select(
+        *[F.coalesce(f"_new_{c}", c).alias(c) if c in columns else F.col(c) for c in table.columns])
+
+
 def unique_payments(payments: DataFrame) -> DataFrame:
     """Drop repeated payment rows.
 
@@ -97,8 +105,14 @@ def unique_payments(payments: DataFrame) -> DataFrame:
     return payments.repartition("invoice_id").dropDuplicates(["invoice_id", "id"])
 
 
-def payment_totals(payments: DataFrame) -> DataFrame:
-    """Per invoice: sum of distinct payments, count, last paid_at and method split."""
+def payment_totals(payments: DataFrame, invoices: DataFrame | None = None) -> DataFrame:
+    """Per invoice: sum of distinct payments, count, last paid_at and method split.
+
+    Given ``invoices`` (any table with ``invoice_id``), payments of all others are dropped
+    before the shuffle, so a report on one period does not move every payment ever made.
+    """
+    if invoices is not None:
+        payments = payments.join(invoices.select("invoice_id"), "invoice_id", "left_semi")
     pay = unique_payments(payments)
     return pay.groupBy("invoice_id").agg(
         F.sum("amount").alias("pay_sum"),
