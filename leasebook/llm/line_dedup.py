@@ -45,15 +45,16 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
 
     Selected grams that occur twice or more point to the documents that share a run. Only
     their grams are compared further: each one but the first in order of id and line is a
-    repeat, which extends a match to both sides as far as lines go on repeating.
+    repeat, which extends a match to both sides as far as lines go on repeating. Aggregates
+    are stored before they are joined, which lets Spark split a gram that very many lines have.
     """
     keyed = documents.select(document_key().alias("doc"), "text")
     grams = stored(expand_texts(keyed, line_grams, "gram long, line int, selected boolean"), "line-grams")
-    shared = grams.where("selected").groupBy("gram").count().where("count > 1")
+    shared = stored(grams.where("selected").groupBy("gram").count().where("count > 1").select("gram"), "repeated-grams")
     sharing = grams.where("selected").join(shared, "gram", "left_semi").select("doc").distinct()
     near = stored(grams.join(sharing, "doc", "left_semi"), "shared-grams")
     firsts = near.groupBy("gram").agg(F.min(F.struct("doc", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = near.join(firsts, "gram").where(F.struct("doc", "line") != F.col("first"))
+    later = near.join(stored(firsts.drop("n"), "first-grams"), "gram").where(F.struct("doc", "line") != F.col("first"))
     return later.groupBy("doc").agg(F.collect_list(F.struct("line", "selected")).alias("repeats"))
 
 
