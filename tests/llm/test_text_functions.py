@@ -96,24 +96,52 @@ def test_records_end_by_length(payload):
 
 
 def test_segmentations_differ_decode_and_weigh_right():
-    pieces = subwords.Pieces(subwords.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], subwords.MODEL_FILE)))
-    total = 0.0
-    for seed in range(2000):
-        drawn = pieces.sampled("that", 2, Random(seed))
-        assert len({tuple(d["ids"]) for d in drawn}) == 2
-        total += sum(exp(d["log_probability"]) / d["inclusion"] for d in drawn)
-    assert abs(total / 2000 - 1) < 0.02  # weighted by inclusion, a sample stands for all segmentations
-    for text in ("", " a  ▁ b", "🙂x\n", "naïve café"):
-        assert pieces.decoded(pieces.sampled(text, 1, Random(0))[0]["ids"]) == text
-    assert pieces.sampled(None, 3, Random(0))[0]["ids"] == []
+    pieces = subwords.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], subwords.MODEL_FILE))
+    lattices = subwords.Lattices(pieces)
+    written = {i: bytes([int(text[3:5], 16)]) if is_byte else text.encode() for i, text, _, is_byte in pieces}
+
+    def sampled(texts, seeds, count):
+        drawn = [[] for _ in texts]
+        for numbers, ids, logs, inclusions in subwords.draw_samples(lattices, texts, seeds, count):
+            for number, *values in zip(numbers, ids.to_pylist(), logs, inclusions):
+                drawn[number].append(values)
+        return drawn
+
+    many = sampled(["that"] * 4000, list(map(str, range(4000))), 2)
+    assert all(len({tuple(ids) for ids, *_ in drawn}) == 2 for drawn in many)
+    total = sum(exp(log) / inclusion for drawn in many for _, log, inclusion in drawn)
+    assert abs(total / 4000 - 1) < 0.02  # weighted by inclusion, a sample stands for all segmentations
+
+    everything = sampled([" of"], ["a"], 1000)[0]  # a count above the number of segmentations gives them all
+    assert len({tuple(ids) for ids, *_ in everything}) == len(everything) < 1000
+    assert abs(sum(exp(log) for _, log, _ in everything) - 1) < 1e-9 and {inclusion for *_, inclusion in everything} == {1.0}
+    chances = {tuple(ids): exp(log) for ids, log, _ in sampled(["that"], ["a"], 1000)[0]}
+    firsts = Counter(tuple(drawn[0][0]) for drawn in many)
+    assert all(abs(firsts[ids] / 4000 - chance) < 0.04 for ids, chance in chances.items())
+
+    texts = ["", " a  ▁ b", "🙂x\n", None, "naïve café", "that is a longer text " * 30]
+    together = sampled(texts, list("abcdef"), 3)
+    for text, seed, drawn in zip(texts, "abcdef", together):
+        alone = sampled([text], [seed], 3)[0]  # the sample does not depend on other texts in the batch
+        assert [ids for ids, *_ in drawn] == [ids for ids, *_ in alone] and np.allclose([d[1:] for d in drawn], [d[1:] for d in alone])
+        assert {b"".join(written[i] for i in ids).decode()[1:] for ids, *_ in drawn} == {text or ""}
+        assert len({tuple(ids) for ids, *_ in drawn}) == len(drawn) == (3 if "a" in (text or "") else 1)
 
 
 def test_network_learns_to_fill_gaps():
     ids = [[i % 5 for i in range(400)]]  # made-up text that repeats five words in order
     flat, squares = lm_scoring.new_network(), np.zeros(lm_scoring.SIZE, np.float32)
     neighbours, words = lm_scoring.gaps(ids)
-    before = lm_scoring.log_probabilities(lm_scoring.parts_of(flat), neighbours)[1][np.arange(400), words].mean()
+    before = lm_scoring.log_probabilities(lm_scoring.parts_of(flat), neighbours, words).mean()
     for _ in range(60):
         lm_scoring.train(flat, squares, neighbours, words)
-    after = lm_scoring.log_probabilities(lm_scoring.parts_of(flat), neighbours)[1][np.arange(400), words].mean()
+    after = lm_scoring.log_probabilities(lm_scoring.parts_of(flat), neighbours, words).mean()
     assert before < -5 and after > -0.1
+
+
+def test_log_probabilities_of_any_number_of_gaps():
+    network = lm_scoring.parts_of(lm_scoring.new_network())
+    neighbours, words = lm_scoring.gaps([[i % 7 for i in range(100)]])
+    whole = lm_scoring.log_probabilities(network, neighbours, words)
+    for count in (0, 1, 31, 32, 33):
+        assert np.allclose(lm_scoring.log_probabilities(network, neighbours[:count], words[:count]), whole[:count], atol=1e-5)
