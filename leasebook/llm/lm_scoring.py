@@ -26,6 +26,7 @@ WIDTH = 24
 MASKED_EVERY = 8  # in training, one word in so many is predicted; every word is seen
 EPOCHS = 2
 BATCH = 1024
+ROWS = 32  # of a matrix product; so small a one stays on one thread, as all cores have tasks already
 RATE = 0.1
 
 SHAPES = {"embed": (2 * SIDE, CLASSES + 1, WIDTH), "bias": (WIDTH,), "out": (WIDTH, CLASSES), "out_bias": (CLASSES,)}
@@ -76,33 +77,51 @@ def gaps(texts: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return windows[:, NEIGHBOURS], windows[:, SIDE]
 
 
-def log_probabilities(network: dict[str, np.ndarray], neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden layer, and log-probability of every class, for each gap."""
+def product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """Matrix product, ``ROWS`` rows at a time."""
+    whole = len(rows) // ROWS * ROWS
+    parts = np.matmul(rows[:whole].reshape(-1, ROWS, rows.shape[1]), matrix).reshape(whole, matrix.shape[1])
+    return parts if whole == len(rows) else np.concatenate([parts, rows[whole:] @ matrix])
+
+
+def class_scores(network: dict[str, np.ndarray], neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hidden layer, and score of every class less the largest, for each gap."""
     hidden = np.tile(network["bias"], (len(neighbours), 1))
     for k in range(2 * SIDE):
         hidden += network["embed"][k][neighbours[:, k]]
     np.tanh(hidden, out=hidden)
-    scores = hidden @ network["out"] + network["out_bias"]
+    scores = product(hidden, network["out"])
+    scores += network["out_bias"]
     scores -= scores.max(1, keepdims=True)
-    return hidden, scores - np.log(np.exp(scores).sum(1, keepdims=True))
+    return hidden, scores
+
+
+def log_probabilities(network: dict[str, np.ndarray], neighbours: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Log-probability of the word in each gap."""
+    scores = class_scores(network, neighbours)[1]
+    given = scores[np.arange(len(words)), words]
+    return given - np.log(np.exp(scores, out=scores).sum(1))
 
 
 def train(flat: np.ndarray, squares: np.ndarray, neighbours: np.ndarray, words: np.ndarray) -> None:
     """One Adagrad step, in place."""
     network, gradient = parts_of(flat), np.zeros_like(flat)
     change = parts_of(gradient)
-    hidden, logs = log_probabilities(network, neighbours)
-    error = np.exp(logs)
+    hidden, error = class_scores(network, neighbours)
+    np.exp(error, out=error)
+    error /= error.sum(1, keepdims=True)
     error[np.arange(len(words)), words] -= 1
     error /= len(words)
-    change["out"][:] = hidden.T @ error
+    for start in range(0, len(words), ROWS):
+        change["out"] += hidden[start:start + ROWS].T @ error[start:start + ROWS]
     change["out_bias"][:] = error.sum(0)
-    back = error @ network["out"].T * (1 - hidden * hidden)
+    back = product(error, network["out"].T) * (1 - hidden * hidden)
     change["bias"][:] = back.sum(0)
     for k in range(2 * SIDE):
-        seen = np.zeros((len(words), CLASSES + 1), np.float32)
-        seen[np.arange(len(words)), neighbours[:, k]] = 1
-        change["embed"][k] = seen.T @ back
+        order = np.argsort(neighbours[:, k], kind="stable")
+        seen = neighbours[order, k]
+        first = np.flatnonzero(np.diff(seen, prepend=-1))
+        change["embed"][k][seen[first]] = np.add.reduceat(back[order], first)
     squares += gradient * gradient
     flat -= RATE * gradient / np.sqrt(squares + 1e-8)
 
@@ -165,8 +184,7 @@ def scored_documents(documents: DataFrame) -> DataFrame:
                 neighbours, words = gaps([ids.of(text)])
                 total = 0.0
                 for i in range(0, len(words), BATCH):
-                    logs = log_probabilities(parts, neighbours[i:i + BATCH])[1]
-                    total += float(logs[np.arange(len(logs)), words[i:i + BATCH]].sum(dtype=np.float64))
+                    total += float(log_probabilities(parts, neighbours[i:i + BATCH], words[i:i + BATCH]).sum(dtype=np.float64))
                 rows.append((len(words), total))
             yield pd.DataFrame(rows, columns=["n_words", "log_likelihood"])
 
