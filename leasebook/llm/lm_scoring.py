@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -28,6 +29,7 @@ EPOCHS = 2
 BATCH = 1024
 ROWS = 32  # of a matrix product; so small a one stays on one thread, as all cores have tasks already
 RATE = 0.1
+TEXTS = 200  # handled together
 
 SHAPES = {"embed": (2 * SIDE, CLASSES + 1, WIDTH), "bias": (WIDTH,), "out": (WIDTH, CLASSES), "out_bias": (CLASSES,)}
 SIZE = sum(int(np.prod(shape)) for shape in SHAPES.values())
@@ -63,13 +65,13 @@ class WordIds(dict):
         return number
 
     def of(self, text: str | None) -> list[int]:
-        return [self[word] for word in (text or "").encode().lower().split()]
+        return list(map(self.__getitem__, (text or "").encode().lower().split()))
 
 
 def gaps(texts: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """Neighbours and the word itself for every word of some texts; ``CLASSES`` stands for no word."""
     edge = [CLASSES] * SIDE
-    ids = np.array([i for text in texts for i in edge + text] + edge, np.int16)
+    ids = np.fromiter(chain(*[part for text in texts for part in (edge, text)], edge), np.int16)
     if len(ids) <= 2 * SIDE:
         return np.zeros((0, 2 * SIDE), np.int16), np.zeros(0, np.int16)
     windows = np.lib.stride_tricks.sliding_window_view(ids, 2 * SIDE + 1)
@@ -78,10 +80,10 @@ def gaps(texts: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """Matrix product, ``ROWS`` rows at a time."""
-    whole = len(rows) // ROWS * ROWS
-    parts = np.matmul(rows[:whole].reshape(-1, ROWS, rows.shape[1]), matrix).reshape(whole, matrix.shape[1])
-    return parts if whole == len(rows) else np.concatenate([parts, rows[whole:] @ matrix])
+    """Matrix product, ``ROWS`` rows at a time. A row's result does not depend on the rows around it."""
+    filled = np.zeros((-(-len(rows) // ROWS) * ROWS, rows.shape[1]), np.float32)
+    filled[:len(rows)] = rows
+    return np.matmul(filled.reshape(-1, ROWS, rows.shape[1]), matrix).reshape(len(filled), matrix.shape[1])[:len(rows)]
 
 
 def class_scores(network: dict[str, np.ndarray], neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -150,8 +152,8 @@ def trained_network(documents: DataFrame, frequent: list[bytes]) -> np.ndarray:
         def fit(batches: Iterator[pd.DataFrame], start: np.ndarray = flat, first: int = epoch) -> Iterator[pd.DataFrame]:
             own, squares, ids, seen = start.copy(), np.zeros(SIZE, np.float32), WordIds(frequent), 0
             for batch in batches:
-                for at in range(0, len(batch), 200):
-                    neighbours, words = gaps([ids.of(text) for text in batch["text"].iloc[at:at + 200]])
+                for at in range(0, len(batch), TEXTS):
+                    neighbours, words = gaps([ids.of(text) for text in batch["text"].iloc[at:at + TEXTS]])
                     neighbours, words = neighbours[first::MASKED_EVERY], words[first::MASKED_EVERY]
                     for i in range(0, len(words), BATCH):
                         train(own, squares, neighbours[i:i + BATCH], words[i:i + BATCH])
@@ -179,14 +181,16 @@ def scored_documents(documents: DataFrame) -> DataFrame:
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         parts, ids = parts_of(network.value), WordIds(frequent)
         for batch in batches:
-            rows = []
-            for text in batch:
-                neighbours, words = gaps([ids.of(text)])
-                total = 0.0
-                for i in range(0, len(words), BATCH):
-                    total += float(log_probabilities(parts, neighbours[i:i + BATCH], words[i:i + BATCH]).sum(dtype=np.float64))
-                rows.append((len(words), total))
-            yield pd.DataFrame(rows, columns=["n_words", "log_likelihood"])
+            scores = []
+            for at in range(0, len(batch), TEXTS):
+                texts = [ids.of(text) for text in batch.iloc[at:at + TEXTS]]
+                neighbours, words = gaps(texts)
+                logs = [log_probabilities(parts, neighbours[i:i + BATCH], words[i:i + BATCH]) for i in range(0, len(words), BATCH)]
+                sizes = np.array([len(text) for text in texts])
+                text_of_word = np.repeat(np.arange(len(texts)), sizes)
+                scores.append(pd.DataFrame({"n_words": sizes, "log_likelihood": np.bincount(
+                    text_of_word, np.concatenate(logs) if logs else None, len(texts)).astype(float)}))
+            yield pd.concat(scores)
 
     carried = [F.col(f"`{c}`") for c in documents.columns if c not in ("n_words", "log_likelihood")]
     return documents.select(*carried, score("text").alias("score")).select(*carried, "score.*")

@@ -139,9 +139,9 @@ def test_network_learns_to_fill_gaps():
     assert before < -5 and after > -0.1
 
 
-def test_log_probabilities_of_any_number_of_gaps():
+def test_log_probabilities_do_not_depend_on_other_gaps():
     network = lm_scoring.parts_of(lm_scoring.new_network())
     neighbours, words = lm_scoring.gaps([[i % 7 for i in range(100)]])
     whole = lm_scoring.log_probabilities(network, neighbours, words)
-    for count in (0, 1, 31, 32, 33):
-        assert np.allclose(lm_scoring.log_probabilities(network, neighbours[:count], words[:count]), whole[:count], atol=1e-5)
+    for start, end in ((0, 0), (0, 1), (5, 36), (9, 41), (40, 73), (99, 100)):
+        assert lm_scoring.log_probabilities(network, neighbours[start:end], words[start:end]).tolist() == whole[start:end].tolist()
