@@ -1,9 +1,11 @@
 """Scoring documents by masked pseudo-likelihood.
 
-A small network sees the words on both sides of a gap and predicts the missing one. It is
-trained on the whole corpus: every partition trains its own copy, and the copies are averaged.
-A document's score is the sum, over all its words, of the log-probability of each word given
-its neighbours, so text unlike the corpus scores low for its length.
+A small network sees the words on both sides of a gap and predicts the class of the missing
+one. It is trained on the whole corpus: every partition trains its own copy, and the copies
+are averaged. The most frequent words are classes of their own, all others share some; how
+likely a word is within its class follows from a table with the count of every word of the
+corpus. A document's score is the sum, over all its words, of the log-probability of each word
+given its neighbours, so text unlike the corpus scores low for its length.
 """
 
 from __future__ import annotations
@@ -15,13 +17,14 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasebook.llm.tables import corpus_table
+from leasebook.llm.tables import corpus_table, expand_texts, stored
 
-FREQUENT = 224  # words with an id of their own
-CLASSES = 256  # the other ids are shared by all rarer words, by hash
+FREQUENT = 224  # words with a class of their own
+CLASSES = 256  # the other classes are shared by all rarer words, by hash
 SIDE = 3  # words seen on each side
 WIDTH = 24
 MASKED_EVERY = 8  # in training, one word in so many is predicted; every word is seen
@@ -51,7 +54,7 @@ def new_network() -> np.ndarray:
 
 
 class WordIds(dict):
-    """Ids of words; the rare ones are hashed when first met, and forgotten when they are too many."""
+    """Classes of words; the rare ones are hashed when first met, and forgotten when they are too many."""
 
     def __init__(self, frequent: list[bytes]):
         self.frequent = {word: i for i, word in enumerate(frequent)}
@@ -99,7 +102,7 @@ def class_scores(network: dict[str, np.ndarray], neighbours: np.ndarray) -> tupl
 
 
 def log_probabilities(network: dict[str, np.ndarray], neighbours: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Log-probability of the word in each gap."""
+    """Log-probability of the class of the word in each gap."""
     scores = class_scores(network, neighbours)[1]
     given = scores[np.arange(len(words)), words]
     return given - np.log(np.exp(scores, out=scores).sum(1))
@@ -128,18 +131,51 @@ def train(flat: np.ndarray, squares: np.ndarray, neighbours: np.ndarray, words:
     flat -= RATE * gradient / np.sqrt(squares + 1e-8)
 
 
-def frequent_words(documents: DataFrame) -> list[bytes]:
-    """The most frequent words of all documents, ties in alphabetical order."""
+def word_counts(documents: DataFrame) -> DataFrame:
+    """How often each ``word`` occurs in all documents, as ``n``."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             counts = Counter(word for text in batch["text"] if text for word in text.encode().lower().split())
             yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
 
-    counts = documents.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return documents.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def frequent_words(counts: DataFrame) -> list[bytes]:
+    """The words with a class of their own: the most frequent ones, ties in alphabetical order."""
     return [bytes(row["word"]) for row in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
 
 
+def rare_word_logs(documents: DataFrame, counts: DataFrame, frequent: list[bytes]) -> DataFrame:
+    """Mean log-probability, within their classes, of the words of each text that share a class.
+
+    Returns ``text_key`` and ``mean_log``; texts without such words are left out. A mean, unlike
+    a sum, is the same for one copy of a text and for many.
+    """
+    known = frozenset(frequent)
+
+    def rare_words(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        found = Counter((text or "").encode().lower().split())
+        rare = [word for word in found if word not in known]
+        hashes = np.array([xxhash.xxh64_intdigest(word, 42) for word in rare], np.uint64)  # as Spark's xxhash64
+        return hashes.view(np.int64), np.array([found[word] for word in rare], np.int64)
+
+    own_class = documents.sparkSession.createDataFrame([(word,) for word in frequent], "word binary")
+    rare = (counts.join(F.broadcast(own_class), "word", "left_anti")
+            .select(F.xxhash64("word").alias("word"), "n", (F.crc32("word") % (CLASSES - FREQUENT)).alias("class")))
+    classes = rare.groupBy("class").agg(F.sum("n").alias("of_class"))
+    logs = rare.join(F.broadcast(classes), "class").select("word", F.log(F.col("n") / F.col("of_class")).alias("log"))
+    words = stored(expand_texts(documents.select(text_key().alias("text_key"), "text"), rare_words, "word long, times long"), "rare-words")
+    return stored(words.join(logs, "word").groupBy("text_key").agg(
+        (F.sum(F.col("times") * F.col("log")) / F.sum("times")).alias("mean_log")), "rare-word-logs")
+
+
+def text_key() -> F.Column:
+    """Identity of a text, in 96 bits."""
+    return F.struct(F.xxhash64("text").alias("long"), F.hash("text").alias("short"))
+
+
 def trained_network(documents: DataFrame, frequent: list[bytes]) -> np.ndarray:
     """Train on every document. What the driver gets is one network, whatever the size of the corpus.
 
@@ -174,10 +210,11 @@ def scored_documents(documents: DataFrame) -> DataFrame:
     Null and empty texts have no words and score 0. Given columns of these names are
     replaced. Documents with equal texts get equal scores.
     """
-    frequent = frequent_words(documents)
+    counts = stored(word_counts(documents), "word-counts")
+    frequent = frequent_words(counts)
     network = documents.sparkSession.sparkContext.broadcast(trained_network(documents, frequent))
 
-    @F.pandas_udf("n_words long, log_likelihood double")
+    @F.pandas_udf("n_words long, n_rare long, class_logs double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         parts, ids = parts_of(network.value), WordIds(frequent)
         for batch in batches:
@@ -188,12 +225,16 @@ def scored_documents(documents: DataFrame) -> DataFrame:
                 logs = [log_probabilities(parts, neighbours[i:i + BATCH], words[i:i + BATCH]) for i in range(0, len(words), BATCH)]
                 sizes = np.array([len(text) for text in texts])
                 text_of_word = np.repeat(np.arange(len(texts)), sizes)
-                scores.append(pd.DataFrame({"n_words": sizes, "log_likelihood": np.bincount(
-                    text_of_word, np.concatenate(logs) if logs else None, len(texts)).astype(float)}))
+                scores.append(pd.DataFrame({
+                    "n_words": sizes, "n_rare": np.bincount(text_of_word[words >= FREQUENT], minlength=len(texts)),
+                    "class_logs": np.bincount(text_of_word, np.concatenate(logs) if logs else None, len(texts)).astype(float)}))
             yield pd.concat(scores)
 
     carried = [F.col(f"`{c}`") for c in documents.columns if c not in ("n_words", "log_likelihood")]
-    return documents.select(*carried, score("text").alias("score")).select(*carried, "score.*")
+    scored = documents.select(*carried, score("text").alias("text_score"), text_key().alias("text_key"))
+    within_classes = F.coalesce(F.col("text_score.n_rare") * F.col("mean_log"), F.lit(0.0))
+    return scored.join(rare_word_logs(documents, counts, frequent), "text_key", "left").select(
+        *carried, "text_score.n_words", (F.col("text_score.class_logs") + within_classes).alias("log_likelihood"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
