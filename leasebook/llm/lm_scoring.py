@@ -27,8 +27,7 @@ FREQUENT = 224  # words with a class of their own
 CLASSES = 256  # the other classes are shared by all rarer words, by hash
 SIDE = 3  # words seen on each side
 WIDTH = 24
-MASKED_EVERY = 8  # in training, one word in so many is predicted; every word is seen
-EPOCHS = 2
+EPOCHS = 2  # each predicts its share of the words; every word is seen in all
 BATCH = 1024
 ROWS = 32  # of a matrix product; so small a one stays on one thread, as all cores have tasks already
 RATE = 0.1
@@ -82,6 +81,14 @@ def gaps(texts: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return windows[:, NEIGHBOURS], windows[:, SIDE]
 
 
+def epoch_gaps(texts: list[list[int]], epoch: int) -> tuple[np.ndarray, np.ndarray]:
+    """The gaps that an epoch trains on. Over all epochs each word of each text is predicted once."""
+    neighbours, words = gaps(texts)
+    places = np.fromiter(chain(*[range(len(text)) for text in texts]), np.int64, len(words))
+    chosen = places % EPOCHS == epoch
+    return neighbours[chosen], words[chosen]
+
+
 def product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """Matrix product, ``ROWS`` rows at a time. A row's result does not depend on the rows around it."""
     filled = np.zeros((-(-len(rows) // ROWS) * ROWS, rows.shape[1]), np.float32)
@@ -177,7 +184,7 @@ def text_key() -> F.Column:
 
 
 def trained_network(documents: DataFrame, frequent: list[bytes]) -> np.ndarray:
-    """Train on every document. What the driver gets is one network, whatever the size of the corpus.
+    """Train on every word of every document. What the driver gets is one network, whatever the size of the corpus.
 
     In each epoch a partition starts from the last average; its result is weighted by the
     number of words it saw, and summed weight by weight next to the data.
@@ -185,12 +192,11 @@ def trained_network(documents: DataFrame, frequent: list[bytes]) -> np.ndarray:
     flat = new_network()
     for epoch in range(EPOCHS):
 
-        def fit(batches: Iterator[pd.DataFrame], start: np.ndarray = flat, first: int = epoch) -> Iterator[pd.DataFrame]:
+        def fit(batches: Iterator[pd.DataFrame], start: np.ndarray = flat, number: int = epoch) -> Iterator[pd.DataFrame]:
             own, squares, ids, seen = start.copy(), np.zeros(SIZE, np.float32), WordIds(frequent), 0
             for batch in batches:
                 for at in range(0, len(batch), TEXTS):
-                    neighbours, words = gaps([ids.of(text) for text in batch["text"].iloc[at:at + TEXTS]])
-                    neighbours, words = neighbours[first::MASKED_EVERY], words[first::MASKED_EVERY]
+                    neighbours, words = epoch_gaps([ids.of(text) for text in batch["text"].iloc[at:at + TEXTS]], number)
                     for i in range(0, len(words), BATCH):
                         train(own, squares, neighbours[i:i + BATCH], words[i:i + BATCH])
                     seen += len(words)

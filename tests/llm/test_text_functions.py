@@ -139,6 +139,12 @@ def test_network_learns_to_fill_gaps():
     assert before < -5 and after > -0.1
 
 
+def test_training_predicts_every_word_once():
+    texts = [list(range(11)), [], [20], list(range(30, 47))]
+    trained = [lm_scoring.epoch_gaps(texts, epoch)[1].tolist() for epoch in range(lm_scoring.EPOCHS)]
+    assert sorted(sum(trained, [])) == sorted(sum(texts, []))
+
+
 def test_log_probabilities_do_not_depend_on_other_gaps():
     network = lm_scoring.parts_of(lm_scoring.new_network())
     neighbours, words = lm_scoring.gaps([[i % 7 for i in range(100)]])
