@@ -82,10 +82,11 @@ def test_windows_share_the_minimum_of_a_common_passage():
     assert len(passages.compact_windows(None)[0]) == 0
 
 
-def test_runs_are_removed_around_a_selected_gram():
+def test_repeated_lines_and_pairs_are_removed():
     text = "one\ntwo\n\nthree\nfour"
-    assert line_dedup.without_runs(text, [{"line": 1, "selected": True}, {"line": 3, "selected": False}]) == ("one\n", 3)
-    assert line_dedup.without_runs(text, [{"line": 1, "selected": False}]) == (text, 0)
+    assert line_dedup.without_runs(text, [{"line": 1, "lines": 2}, {"line": 3, "lines": 2}]) == ("one\n", 3)
+    assert line_dedup.without_runs(text, [{"line": 3, "lines": 1}]) == ("one\ntwo\n\nfour", 1)
+    assert line_dedup.without_runs(text, []) == (text, 0)
 
 
 @pytest.mark.parametrize("payload", [b"", b"\r\n", b"a\r\n\r\nb", b"\r\n\r\n\r\n", b"WARC/1.1\r\n\r\n"])
