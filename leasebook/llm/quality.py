@@ -25,17 +25,18 @@ MAX_REPEAT_PERCENT = 50
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks")
 COUNTS_SCHEMA = ", ".join(f"{name} long" for name in COUNTS)
 
-# Measure, and how far above the usual it may always lie. The margin keeps a group whose
-# documents hardly differ from losing clean ones.
+# Measure, the upper quantile that shows how far usual documents reach, and a small guard for
+# groups without any spread. Few documents repeat themselves at all, so the spread of
+# repeats shows only far up.
 MEASURES = {
-    "symbols": ("try_divide(n_symbols, word_chars)", 0.02),
-    "dup_lines": ("try_divide(n_dup_lines, n_lines)", 0.5),
-    "repeats": ("try_divide(n_repeat_words, n_words)", 0.2),
-    "capitals": ("try_divide(n_capitals, word_chars)", 0.2),
-    "marks": ("try_divide(n_marks, n_words)", 0.3),
-    "word_length": ("try_divide(word_chars, n_words)", 4.0),
+    "symbols": ("try_divide(n_symbols, word_chars)", 0.9, 0.02),
+    "dup_lines": ("try_divide(n_dup_lines, n_lines)", 0.99, 0.05),
+    "repeats": ("try_divide(n_repeat_words, n_words)", 0.99, 0.02),
+    "capitals": ("try_divide(n_capitals, word_chars)", 0.9, 0.02),
+    "marks": ("try_divide(n_marks, n_words)", 0.9, 0.03),
+    "word_length": ("try_divide(word_chars, n_words)", 0.9, 0.4),
 }
-SPREADS = 8.0  # allowed distance from the median, in distances from the median to the lowest tenth
+SPREADS = 2.0  # allowed distance above the upper quantile, in distances from the median to it
 MIN_GROUP = 200  # a smaller group uses its language's sketch, a smaller language that of all documents
 
 CAPITAL = re.compile(r"[A-ZÀ-ÖØ-Þ]")
@@ -95,7 +96,7 @@ def usual_ranges(documents: DataFrame) -> DataFrame:
     """
     groups = documents.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(F.expr(value).cast("double")).alias(name)
-                                   for name, (value, _) in MEASURES.items()])
+                                   for name, (value, _, _) in MEASURES.items()])
     groups = stored(groups, "quality-sketches")
 
     def merged(*keys: str) -> DataFrame:
@@ -103,9 +104,8 @@ def usual_ranges(documents: DataFrame) -> DataFrame:
 
     def limits(sketches: DataFrame, prefix: str) -> list[Column]:
         quantile = lambda m, q: F.kll_sketch_get_quantile_double(m, F.lit(q))
-        return [F.when(F.col("n") >= MIN_GROUP, quantile(m, 0.5) + F.greatest(
-            F.lit(margin), SPREADS * (quantile(m, 0.5) - quantile(m, 0.1)))).alias(f"{prefix}_{m}")
-                for m, (_, margin) in MEASURES.items()]
+        return [F.when(F.col("n") >= MIN_GROUP, quantile(m, upper) + guard + SPREADS * (
+            quantile(m, upper) - quantile(m, 0.5))).alias(f"{prefix}_{m}") for m, (_, upper, guard) in MEASURES.items()]
 
     by_source = groups.select("lang", "source", *limits(groups, "source"))
     languages = merged("lang")
@@ -130,7 +130,7 @@ def judged(documents: DataFrame) -> DataFrame:
     ranges = usual_ranges(judged_rows.where(~F.col("base_failed"))).select(
         F.struct("lang", "source").alias("group"), F.struct(*[f"most_{m}" for m in MEASURES]).alias("most"))
     within = F.lit(True)
-    for name, (value, _) in MEASURES.items():
+    for name, (value, _, _) in MEASURES.items():
         within = within & (F.expr(value) <= F.col(f"most.most_{name}"))
     return (judged_rows.withColumn("group", F.struct("lang", "source")).join(ranges, "group", "left")
             .withColumn("kept", F.when(F.col("base_failed"), False).otherwise(F.coalesce(within, F.lit(True))))
