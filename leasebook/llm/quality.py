@@ -37,7 +37,7 @@ MEASURES = {
     "word_length": ("try_divide(word_chars, n_words)", 0.9, 0.4),
 }
 SPREADS = 2.0  # allowed distance above the upper quantile, in distances from the median to it
-MIN_GROUP = 200  # a smaller group uses its language's sketch, a smaller language that of all documents
+EVEN_GROUP = 200  # documents at which a group's own limit counts as much as that of the larger group around it
 
 CAPITAL = re.compile(r"[A-ZÀ-ÖØ-Þ]")
 
@@ -92,7 +92,8 @@ def usual_ranges(documents: DataFrame) -> DataFrame:
 
     One KLL sketch per measure and group is filled next to the data; sketches of sources
     merge into those of languages, and these into one of all documents, without reading the
-    documents again. Returns a row per group found, with columns ``most_<measure>``.
+    documents again. The more documents a group has, the more its own limit counts beside that
+    of the larger group. Returns a row per group found, with columns ``most_<measure>``.
     """
     groups = documents.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(F.expr(value).cast("double")).alias(name)
@@ -102,18 +103,22 @@ def usual_ranges(documents: DataFrame) -> DataFrame:
     def merged(*keys: str) -> DataFrame:
         return groups.groupBy(*keys).agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES])
 
-    def limits(sketches: DataFrame, prefix: str) -> list[Column]:
+    def limits(prefix: str) -> list[Column]:
         quantile = lambda m, q: F.kll_sketch_get_quantile_double(m, F.lit(q))
-        return [F.when(F.col("n") >= MIN_GROUP, quantile(m, upper) + guard + SPREADS * (
-            quantile(m, upper) - quantile(m, 0.5))).alias(f"{prefix}_{m}") for m, (_, upper, guard) in MEASURES.items()]
+        own = F.col("n") / (F.col("n") + EVEN_GROUP)
+        return [own.alias(f"{prefix}_weight"), *[
+            (quantile(m, upper) + guard + SPREADS * (quantile(m, upper) - quantile(m, 0.5))).alias(f"{prefix}_{m}")
+            for m, (_, upper, guard) in MEASURES.items()]]
 
-    by_source = groups.select("lang", "source", *limits(groups, "source"))
-    languages = merged("lang")
-    by_language = languages.select(F.col("lang").alias("of_lang"), *limits(languages, "lang"))
-    whole = merged().withColumn("n", F.lit(MIN_GROUP))
+    def blended(prefix: str, around: Column, measure: str) -> Column:
+        weight = F.col(f"{prefix}_weight")
+        return weight * F.col(f"{prefix}_{measure}") + (1 - weight) * around
+
+    by_source = groups.select("lang", "source", *limits("source"))
+    by_language = merged("lang").select(F.col("lang").alias("of_lang"), *limits("lang"))
     return (by_source.join(by_language, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
-            .join(F.broadcast(whole.select(*limits(whole, "all"))), how="left")  # a single row
-            .select("lang", "source", *[F.coalesce(f"source_{m}", f"lang_{m}", f"all_{m}").alias(f"most_{m}")
+            .join(F.broadcast(merged().select(*limits("all"))), how="left")  # a single row
+            .select("lang", "source", *[blended("source", blended("lang", F.col(f"all_{m}"), m), m).alias(f"most_{m}")
                                         for m in MEASURES]))
 
 

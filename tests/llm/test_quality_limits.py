@@ -17,3 +17,13 @@ def test_a_usual_minority_is_kept_and_outliers_are_not(spark):
     outliers = [("songs", 200, 0), ("mixed", 400, 0)]
     kept = {r.doc_id: r.kept for r in quality.judged(counted(spark, tables + songs + outliers)).collect()}
     assert all(kept[i] for i in range(800)) and not kept[800] and not kept[801]
+
+
+def test_limits_change_little_with_one_more_document(spark):
+    others = [("other", 0, 0)] * 2000
+    limits = []
+    for count in (199, 200):
+        rows = others + [("own", 10 * (i % 10), 0) for i in range(count)]
+        ranges = quality.usual_ranges(counted(spark, rows)).where("source = 'own'")
+        limits.append(ranges.first()["most_symbols"])
+    assert limits[0] > 0.05 and abs(limits[1] - limits[0]) < 0.01
