@@ -75,6 +75,14 @@ def test_common_passage_is_found_and_cut():
     assert passages.without_words("a  b\nc d", [{"start_word": 1, "end_word": 3}]) == "a  d"
 
 
+def test_a_phrase_repeated_near_a_passage_hides_no_copy():
+    passage = [f"w{i}" for i in range(60)]
+    for phrase in (passage[28:33], passage[:12], passage[50:]):
+        gap = [f"x{i}" for i in range(20)]
+        for other, start in ((phrase + gap + passage, len(phrase) + 20), (passage + gap + phrase, 0)):
+            assert passages.common_passages(" ".join(passage), " ".join(other)) == [(0, 60, start, start + 60, 1.0)]
+
+
 def test_windows_share_the_minimum_of_a_common_passage():
     common = " ".join(f"c{i}" for i in range(55))
     keys = [set(passages.compact_windows(" ".join(f"{side}{i}" for i in range(80)) + " " + common)[0]) for side in "ab"]
