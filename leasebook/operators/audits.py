@@ -9,6 +9,7 @@ overwrite the table they read.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -418,6 +419,38 @@ def audit_entries(changes: DataFrame, action: str) -> DataFrame:
                           F.to_json(F.struct("column_name", "old_value", "new_value")).alias("details"))
 
 
+def table_changes(before: DataFrame, after: DataFrame, key: str = "id") -> DataFrame:
+    """What differs between two versions of a table: ``key``, ``kind`` and ``columns``.
+
+    ``kind`` is insert, update or delete, and ``columns`` lists each column whose value differs,
+    with its old and new value as text. Rows that are equal in both are left out.
+    """
+    names = [c for c in after.columns if c != key]
+    old = before.select(key, F.struct(*names).alias("old"))
+    both = old.join(after.select(key, F.struct(*names).alias("new")), key, "full")
+    values = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"old.{c}").cast("string").alias("old"),
+                                F.col(f"new.{c}").cast("string").alias("new")) for c in names])
+    kind = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
+    found = both.select(key, kind.alias("kind"), F.filter(values, lambda v: ~v["old"].eqNullSafe(v["new"])).alias("columns"))
+    return found.where((F.col("kind") != "update") | (F.size("columns") > 0))
+
+
+def change_log(before: Ledger, after: Ledger, action: str) -> DataFrame:
+    """Change-log entries for everything that differs between two versions of a ledger.
+
+    Only files that the versions don't share are read, so the cost follows the changes.
+    """
+    entries = []
+    for name in after.versions:
+        if after.parts(name) != before.parts(name):
+            changes = table_changes(before.unshared(name, after), after.unshared(name, before))
+            entries.append(changes.select(F.lit(action).alias("action"), F.lit(name).alias("entity_type"), F.col("id").alias("entity_id"),
+                                          F.to_json(F.struct("kind", "columns")).alias("details")))
+    if not entries:
+        return after.spark.createDataFrame([], "action string, entity_type string, entity_id string, details string")
+    return reduce(DataFrame.unionByName, entries)
+
+
 def audit_log(spark: SparkSession, root: str) -> DataFrame:
     """The change log the paid-amount sync would append: one entry per invoice it changes.
 

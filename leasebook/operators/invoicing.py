@@ -245,9 +245,10 @@ def monthly_invoice_generation(spark: SparkSession, root: str, period: str = PER
     existing = R.top_by(live_invoices(led).join(wanted, "record_id", "left_semi"),
                         ["record_id"], ["created_at", "id"], ["id", "status"]).select(
         F.col("record_id").alias("id"), F.col("id").alias("existing_id"), F.col("status").alias("existing_status"))
+    before = led.invoices.join(wanted, "record_id", "left_semi").groupBy(F.col("record_id").alias("id")).agg(F.count(F.lit(1)).alias("_before"))
     props = broadcast_if_small(led.properties.select(F.col("id").alias("_pid"), "property_code"))
     rooms = led.rooms.select(F.col("id").alias("room_id"), "room_number")
-    out = (recs.join(existing, "id", "left")
+    out = (recs.join(existing, "id", "left").join(before, "id", "left").withColumn("_before", F.coalesce("_before", F.lit(0)))
            .join(props, F.coalesce(F.col("property_id"), F.col("period_property_id")) == F.col("_pid"), "left")
            .join(rooms, "room_id", "left"))
     action = (F.when(F.col("existing_status") == "paid", F.lit("skipped"))
@@ -257,7 +258,8 @@ def monthly_invoice_generation(spark: SparkSession, root: str, period: str = PER
                          F.upper(F.trim("room_number")))
     return out.select(
         F.col("id").alias("record_id"), action.alias("action"),
-        F.coalesce("existing_id", deterministic_id("id", F.lit(period))).alias("invoice_id"),
+        F.coalesce("existing_id", F.when(F.col("_before") == 0, deterministic_id("id", F.lit(period)))
+                   .otherwise(deterministic_id("id", F.lit(period), "_before"))).alias("invoice_id"),
         number.alias("invoice_number"), total.alias("total_amount"),
         R.money("previous_debt").alias("previous_debt"),
         F.col("electric_start").cast(READING).alias("electric_start"))
@@ -544,7 +546,9 @@ SELECT a.id AS record_id,
             + a.service_fee + a.other_fee + CASE WHEN a.cycle_number IS NULL THEN a.new_debt ELSE 0 END - a.discount)
             AS DECIMAL(14,2)) AS total_amount,
        a.new_debt AS previous_debt, a.new_start AS electric_start
-FROM adj a LEFT JOIN ex ON ex.record_id = a.id, LATERAL (SELECT sha256(a.id || chr(1) || '2026-09') AS h) h
+FROM adj a LEFT JOIN ex ON ex.record_id = a.id, LATERAL (
+  SELECT sha256(a.id || chr(1) || '2026-09' || CASE WHEN count(*) > 0 THEN chr(1) || count(*) ELSE '' END) AS h
+  FROM invoices b WHERE b.record_id = a.id) h
 LEFT JOIN properties p ON p.id = coalesce(a.property_id, a.bp_property) LEFT JOIN rooms r ON r.id = a.room_id
 """
 
@@ -599,40 +603,33 @@ def delete_legacy_bills(bills: DataFrame, ids: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- apply steps
 
-def apply_invoice_generation(led: Ledger, period: str = PERIOD) -> dict[str, DataFrame]:
-    """Next versions of invoices and records after bulk generation for ``period``.
+def generation_changes(led: Ledger, generated: DataFrame, period: str, issued_at: F.Column | None = None) -> dict[str, DataFrame]:
+    """New and changed rows of invoices and records after bulk generation for ``period``.
 
-    Records of a locked billing period are refused (left as they are, no invoice
-    written). Updated invoices get the new total; created ones are issued at the
-    start of the next business month, unpaid; calendar records get the refreshed
-    opening debt and start reading.
+    ``generated`` comes from ``monthly_invoice_generation``. Records of a locked billing period
+    are refused: they stay as they are, and no invoice is written. Updated invoices get the new
+    total; created ones are unpaid, issued at ``issued_at`` or else at the start of the next business
+    month; calendar records get the refreshed opening debt and start reading.
     """
-    gen = monthly_invoice_generation(led.spark, led, period)
-    locked = locked_period_records(led, period)
-    gen = gen.join(locked, "record_id", "left_anti")
-    start_next, _ = R.business_month_bounds(R.shift_period(period, 1))
-    recs = led.monthly_room_records
-    upd = gen.where(F.col("action") == "updated").select(
-        F.col("invoice_id").alias("id"), F.col("total_amount").alias("_new_total"))
-    invoices = (led.invoices.join(upd, "id", "left")
-                .withColumn("total_amount", F.coalesce("_new_total", "total_amount")).drop("_new_total"))
-    created = (gen.where(F.col("action") == "created")
-               .join(recs.select(F.col("id").alias("record_id"), F.col("property_id").alias("_rp"), "billing_period_id",
-                                 F.col("due_date").alias("_due"), "period_start", "period_end"), "record_id")
-               .join(led.billing_periods.select(F.col("id").alias("billing_period_id"), F.col("property_id").alias("_bp")),
-                     "billing_period_id", "left")
-               .select(F.col("invoice_id").alias("id"), "record_id", F.coalesce("_rp", "_bp").alias("property_id"),
-                       "invoice_number", F.lit("combined").alias("invoice_type"),
-                       F.lit(None).cast("string").alias("parent_invoice_id"),
-                       F.col("period_start").alias("coverage_start"), F.col("period_end").alias("coverage_end"),
-                       start_next.alias("issued_at"), F.col("_due").alias("due_date"), "total_amount",
-                       R.zero_money().alias("paid_amount"), F.lit("unpaid").alias("status"),
-                       F.lit(None).cast("timestamp").alias("locked_at"), start_next.alias("created_at")))
-    refreshed = gen.select(F.col("record_id").alias("id"), F.col("previous_debt").alias("_debt"),
-                           F.col("electric_start").alias("_start"))
-    records = (recs.join(refreshed, "id", "left")
-               .withColumn("previous_debt", F.coalesce("_debt", "previous_debt"))
-               .withColumn("electric_start", F.coalesce("_start", "electric_start"))
-               .drop("_debt", "_start"))
-    return {"invoices": invoices.unionByName(created), "monthly_room_records": records,
-            "counts": generation_counts(gen)}
+    made = generated.join(locked_period_records(led, period), "record_id", "left_anti")
+    if issued_at is None:
+        issued_at, _ = R.business_month_bounds(R.shift_period(period, 1))
+    recs = record_periods(led).select(
+        F.col("id").alias("record_id"), F.coalesce("property_id", "period_property_id").alias("property_id"), "due_date",
+        F.col("period_start").alias("coverage_start"), F.col("period_end").alias("coverage_end"))
+    updated = made.where(F.col("action") == "updated").select(F.col("invoice_id").alias("id"), "total_amount")
+    created = made.where(F.col("action") == "created").join(recs, "record_id").select(
+        F.col("invoice_id").alias("id"), "record_id", "property_id", "invoice_number", F.lit("combined").alias("invoice_type"),
+        "coverage_start", "coverage_end", issued_at.alias("issued_at"), "due_date", "total_amount", R.zero_money().alias("paid_amount"),
+        F.lit("unpaid").alias("status"), issued_at.alias("created_at"))
+    refreshed = made.where(F.col("action") != "skipped").select(F.col("record_id").alias("id"), "previous_debt", "electric_start")
+    return {"invoices": led.invoices.drop("total_amount").join(updated, "id").unionByName(created, allowMissingColumns=True),
+            "monthly_room_records": led.monthly_room_records.drop("previous_debt", "electric_start").join(refreshed, "id")}
+
+
+def apply_invoice_generation(led: Ledger, period: str = PERIOD) -> dict[str, DataFrame]:
+    """Next versions of invoices and records after bulk generation for ``period``, and the counts per action."""
+    generated = monthly_invoice_generation(led.spark, led, period)
+    changes = generation_changes(led, generated, period)
+    tables = {name: getattr(led, name).join(rows.select("id"), "id", "left_anti").unionByName(rows) for name, rows in changes.items()}
+    return tables | {"counts": generation_counts(generated.join(locked_period_records(led, period), "record_id", "left_anti"))}

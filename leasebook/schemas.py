@@ -6,7 +6,7 @@ Schemas are declared, never inferred: money is ``decimal(14,2)``, readings and r
 
 from __future__ import annotations
 
-from pyspark.sql.types import (BooleanType, DateType, DecimalType, IntegerType, StringType,
+from pyspark.sql.types import (ArrayType, BooleanType, DateType, DecimalType, IntegerType, StringType,
                                StructField, StructType, TimestampType)
 
 MONEY = DecimalType(14, 2)
@@ -80,6 +80,14 @@ SCHEMAS: dict[str, StructType] = {
         ("id", S), ("invoice_id", S), ("cash_amount", MONEY), ("transfer_amount", MONEY),
         ("paid_at", TS), ("idempotency_key", S), ("reference", S), ("notes", S),
         ("created_at", TS)),
+    "ledger_requests": _struct(
+        ("id", S), ("request_type", S), ("property_id", S), ("room_id", S), ("period", S), ("created_at", TS),
+        ("invoice_type", S), ("item_types", ArrayType(S)), ("due_date", D), ("coverage_start", D), ("coverage_end", D),
+        ("electric_end", READING), ("water_end", READING), ("other_fee", MONEY), ("discount", MONEY),
+        ("commission_id", S), ("action", S), ("amount", MONEY), ("method", S), ("reason", S)),
+    "document_attachments": _struct(
+        ("id", S), ("entity_type", S), ("entity_id", S), ("document_type", S), ("file_path", S), ("sort_order", I),
+        ("created_at", TS)),
 }
 
 # Allowed values of the enumerated columns (the ledger's CHECK constraints).

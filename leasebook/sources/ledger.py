@@ -8,6 +8,8 @@ applied downstream are pushed into the Parquet scan by Catalyst.
 from __future__ import annotations
 
 import os
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,28 +45,32 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def file_name(uri: str) -> str:
+    """A file's address as Spark takes it, from either of the two forms in which it reports one."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 class Ledger:
-    """Lazy accessors for the tables of one ledger folder.
+    """Lazy accessors for the tables of one version of a ledger.
 
     ``Ledger.of(spark, root).invoices`` is a plain DataFrame; nothing is read until an
     action runs, and each access builds a fresh scan so Catalyst prunes it per use.
-    ``overrides`` maps table names to folders holding a newer version of that table
-    (written by an apply step), so a new ledger version costs only the changed tables.
+    ``versions`` maps the tables that were changed since to their parts: each a folder, and
+    those of its files that still count (none given: all of them). A new version so shares
+    all files with the one before, except those with changed rows.
     """
 
-    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, versions: dict[str, list[tuple[str, list[str] | None]]] | None = None):
         self.spark = spark
         self.root = root
-        self.overrides = dict(overrides or {})
+        self.versions = dict(versions or {})
         # instants are UTC; business days are derived explicitly at +07:00
         if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
             spark.conf.set("spark.sql.session.timeZone", "UTC")
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            if name in self.overrides:
-                return self.spark.read.schema(SCHEMAS[name]).parquet(self.overrides[name])
-            return read_table(self.spark, self.root, name)
+            return self.rows_of(name, self.parts(name))
         raise AttributeError(name)
 
     @classmethod
@@ -72,11 +78,68 @@ class Ledger:
         """The ledger of a folder path, or ``root`` itself when it already is a Ledger."""
         return root if isinstance(root, Ledger) else cls(spark, root)
 
+    def parts(self, name: str) -> list[tuple[str, list[str] | None]]:
+        """The folders that table ``name`` consists of, with the files that count."""
+        return self.versions.get(name, [(table_path(self.root, name), None)])
+
+    def rows_of(self, name: str, parts: list[tuple[str, list[str] | None]]) -> DataFrame:
+        """The rows of some parts of a table."""
+        def read(folder: str, files: list[str] | None) -> DataFrame:
+            reader = self.spark.read.schema(SCHEMAS[name])
+            return reader.parquet(folder) if files is None else reader.option("basePath", folder).parquet(*files)
+
+        if not parts:
+            return self.spark.createDataFrame([], SCHEMAS[name])
+        return reduce(DataFrame.unionByName, [read(*part) for part in parts])
+
     def with_version(self, name: str, df: DataFrame, path: str) -> "Ledger":
         """Write ``df`` as the next version of table ``name`` at ``path``; return the new ledger."""
         df.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields]) \
             .write.mode("errorifexists").parquet(path)
-        return Ledger(self.spark, self.root, {**self.overrides, name: path})
+        return Ledger(self.spark, self.root, {**self.versions, name: [(path, None)]})
+
+    def with_changes(self, name: str, rows: DataFrame, path: str) -> "Ledger":
+        """The ledger in which ``rows`` are new in table ``name``, or replace those of the same ids.
+
+        Columns that ``rows`` lacks are null in new rows and stay as they are in others. Only files
+        with a replaced row are written anew, under ``path``; all others are shared with this version.
+        """
+        table = [f for f in SCHEMAS[name].fields]
+        given = set(rows.columns)
+        before = getattr(self, name).select("id", F.struct(*[f.name for f in table]).alias("_before"))
+        values = [F.col(f.name) if f.name in given else F.col(f"_before.{f.name}") for f in table]
+        whole = rows if given >= {f.name for f in table} else rows.join(before, "id", "left")
+        whole.select(*[v.cast(f.dataType).alias(f.name) for v, f in zip(values, table)]) \
+            .write.mode("errorifexists").parquet(f"{path}/changed")
+        changed = self.spark.read.schema(SCHEMAS[name]).parquet(f"{path}/changed").select("id")
+        kept, replaced = [], []
+        for folder, files in self.parts(name):
+            part = self.rows_of(name, [(folder, files)])
+            touched = part.select("id", F.col("_metadata.file_path").alias("file")).join(changed, "id", "left_semi")
+            touched = {file_name(r.file) for r in touched.select("file").distinct().collect()}  # names only, as many as files
+            if not touched:
+                kept.append((folder, files))
+                continue
+            every = [file_name(f) for f in part.inputFiles()]
+            rest = [f for f in every if f not in touched]
+            kept += [(folder, rest)] if rest else []
+            replaced.append((folder, sorted(touched) if rest else files))
+        if replaced:
+            self.rows_of(name, replaced).join(changed, "id", "left_anti").write.mode("errorifexists").parquet(f"{path}/kept")
+            kept.append((f"{path}/kept", None))
+        return Ledger(self.spark, self.root, {**self.versions, name: [*kept, (f"{path}/changed", None)]})
+
+    def unshared(self, name: str, other: "Ledger") -> DataFrame:
+        """Rows of table ``name`` in files that the ledger ``other`` doesn't have."""
+        if self.parts(name) == other.parts(name):
+            return self.rows_of(name, [])
+        theirs = {file_name(f) for f in getattr(other, name).inputFiles()}
+        found = []
+        for folder, files in self.parts(name):
+            every = [file_name(f) for f in self.rows_of(name, [(folder, files)]).inputFiles()]
+            own = [f for f in every if f not in theirs]
+            found += [(folder, files if len(own) == len(every) else own)] if own else []
+        return self.rows_of(name, found)
 
     def unique_payments(self) -> DataFrame:
         """Posted payments with redelivered copies removed (copies share their id)."""
