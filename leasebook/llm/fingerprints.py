@@ -96,7 +96,8 @@ def differing_digests(ours: Column, theirs: Column, our_cells: Column, their_cel
 
     The fixed-size sketches are tried first. If too much differs for them, both sets are
     dealt into small groups by digest, and each group is sketched anew, larger after every
-    failure. The work so grows with the number of paragraphs, also for very long texts.
+    failure. The work so grows with the number of paragraphs, also for very long texts. A group
+    that fails in the largest sketch is compared as it is.
     """
     width = F.lit(WIDTH)
     small = peeled(subtracted(our_cells, their_cells), width, F.lit(WIDTH * len(SHIFTS) // 2))
@@ -109,8 +110,9 @@ def differing_digests(ours: Column, theirs: Column, our_cells: Column, their_cel
             part(p.ours, i).alias("ours"), part(p.theirs, i).alias("theirs")))))
 
     def group_digests(pair: Column) -> Column:
-        return F.aggregate(F.array(*map(F.lit, WIDTHS)), F.lit(None).cast("array<bigint>"), lambda found, w: F.coalesce(
+        found = F.aggregate(F.array(*map(F.lit, WIDTHS)), F.lit(None).cast("array<bigint>"), lambda found, w: F.coalesce(
             found, peeled(subtracted(sketch(pair.ours, w), sketch(pair.theirs, w)), w, F.size(pair.ours) + F.size(pair.theirs))))
+        return F.coalesce(found, F.concat(F.array_except(pair.ours, pair.theirs), F.array_except(pair.theirs, pair.ours)))
 
     groups = F.sqrt((F.size(ours) + F.size(theirs)) / GROUP)  # two deals of so many ways
     whole = F.array(F.struct(ours.alias("ours"), theirs.alias("theirs")))

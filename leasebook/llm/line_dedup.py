@@ -10,7 +10,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasebook.llm.tables import corpus_table, document_key, expand_texts, stored
+from leasebook.llm.tables import corpus_table, document_key, expand_texts
+from leasebook.sources.stored import stored
 
 WINDOW = 2
 ALONE_BYTES = 20  # a shorter line, such as a closing bracket, is a repeat only beside another
@@ -95,9 +96,9 @@ def with_unique_lines(documents: DataFrame) -> DataFrame:
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """Documents without repeated lines, columns unchanged; those with nothing left are dropped."""
-    cut = with_unique_lines(documents)
+    cut = with_unique_lines(documents.select("doc_id", "text", F.struct("*").alias("row")))
     return (cut.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S"))
-            .select(*[F.col(f"`{c}`") for c in documents.columns]))
+            .select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in documents.columns]))
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasebook.llm.tables import corpus_table, expand_texts, stored
+from leasebook.llm.tables import corpus_table, expand_texts
+from leasebook.sources.stored import stored
 
 FREQUENT = 224  # words with a class of their own
 CLASSES = 256  # the other classes are shared by all rarer words, by hash
@@ -237,10 +238,10 @@ def scored_documents(documents: DataFrame) -> DataFrame:
             yield pd.concat(scores)
 
     carried = [F.col(f"`{c}`") for c in documents.columns if c not in ("n_words", "log_likelihood")]
-    scored = documents.select(*carried, score("text").alias("text_score"), text_key().alias("text_key"))
+    scored = documents.select(F.struct(*carried).alias("row"), score("text").alias("text_score"), text_key().alias("text_key"))
     within_classes = F.coalesce(F.col("text_score.n_rare") * F.col("mean_log"), F.lit(0.0))
     return scored.join(rare_word_logs(documents, counts, frequent), "text_key", "left").select(
-        *carried, "text_score.n_words", (F.col("text_score.class_logs") + within_classes).alias("log_likelihood"))
+        "row.*", "text_score.n_words", (F.col("text_score.class_logs") + within_classes).alias("log_likelihood"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

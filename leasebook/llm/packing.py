@@ -12,7 +12,8 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leasebook.llm.tables import corpus_table, expand_texts, stored
+from leasebook.llm.tables import corpus_table, expand_texts
+from leasebook.sources.stored import stored
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 0

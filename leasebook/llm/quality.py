@@ -7,15 +7,17 @@ document is dropped when a measure lies far outside of that.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leasebook.llm.tables import corpus_table, stored
+from leasebook.llm.tables import corpus_table
+from leasebook.sources.stored import stored
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
@@ -37,6 +39,8 @@ MEASURES = {
     "word_length": ("try_divide(word_chars, n_words)", 0.9, 0.4),
 }
 SPREADS = 2.0  # allowed distance above the upper quantile, in distances from the median to it
+STEP = 1.01  # quantiles are right within one per cent
+SMALLEST = 1e-6  # what is less counts as zero
 EVEN_GROUP = 200  # documents at which a group's own limit counts as much as that of the larger group around it
 
 CAPITAL = re.compile(r"[A-ZÀ-ÖØ-Þ]")
@@ -90,34 +94,38 @@ def measured(text: Column) -> Column:
 def usual_ranges(documents: DataFrame) -> DataFrame:
     """Highest accepted value of each measure, per ``lang`` and ``source``.
 
-    One KLL sketch per measure and group is filled next to the data; sketches of sources
-    merge into those of languages, and these into one of all documents, without reading the
-    documents again. The more documents a group has, the more its own limit counts beside that
-    of the larger group. Returns a row per group found, with columns ``most_<measure>``.
+    A sketch counts the values of a measure in a group by their magnitude, in steps of ``STEP``.
+    Such counts add up: sketches of sources merge into those of languages, and these into one of
+    all documents, without reading the documents again, and the result is always the same. The more
+    documents a group has, the more its own limit counts beside that of the larger group. Returns a
+    row per group found, with columns ``most_<measure>``.
     """
-    groups = documents.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(F.expr(value).cast("double")).alias(name)
-                                   for name, (value, _, _) in MEASURES.items()])
-    groups = stored(groups, "quality-sketches")
+    values = F.array(*[F.struct(F.lit(name).alias("measure"), F.expr(value).cast("double").alias("value")) for name, (value, _, _) in MEASURES.items()])
+    magnitude = F.when(F.col("value") > SMALLEST, F.ceil(F.log("value") / math.log(STEP))).otherwise(F.lit(None)).alias("magnitude")
+    sketches = stored(documents.select("lang", "source", F.inline(values)).groupBy("lang", "source", "measure", magnitude).agg(
+        F.count("*").alias("n")), "quality-sketches")
 
-    def merged(*keys: str) -> DataFrame:
-        return groups.groupBy(*keys).agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES])
+    def limits(prefix: str, *keys: str) -> DataFrame:
+        """A row per group with its weight and its own limit for each measure."""
+        merged = sketches.groupBy(*keys, "measure", "magnitude").agg(F.sum("n").alias("n"))
+        whole = Window.partitionBy(*keys, "measure")  # a sketch has some hundred rows at most
+        ranked = merged.withColumn("up_to", F.sum("n").over(whole.orderBy("magnitude"))).withColumn("n", F.sum("n").over(whole))
+        value = F.coalesce(F.pow(F.lit(STEP), F.col("magnitude")), F.lit(0.0))
 
-    def limits(prefix: str) -> list[Column]:
-        quantile = lambda m, q: F.kll_sketch_get_quantile_double(m, F.lit(q))
-        own = F.col("n") / (F.col("n") + EVEN_GROUP)
-        return [own.alias(f"{prefix}_weight"), *[
-            (quantile(m, upper) + guard + SPREADS * (quantile(m, upper) - quantile(m, 0.5))).alias(f"{prefix}_{m}")
-            for m, (_, upper, guard) in MEASURES.items()]]
+        def limit(name: str, upper: float, guard: float) -> Column:
+            quantile = lambda q: F.min(F.when((F.col("measure") == name) & (F.col("up_to") >= q * F.col("n")), value))
+            return (quantile(upper) + guard + SPREADS * (quantile(upper) - quantile(0.5))).alias(f"{prefix}_{name}")
+
+        weight = (F.max("n") / (F.max("n") + EVEN_GROUP)).alias(f"{prefix}_weight")
+        return ranked.groupBy(*keys).agg(weight, *[limit(name, upper, guard) for name, (_, upper, guard) in MEASURES.items()])
 
     def blended(prefix: str, around: Column, measure: str) -> Column:
         weight = F.col(f"{prefix}_weight")
         return weight * F.col(f"{prefix}_{measure}") + (1 - weight) * around
 
-    by_source = groups.select("lang", "source", *limits("source"))
-    by_language = merged("lang").select(F.col("lang").alias("of_lang"), *limits("lang"))
-    return (by_source.join(by_language, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
-            .join(F.broadcast(merged().select(*limits("all"))), how="left")  # a single row
+    by_language = limits("lang", "lang").withColumnRenamed("lang", "of_lang")
+    return (limits("source", "lang", "source").join(by_language, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
+            .join(F.broadcast(limits("all")), how="left")  # a single row
             .select("lang", "source", *[blended("source", blended("lang", F.col(f"all_{m}"), m), m).alias(f"most_{m}")
                                         for m in MEASURES]))
 

@@ -11,8 +11,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasebook.llm.components import connected_components
-from leasebook.llm.tables import corpus_table, document_key, stored
+from leasebook.functions.components import connected_components
+from leasebook.llm.tables import corpus_table, document_key
+from leasebook.sources.stored import stored
 
 BITS = 64
 SHINGLE_WORDS = 4

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasebook.llm.tables import stored
+from leasebook.sources.stored import stored
 
 MIN_CHARS = 6
 MIN_COUNT = 5
@@ -29,7 +29,7 @@ LETTERS = 32  # coordinates; letters whose code points agree in the last five bi
 CELL = 8192  # words dealt to a task together, about
 SAMPLE = 50_000  # words that the upper trees are cut by; they set the sizes of cells, not what is found
 LEAF = 256
-HELD = 200_000  # words counted in memory before they are handed on
+HELD = 100_000  # words counted in memory before they are handed on
 PAIRS = 1 << 22  # letters compared at once
 
 ASCII_LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))

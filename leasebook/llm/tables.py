@@ -1,8 +1,7 @@
-"""Reading the corpus tables, and intermediate tables in the folder all executors share."""
+"""Reading the corpus tables, and making several rows of a text."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -11,32 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leasebook.session import checkpoint_root
-
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def new_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder name in the shared checkpoint folder, removed when the application ends."""
-    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
-    return path
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared folder and return the table read back.
-
-    Unlike ``checkpoint()`` this computes the rows a single time, keeps columns prunable
-    and gives later joins real sizes. A lost executor loses nothing that was written.
-    """
-    path = new_folder(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def document_key(id_col: str = "doc_id", text_col: str = "text") -> F.Column:
     """Identity of a document: its id and a hash of its text.
 
