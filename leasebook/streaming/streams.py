@@ -1,4 +1,4 @@
-"""Structured Streaming jobs over the payment and posting-request streams.
+"""Structured Streaming jobs over the payment and posting-request streams. Posting itself is in ``postings``.
 
 Sources are Parquet folders read as file streams in arrival order. Every job writes
 through ``foreachBatch`` into folders keyed by the micro-batch id: a batch that is
@@ -15,17 +15,20 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leasebook.functions import rules as R
-from leasebook.operators.allocation import (ACC, fifo_allocations, invoice_queue, request_groups,
-                                           summarize_requests)
 from leasebook.schemas import SCHEMAS
 from leasebook.session import checkpoint_root
 from leasebook.sources.ledger import Ledger, is_directory, path_exists, table_path
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def stream_table(spark: SparkSession, path: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """A ledger table (one file, or a folder of parts landing over time) as a stream."""
     reader = spark.readStream.schema(SCHEMAS[name])
@@ -37,7 +40,7 @@ def stream_table(spark: SparkSession, path: str, name: str, files_per_trigger: i
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
-def _run_dir(spark: SparkSession, job: str, run_dir: str | None) -> str:
+def run_folder(spark: SparkSession, job: str, run_dir: str | None) -> str:
     return run_dir or os.path.join(checkpoint_root(spark), f"{job}-{uuid.uuid4().hex}")
 
 
@@ -94,21 +97,32 @@ def _latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "_batch")
 
 
-def _run(query_df: DataFrame, mode: str, sink, checkpoint: str) -> None:
-    """Run a stream until everything that has landed is processed.
+@contextmanager
+def state_settings(spark: SparkSession) -> Iterator[None]:
+    """Settings of the state of streams that are started inside.
 
-    A new stream gets one state partition per core of the cluster (the checkpoint keeps
-    that number on restarts); the stream works on a copy of the session settings taken
-    at start, so the caller's shuffle setting is restored right after.
+    State lies in RocksDB, so its size isn't bounded by memory. A new stream divides it into as many
+    parts as ``leasebook.streaming.partitions`` says, else one per core; the checkpoint keeps that number,
+    so set it for the largest cluster that the stream will need. A stream copies the session's settings at
+    its start, so they are put back right after.
     """
-    spark = query_df.sparkSession
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(max(1, spark.sparkContext.defaultParallelism)))
+    parts = spark.conf.get("leasebook.streaming.partitions", str(max(1, spark.sparkContext.defaultParallelism)))
+    settings = {"spark.sql.shuffle.partitions": parts, "spark.sql.streaming.stateStore.providerClass": ROCKSDB}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def _run(query_df: DataFrame, mode: str, sink, checkpoint: str) -> None:
+    """Run a stream until everything that has landed is processed."""
+    with state_settings(query_df.sparkSession):
         q = (query_df.writeStream.outputMode(mode).foreachBatch(sink)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
     q.awaitTermination()
 
 
@@ -141,7 +155,7 @@ def run_cash_by_month(spark: SparkSession, source: str, root: str, run_dir: str,
 
 def cash_by_month_stream(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     """Cash received per building and +07:00 month, late-recorded payments in their paid month."""
-    return run_cash_by_month(spark, table_path(root, "payments"), root, _run_dir(spark, "cash-by-month", run_dir))
+    return run_cash_by_month(spark, table_path(root, "payments"), root, run_folder(spark, "cash-by-month", run_dir))
 
 
 # ---------------------------------------------------------------- invoice paid sync
@@ -185,7 +199,7 @@ def run_paid_sync(spark: SparkSession, source: str, root: str, run_dir: str,
 
 def invoice_paid_sync_stream(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     """Invoice paid amount and status kept in step with the payment stream."""
-    return run_paid_sync(spark, table_path(root, "payments"), root, _run_dir(spark, "paid-sync", run_dir))
+    return run_paid_sync(spark, table_path(root, "payments"), root, run_folder(spark, "paid-sync", run_dir))
 
 
 # ---------------------------------------------------------------- request de-duplication
@@ -217,171 +231,4 @@ def run_request_dedupe(spark: SparkSession, source: str, run_dir: str,
 def payment_request_dedupe_stream(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     """One row per request key: its first arrival, arrivals and distinct ids."""
     return run_request_dedupe(spark, table_path(root, "payment_batches"),
-                              _run_dir(spark, "request-dedupe", run_dir))
-
-
-# ---------------------------------------------------------------- posting stream
-
-POSTED_SCHEMA = ("batch_id string, idempotency_key string, status string, reason string, group_id string, "
-                 "group_type string, money decimal(24,2), cash_amount decimal(14,2), "
-                 "transfer_amount decimal(14,2), paid_at timestamp, created_at timestamp, "
-                 "m_lo decimal(24,2), m_hi decimal(24,2)")
-
-
-class PostingStream:
-    """Posts requests micro-batch by micro-batch with the batch posting rules.
-
-    Redelivered copies are dropped by Spark's keyed de-duplication state. The request book lives in the run folder:
-    ``requests/batch=N`` holds every distinct request of batch N with its verdict
-    and, for posted ones, its cumulative money interval in its group. A batch looks
-    up earlier posted rows only for the keys and groups it carries, so each request
-    is judged exactly as in one run over the whole table.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, run_dir: str):
-        self.spark = spark
-        self.root = root
-        self.run_dir = run_dir
-        self.led = Ledger.of(spark, root)
-        self.requests_dir = os.path.join(run_dir, "requests")
-        self.alloc_dir = os.path.join(run_dir, "allocations")
-        self.payments_dir = os.path.join(run_dir, "payments")
-        self.credits_dir = os.path.join(run_dir, "customer_credits")
-        self.quarantine_dir = os.path.join(run_dir, "quarantine")
-
-    def _earlier(self, batch_id: int) -> DataFrame:
-        return _read_batches(self.spark, self.requests_dir, POSTED_SCHEMA).where(F.col("_batch") < batch_id)
-
-    def post(self, df: DataFrame, batch_id: int) -> None:
-        """Judge and post one micro-batch of requests; writes its folder of the request book."""
-        spark, led = self.spark, self.led
-        earlier = self._earlier(batch_id).where(F.col("status") == "accepted")
-        fresh = df.dropDuplicates(["id"])
-        inv = led.invoices.select(F.col("id").alias("_aid"), F.col("status").alias("_astatus"),
-                                  F.col("record_id").alias("_arec"))
-        recs = led.monthly_room_records.select(F.col("id").alias("_arec"), "lease_id")
-        r = (fresh.join(inv, fresh.invoice_id == inv._aid, "left").join(recs, "_arec", "left")
-             .withColumn("money", (F.col("cash_amount") + F.col("transfer_amount")).cast(ACC))
-             .withColumn("_money_ok", F.coalesce((F.col("cash_amount") >= 0) & (F.col("transfer_amount") >= 0)
-                                                 & (F.col("money") > 0), F.lit(False)))
-             .withColumn("_anchor_ok", F.col("_aid").isNotNull() & (F.col("_astatus") != "cancelled")))
-        keys_now = fresh.where(F.col("idempotency_key").isNotNull()).select("idempotency_key").distinct()
-        posted_keys = (earlier.where(F.col("idempotency_key").isNotNull()).select("idempotency_key")
-                       .join(keys_now, "idempotency_key", "left_semi").distinct()
-                       .withColumn("_posted_before", F.lit(True)))
-        first_now = (r.where(F.col("_money_ok") & F.col("_anchor_ok") & F.col("idempotency_key").isNotNull())
-                     .groupBy("idempotency_key").agg(F.min(F.struct("created_at", "id")).alias("_first")))
-        spread = F.coalesce(F.col("idempotency_key"), F.concat(F.lit("\u0000id:"), F.col("id")))
-        r = (r.join(posted_keys.withColumnRenamed("idempotency_key", "_pkey"), spread == F.col("_pkey"), "left")
-             .join(first_now.withColumnRenamed("idempotency_key", "_fkey"), spread == F.col("_fkey"), "left")
-             .drop("_pkey", "_fkey"))
-        replay = F.coalesce("_posted_before", F.lit(False)) | (
-            F.col("_first").isNotNull() & (F.struct("created_at", "id") > F.col("_first")))
-        r = (r.withColumn("status", F.when(~F.col("_money_ok"), F.lit("rejected")).when(replay, F.lit("replay"))
-                          .when(~F.col("_anchor_ok"), F.lit("rejected")).otherwise(F.lit("accepted")))
-             .withColumn("reason", F.when(~F.col("_money_ok"), F.lit("no_money")).when(replay, F.lit(None))
-                         .when(F.col("_aid").isNull(), F.lit("anchor_missing"))
-                         .when(F.col("_astatus") == "cancelled", F.lit("anchor_cancelled")))
-             .withColumn("group_id", F.when(F.col("_aid").isNotNull(), F.coalesce("lease_id", "invoice_id")))
-             .withColumn("group_type", F.when(F.col("_aid").isNotNull(), F.when(
-                 F.col("lease_id").isNotNull(), F.lit("lease")).otherwise(F.lit("invoice")))))
-        groups_now = r.where(F.col("status") == "accepted").select("group_type", "group_id").distinct()
-        before = (earlier.join(groups_now, ["group_type", "group_id"], "left_semi")
-                  .groupBy("group_type", "group_id").agg(F.max("m_hi").cast(ACC).alias("_offset")))
-        w = (Window.partitionBy("group_type", "group_id").orderBy("created_at", "id")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        posted = (r.where(F.col("status") == "accepted").join(before, ["group_type", "group_id"], "left")
-                  .withColumn("m_hi", (F.coalesce("_offset", F.lit(0)) + F.sum("money").over(w)).cast(ACC))
-                  .withColumn("m_lo", (F.col("m_hi") - F.col("money")).cast(ACC))
-                  .select(F.col("id").alias("_pid"), "m_lo", "m_hi"))
-        out = (r.join(posted, r.id == posted._pid, "left")
-               .select(F.col("id").alias("batch_id"), "idempotency_key", "status", "reason", "group_id",
-                       "group_type", "money", "cash_amount", "transfer_amount", "paid_at", "created_at",
-                       "m_lo", "m_hi"))
-        target = _write_batch(out, self.requests_dir, batch_id)
-        book = spark.read.parquet(target)
-        written = book.where(F.col("status") == "accepted")
-        start = written.groupBy("group_type", "group_id").agg(F.min("m_lo").alias("start"))
-        queue = invoice_queue(led, start)
-        alloc = fifo_allocations(queue, written, start)
-        saved = spark.read.parquet(_write_batch(alloc, self.alloc_dir, batch_id))
-        payments = (saved.join(written.select("batch_id", "paid_at"), "batch_id")
-                    .select(F.sha2(F.concat_ws("|", "batch_id", "invoice_id", "method"), 256).alias("id"),
-                            "invoice_id", "batch_id", F.col("allocated_amount").alias("amount"), "paid_at", "method"))
-        _write_batch(payments.drop("_batch"), self.payments_dir, batch_id)
-        totals = queue.groupBy("group_type", "group_id").agg(F.sum("open").cast(ACC).alias("c_total"))
-        z = F.lit(0).cast(ACC)
-        credits = (written.join(totals, ["group_type", "group_id"], "left")
-                   .withColumn("excess", F.greatest(z, F.col("m_hi") - F.greatest(
-                       F.col("m_lo"), F.coalesce("c_total", z))))
-                   .where(F.col("excess") > 0)
-                   .select(F.col("batch_id").alias("payment_batch_id"),
-                           F.when(F.col("group_type") == "lease", F.col("group_id")).alias("lease_id"),
-                           R.money("excess").alias("amount"), R.money("excess").alias("remaining_amount")))
-        _write_batch(credits, self.credits_dir, batch_id)
-        _write_batch(book.where(F.col("status") == "rejected").select("batch_id", "reason"),
-                     self.quarantine_dir, batch_id)
-
-    def run(self, source: str, files_per_trigger: int | None = None) -> None:
-        """Process every request that has landed (resumes from the checkpoint)."""
-        requests = (stream_table(self.spark, source, "payment_batches", files_per_trigger)
-                    .dropDuplicates(["id"]))
-        _run(requests, "append", self.post, os.path.join(self.run_dir, "checkpoint"))
-
-    def requests(self) -> DataFrame:
-        """Every distinct request seen so far with its verdict and money interval."""
-        return _read_batches(self.spark, self.requests_dir, POSTED_SCHEMA).drop("_batch")
-
-    def allocations(self) -> DataFrame:
-        """Allocation rows (request, invoice, method, amount) posted so far."""
-        return _read_batches(self.spark, self.alloc_dir,
-                             "batch_id string, invoice_id string, method string, allocated_amount decimal(14,2)"
-                             ).drop("_batch")
-
-    def invoice_state(self) -> DataFrame:
-        """Invoices with paid amount, status and lock time after everything posted so far."""
-        pay = _read_batches(self.spark, self.payments_dir,
-                            "id string, invoice_id string, batch_id string, amount decimal(14,2), "
-                            "paid_at timestamp, method string")
-        moved = pay.groupBy("invoice_id").agg(F.sum("amount").alias("_add"), F.min("paid_at").alias("_first"))
-        inv = self.led.invoices.join(moved.withColumnRenamed("invoice_id", "id"), "id", "left")
-        new_paid = F.col("paid_amount") + F.coalesce("_add", R.zero_money())
-        return (inv.withColumn("status", F.when(F.col("_add").isNull(), F.col("status"))
-                               .when(new_paid >= F.col("total_amount"), F.lit("paid")).otherwise(F.lit("partial")))
-                .withColumn("locked_at", F.coalesce("locked_at", "_first"))
-                .withColumn("paid_amount", R.money(new_paid)).drop("_add", "_first"))
-
-    def summary(self) -> DataFrame:
-        """One summary row per distinct request, as the batch posting reports it."""
-        reqs = self.requests()
-        summary = summarize_requests(reqs, invoice_queue(self.led, request_groups(reqs)))
-        return summary.select("batch_id", "idempotency_key", "status", "allocated", "credit_applied", "excess",
-                              "remaining")
-
-    def balances(self) -> DataFrame:
-        """Final open balance and unused credit per group touched by a posted request."""
-        reqs = self.requests().where(F.col("status") == "accepted")
-        queue = invoice_queue(self.led, request_groups(reqs))
-        totals = queue.groupBy("group_type", "group_id").agg(F.sum("open").cast(ACC).alias("c_total"))
-        acc = reqs.groupBy("group_type", "group_id").agg(
-            F.sum("money").cast(ACC).alias("m"), F.count(F.lit(1)).alias("requests"),
-            F.max("paid_at").alias("last_paid_at"))
-        z = F.lit(0).cast(ACC)
-        out = acc.join(totals, ["group_type", "group_id"], "left").withColumn("c_total", F.coalesce("c_total", z))
-        return out.select("group_id", R.money(F.greatest(z, F.col("c_total") - F.col("m"))).alias("open"),
-                          R.money(F.greatest(z, F.col("m") - F.col("c_total"))).alias("credit"),
-                          F.col("requests").cast("bigint"), "last_paid_at")
-
-
-def live_lease_balance_stream(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
-    """Balance per lease maintained while posting requests stream in (final state)."""
-    stream = PostingStream(spark, root, _run_dir(spark, "posting", run_dir))
-    stream.run(table_path(root, "payment_batches"))
-    return stream.balances()
-
-
-def payment_batch_posting_stream(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
-    """Posting requests posted as a stream; one summary per distinct request."""
-    stream = PostingStream(spark, root, _run_dir(spark, "posting", run_dir))
-    stream.run(table_path(root, "payment_batches"))
-    return stream.summary()
+                              run_folder(spark, "request-dedupe", run_dir))

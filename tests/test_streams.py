@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from leasebook.operators import allocation, reports
 from leasebook.sources.ledger import read_table
-from leasebook.streaming import streams
+from leasebook.schemas import SCHEMAS
+from leasebook.streaming import postings, streams
+from tests.ledger_builder import d, m, ts, write_ledger
 
 
 def land_in_order(spark, root: str, name: str, parts: int) -> tuple[str, list[str]]:
@@ -44,9 +46,9 @@ def test_posting_stream_restart_equals_batch(spark, data_dir):
     landing = tempfile.mkdtemp(prefix="landing-")
     run_dir = tempfile.mkdtemp(prefix="posting-run-")
     deliver(files[:3], landing)
-    streams.PostingStream(spark, root, run_dir).run(landing, files_per_trigger=1)
+    postings.PostingStream(spark, root, run_dir).run(landing, files_per_trigger=1)
     deliver(files[3:], landing)
-    stream = streams.PostingStream(spark, root, run_dir)
+    stream = postings.PostingStream(spark, root, run_dir)
     stream.run(landing, files_per_trigger=1)
     cols = ["batch_id", "status", "allocated", "credit_applied", "excess", "remaining"]
     batch = allocation.payment_batch_posting(spark, root).select(*cols)
@@ -92,7 +94,7 @@ def test_request_dedupe_stream_one_row_per_key(spark, data_dir):
 
 def test_live_balance_equals_batch(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
-    got = streams.live_lease_balance_stream(spark, root, tempfile.mkdtemp(prefix="live-run-"))
+    got = postings.live_lease_balance_stream(spark, root, tempfile.mkdtemp(prefix="live-run-"))
     from leasebook.sources.ledger import Ledger
     want = allocation.live_lease_balance(Ledger(spark, root))
     assert want.exceptAll(got).count() == 0 and got.exceptAll(want).count() == 0
@@ -112,3 +114,34 @@ def test_rerun_batch_adds_an_attempt_and_is_read_once(spark):
     got = streams._read_batches(spark, folder, "k string, v int")
     assert sorted((r.k, r.v, r._batch) for r in got.collect()) == [("a", 1, 0), ("a", 1, 1), ("b", 2, 0)]
     assert len(os.listdir(os.path.join(folder, "batch=0"))) == 2
+
+
+def test_invoices_change_between_runs(spark, ledger_dir):
+    """A made-up lease overpays; then what was posted is merged, and another invoice arrives."""
+    def land(folder: str, name: str, rows: list[dict]) -> str:
+        fields = SCHEMAS[name]
+        spark.createDataFrame([tuple(r.get(f.name) for f in fields.fields) for r in rows], fields).coalesce(1).write.mode("append").parquet(folder)
+        return folder
+
+    def request(n: int, amount: int) -> dict:
+        return {"id": f"r{n}", "invoice_id": "a", "cash_amount": m(amount), "transfer_amount": m(0), "created_at": ts(f"2026-10-2{n}T00:00:00"),
+                "idempotency_key": f"k{n}", "paid_at": ts("2026-10-20T00:00:00")}
+
+    def invoice(name: str, total: int, paid: int) -> dict:
+        return {"id": name, "record_id": "rec", "status": "paid" if paid else "unpaid", "total_amount": m(total), "paid_amount": m(paid),
+                "issued_at": ts("2026-10-01T00:00:00"), "created_at": ts("2026-10-01T00:00:00")}
+
+    root = write_ledger(spark, f"{ledger_dir}/ledger", {"monthly_room_records": [{"id": "rec", "lease_id": "lease", "period_start": d("2026-10-01")}]})
+    stored = {"id": "old", "payable_type": "credit", "lease_id": "lease", "amount": m(30), "paid_amount": m(10), "created_at": ts("2026-01-01T00:00:00")}
+    folders = [land(f"{ledger_dir}/requests", "payment_batches", [request(1, 130)]), None, land(f"{ledger_dir}/invoices", "invoices", [invoice("a", 100, 0)]),
+               land(f"{ledger_dir}/payables", "payables", [stored])]
+    postings.PostingStream(spark, root, f"{ledger_dir}/run").run(*folders)
+    land(folders[2], "invoices", [invoice("a", 100, 100), invoice("b", 70, 0)])
+    land(folders[0], "payment_batches", [request(1, 130), request(2, 15)])
+    stream = postings.PostingStream(spark, root, f"{ledger_dir}/run")
+    stream.run(*folders)
+    rows = [(r.batch_id, r.allocated, r.credit_applied, r.excess, r.remaining) for r in stream.summary().orderBy("batch_id").collect()]
+    assert rows == [("r1", m(80), m(20), m(50), m(0)), ("r2", m(15), m(50), m(0), m(5))]
+    assert {(p.batch_id, p.invoice_id, p.method, p.credit_id, p.amount) for p in stream.payments().collect()} == {
+        ("r1", "a", "other", "old", m(20)), ("r1", "a", "cash", None, m(80)), ("r2", "b", "other", "r1", m(50)), ("r2", "b", "cash", None, m(15))}
+    assert [(b.group_id, b.open, b.credit, b.requests) for b in stream.balances().collect()] == [("lease", m(5), m(0), 2)]
