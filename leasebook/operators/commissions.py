@@ -1,4 +1,4 @@
-"""Sales-agent commissions: calculation, listing, report, leaderboard and payment checks.
+"""Sales-agent commissions: calculation, listing, report and leaderboard.
 
 A commission is one twelfth of the monthly rent per full 30 days of contract,
 computed by exact decimal division and rounded half up to two places.
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from leasebook.functions import rules as R
 from leasebook.functions.plan import broadcast_if_small
-from leasebook.operators.leases import AS_OF
 from leasebook.schemas import PERCENT, TOTAL
 from leasebook.sources.ledger import Ledger
 
@@ -123,37 +122,6 @@ def building_agent_leaderboard(spark: SparkSession, root: str) -> DataFrame:
         *[R.total(F.coalesce(c, F.lit(0))).cast(TOTAL).alias(c) for c in ("total", "paid", "due")])
 
 
-def commission_payment_check(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    """Verdicts on three requests per commission: pay what is due, cancel, recalculate.
-
-    Pay: the amount must be positive and within what is due. Cancel: needs a reason
-    and a commission not fully paid. Recalculate on the actual contract end (early
-    termination shortens the term): a paid commission is immutable, the new amount
-    may not fall below what is paid, and the agent must still be active.
-    """
-    led = Ledger.of(spark, root)
-    c = commissions_frame(led.leases, led.sales_agents)
-    due = R.non_negative(F.col("amount") - F.col("paid"))
-    actual_end = F.when((F.col("lease_status") == "terminated") & F.col("ended_at").isNotNull()
-                        & (F.col("ended_at") < F.col("end_date")), F.col("ended_at")).otherwise(F.col("end_date"))
-    new_months = F.floor(F.datediff(actual_end, "start_date") / DAYS_PER_COMMISSION_MONTH)
-    new_amount = R.money(F.round(F.col("monthly_rent") * new_months / F.lit(12), 2))
-    fully_paid = (F.col("amount") > 0) & (F.col("paid") >= F.col("amount"))
-    pay = (F.when(due <= 0, F.lit("nothing_due")).when(F.col("status") == "cancelled", F.lit("cancelled"))
-           .otherwise(F.lit("ok")))
-    cancel = (F.when(F.col("status") == "cancelled", F.lit("already_cancelled"))
-              .when(fully_paid, F.lit("fully_paid")).otherwise(F.lit("ok")))
-    recalc = (F.when(F.col("status") == "paid", F.lit("paid_immutable"))
-              .when(F.col("_new") < F.col("paid"), F.lit("below_paid"))
-              .when(F.coalesce(F.col("agent_status"), F.lit("")) != "active", F.lit("agent_inactive"))
-              .when(F.col("_new") == F.col("amount"), F.lit("unchanged"))
-              .otherwise(F.lit("ok")))
-    return (c.withColumn("_new", new_amount)
-            .select("lease_id", "sales_agent_id", "amount", "paid", R.money(due).alias("due"),
-                    pay.alias("pay_verdict"), cancel.alias("cancel_verdict"),
-                    F.col("_new").alias("recalculated_amount"), recalc.alias("recalc_verdict")))
-
-
 # ---------------------------------------------------------------- the same results stated in SQL
 
 _COMMISSIONS = """

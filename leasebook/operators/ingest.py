@@ -259,6 +259,25 @@ def document_counts_frame(attachments: DataFrame, owners: DataFrame, entity_type
                     F.coalesce(F.col("_list.file_path"), F.array().cast("array<string>")).alias("files")))
 
 
+def document_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How many different documents each tenant and lease has, and their files in order of display.
+
+    Attachments of type legacy are the single file that an owner had before; it comes first and
+    counts once if it is attached as well. Owners without documents have 0.
+    """
+    led = Ledger.of(spark, root)
+    legacy = F.col("document_type") == "legacy"
+    single = led.document_attachments.where(legacy & (F.trim("file_path") != "")).groupBy("entity_type", F.col("entity_id").alias("id")).agg(
+        F.min("file_path").alias("legacy_path"))
+    attached = led.document_attachments.where(~F.coalesce(legacy, F.lit(False)))
+
+    def counted(kind: str, owners: DataFrame) -> DataFrame:
+        owners = owners.select("id").join(single.where(F.col("entity_type") == kind).drop("entity_type"), "id", "left")
+        return document_counts_frame(attached, owners, kind)
+
+    return counted("tenant", led.tenants).unionByName(counted("lease", led.leases))
+
+
 # ---------------------------------------------------------------- the same results stated in SQL
 
 ROOM_CATALOG_SEED_SQL = """

@@ -7,7 +7,9 @@ rule names the reason, and writes become new versions of the affected tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leasebook.functions import rules as R
@@ -15,6 +17,7 @@ from leasebook.functions.plan import broadcast_if_small, rank_within
 from leasebook.operators.cycles import previous_month_records, with_carried_debt
 from leasebook.operators.reports import PERIOD, live_invoices, record_periods
 from leasebook.schemas import QUANTITY, RATE, READING
+from leasebook.session import checkpoint_root
 from leasebook.sources.ledger import Ledger, payment_totals, update_by_key
 
 # The eight invoice item types, in display order.
@@ -382,8 +385,9 @@ def issue_verdicts(led: Ledger, requests: DataFrame) -> DataFrame:
     suffix = F.upper(F.substring(F.sha2(F.concat_ws("|", "record_id", "invoice_type", "period", "_before"), 256), 1, 6))
     new_number = F.concat_ws("-", F.col("property_code"), F.regexp_replace("period", "-", ""),
                              F.col("room_number"), suffix)
+    given = [c for c in ("request_id", "created_at") if c in requests.columns]
     return req.select(
-        "property_id", "period", "room_id", "invoice_type", "items", "record_id", "cov_start", "cov_end",
+        *given, "property_id", "period", "room_id", "invoice_type", "items", "record_id", "cov_start", "cov_end",
         F.coalesce("due_date", "record_due").alias("due_date"), "reason",
         F.when(F.col("reason").isNotNull(), F.lit("rejected"))
         .when(reuse, F.lit("reuse")).otherwise(F.lit("create")).alias("action"),
@@ -404,36 +408,65 @@ def invoice_issue_verdicts(spark: SparkSession, root: str, period: str = PERIOD)
                     "invoice_id", "invoice_number", "total_amount")
 
 
-def invoice_issue(spark: SparkSession, root: str, period: str = PERIOD) -> DataFrame:
-    """Issue result per request: verdict, invoice number, total and the requested line items."""
-    led = Ledger.of(spark, root)
-    v = issue_verdicts(led, default_issue_requests(led, period))
+def submitted_issue_requests(led: Ledger) -> DataFrame:
+    """The requests to issue an invoice that were submitted, each id once."""
+    return led.ledger_requests.where("request_type = 'invoice'").dropDuplicates(["id"]).select(
+        F.col("id").alias("request_id"), "created_at", "property_id", "period", "room_id", "invoice_type",
+        F.array_distinct("item_types").alias("items"), "due_date", "coverage_start", "coverage_end")
+
+
+def issue_in_order(led: Ledger, requests: DataFrame, out: str) -> Ledger:
+    """Issue submitted requests so that each meets the invoices of earlier ones for its room and period.
+
+    The first request of every room and period forms the first round, the second ones the next, and
+    so on: there are as many rounds as one room has requests for a month. Verdicts of all rounds are
+    under ``out``/round=*/verdicts.
+    """
+    order = Window.partitionBy("property_id", "period", "room_id").orderBy("created_at", "request_id")
+    requests.withColumn("round", F.row_number().over(order)).write.mode("errorifexists").parquet(f"{out}/requests")
+    dealt = led.spark.read.parquet(f"{out}/requests")
+    for number in range(1, (dealt.agg(F.max("round")).first()[0] or 0) + 1):
+        led = issue_invoices(led, dealt.where(F.col("round") == number).drop("round"), f"{out}/round={number}")
+    return led
+
+
+def invoice_issue(spark: SparkSession, root: str) -> DataFrame:
+    """Issue all submitted invoice requests: verdict, invoice number, total and the requested line items of each.
+
+    The ledger afterwards is written to a new folder under the shared checkpoint folder.
+    """
+    led, out = Ledger.of(spark, root), f"{checkpoint_root(spark)}/invoice-requests-{uuid.uuid4().hex}"
+    issue_in_order(led, submitted_issue_requests(led), out)
     lines = F.when(F.col("reason").isNull(),
                    F.filter(record_item_array(), lambda it: F.array_contains(F.col("items"), it["item_type"])))
-    return v.select("property_id", "period", "room_id", "record_id", "invoice_type", "reason", "action",
-                    "invoice_id", "invoice_number", "total_amount", lines.alias("lines"))
+    return spark.read.option("basePath", out).parquet(f"{out}/round=*/verdicts").select(
+        "request_id", "property_id", "period", "room_id", "record_id", "invoice_type", "reason", "action",
+        "invoice_id", "invoice_number", "total_amount", lines.alias("lines"))
 
 
-def issue_invoices(led: Ledger, requests: DataFrame, out: str, issued_at: str) -> Ledger:
+def issue_invoices(led: Ledger, requests: DataFrame, out: str, issued_at: str | None = None) -> Ledger:
     """Write what passing requests issue under ``out``: new or changed invoices, and their items.
 
+    New invoices are issued at ``issued_at``, or else when their request was created.
+
     A reused invoice keeps its number, if it has one, and takes the new total, dates and items. Returns the
     ledger with the next version of the invoices.
     """
     verdicts = f"{out}/verdicts"
     issue_verdicts(led, requests).write.mode("errorifexists").parquet(verdicts)
     passed = led.spark.read.parquet(verdicts).where(F.col("reason").isNull())
-    changes = passed.select(F.col("invoice_id").alias("id"), "action", "record_id", "property_id", "invoice_number", "invoice_type",
+    at = F.lit(issued_at).cast("timestamp") if issued_at else F.col("created_at")
+    changes = passed.select(F.col("invoice_id").alias("id"), at.alias("issued_at"), "action", "record_id", "property_id", "invoice_number", "invoice_type",
                             F.col("cov_start").alias("coverage_start"), F.col("cov_end").alias("coverage_end"), "due_date", "total_amount")
-    at = F.lit(issued_at).cast("timestamp")
     created = changes.where(F.col("action") == "create").drop("action").withColumns({
-        "issued_at": at, "created_at": at, "paid_amount": R.zero_money(), "status": F.lit("unpaid")})
+        "created_at": F.col("issued_at"), "paid_amount": R.zero_money(), "status": F.lit("unpaid")})
     reused = changes.where(F.col("action") == "reuse").select("id", "invoice_number", "coverage_start", "coverage_end", "due_date", "total_amount")
     items = passed.select("invoice_id", "items", F.explode(record_item_array()).alias("item"))
     (items.where(F.array_contains("items", F.col("item.item_type"))).select("invoice_id", "item.*")
      .write.mode("errorifexists").parquet(f"{out}/invoice_items"))
-    return led.with_version("invoices", update_by_key(led.invoices, reused).unionByName(created, allowMissingColumns=True),
-                            f"{out}/invoices")
+    # a reused invoice keeps its number and dates where the request brings none
+    reused = update_by_key(led.invoices.join(reused.select("id"), "id", "left_semi"), reused)
+    return led.with_changes("invoices", reused.unionByName(created, allowMissingColumns=True), f"{out}/invoices")
 
 
 # ---------------------------------------------------------------- the same results stated in SQL

@@ -11,10 +11,8 @@ from __future__ import annotations
 
 import sys
 import uuid
-from collections.abc import Iterator
 from decimal import ROUND_HALF_UP, Decimal
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +20,7 @@ from pyspark.sql import functions as F
 from leasebook.functions import rules as R
 from leasebook.functions.components import connected_components
 from leasebook.functions.plan import broadcast_if_small
+from leasebook.functions.replay import known, replayed
 from leasebook.operators.audits import change_log
 from leasebook.operators.cycles import cycles_frame
 from leasebook.operators.invoicing import deterministic_id
@@ -95,16 +94,19 @@ def replay_rows(led: Ledger, facts: DataFrame) -> DataFrame:
     return both.unionByName(asked, allowMissingColumns=True)
 
 
-def known(value) -> bool:
-    return value is not None and value == value  # pandas marks missing values as not equal to themselves
-
-
 class Rooms:
     """The records of a group of rooms, as the readings so far have left them."""
 
     def __init__(self):
         self.records: dict[str, dict] = {}
 
+    def take(self, row) -> dict | None:
+        """Apply a reading, or learn of a record, which come before all readings."""
+        if known(row.reading_id):
+            return self.apply(row)
+        self.records[row.record_id] = {c: getattr(row, c) for c in ("record_id", "created_at", *STATE)}
+        return None
+
     def start_reading(self, reading, record_id: str) -> tuple[Decimal, bool]:
         """Where the meter starts in the reading's cycle, and whether that is confirmed: at the end of the lease's record before."""
         earlier = [r for r in self.records.values() if r["lease_id"] == reading.new_lease_id and r["record_id"] != record_id
@@ -156,28 +158,10 @@ class Rooms:
             c: getattr(reading, c) for c in ("tenant_id", "cycle_number", "due_date", "rent", "service_fee", "invoice_id")}
 
 
-def replayed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replay sorted rows: the records of a group of rooms come before its readings."""
-    names = [column.split()[0] for column in RESULT.replace("\n", " ").split(", ")]
-    group, rooms = None, Rooms()
-    for batch in batches:
-        done = []
-        for row in batch.astype(object).itertuples(index=False):
-            if row.group != group:
-                group, rooms = row.group, Rooms()
-            if known(row.reading_id):
-                done.append(rooms.apply(row))
-            else:
-                rooms.records[row.record_id] = {c: getattr(row, c) for c in ("record_id", "created_at", *STATE)}
-        found = pd.DataFrame(done, columns=names, dtype=object)
-        yield found.where(found.notna(), None)
-
-
 def judged_readings(led: Ledger, facts: DataFrame) -> DataFrame:
     """Every reading with its reason for refusal, or the record as it left it."""
-    rows = replay_rows(led, facts)
-    rows = rows.repartition("group").sortWithinPartitions("group", F.col("reading_id").isNotNull(), "created_at", "reading_id")
-    return rows.mapInPandas(replayed, RESULT)
+    records_first = F.col("reading_id").isNotNull()
+    return replayed(replay_rows(led, facts), [records_first, "created_at", "reading_id"], Rooms, RESULT)
 
 
 def apply_readings(led: Ledger, out: str) -> Ledger:

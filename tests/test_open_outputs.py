@@ -8,8 +8,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from leasebook.operators import audits, commissions, ingest, invoicing
+from leasebook.operators import audits, commission_requests, ingest, invoicing
 from leasebook.plans import workbench
+from leasebook.sources.ledger import Ledger
 
 
 @pytest.fixture(params=["sf0.01", "odd"])
@@ -23,7 +24,7 @@ def test_issue_verdicts_and_issued_lines(spark, root):
     for r in issued:
         if r.reason is None:
             assert r.action in ("reuse", "create") and r.invoice_number and r.total_amount > 0
-            assert {line.item_type for line in r.lines} <= set(invoicing.DEFAULT_ISSUE_ITEMS)
+            assert {line.item_type for line in r.lines} <= set(invoicing.ITEM_TYPES)
         else:
             assert r.action == "rejected" and r.lines is None and r.total_amount is None
 
@@ -47,11 +48,21 @@ def test_reading_submissions(spark, root):
             assert r.electric_end >= r.electric_start
 
 
-def test_commission_checks(spark, root):
-    for r in commissions.commission_payment_check(spark, root).collect():
-        assert r.due == max(r.amount - r.paid, 0)
-        assert r.pay_verdict in ("ok", "nothing_due", "cancelled")
-        assert r.recalc_verdict in ("paid_immutable", "below_paid", "agent_inactive", "unchanged", "ok")
+def test_commission_requests(spark, root):
+    requests = Ledger.of(spark, root).ledger_requests.where("request_type = 'commission'").select("id").distinct().count()
+    rows = commission_requests.commission_payment_check(spark, root).collect()
+    assert len(rows) == requests
+    assert all(0 <= r.paid_amount <= r.amount for r in rows if r.reason is None)
+
+
+def test_documents_of_every_owner(spark, root):
+    led = Ledger.of(spark, root)
+    rows = ingest.document_counts(spark, root).collect()
+    assert len(rows) == led.tenants.count() + led.leases.count()
+    files = {}
+    for a in led.document_attachments.where("trim(file_path) <> ''").orderBy("sort_order", "created_at").collect():
+        files.setdefault((a.entity_type, a.entity_id), set()).add(a.file_path)
+    assert all(set(r.files) == files.get((r.entity_type, r.owner_id), set()) and len(r.files) == r.documents for r in rows)
 
 
 def test_workbench_one_row_per_room(spark, root):
