@@ -1,10 +1,11 @@
 """Scoring documents by masked pseudo-likelihood.
 
 A small network sees the words on both sides of a gap and predicts the class of the missing
-one. It is trained on the whole corpus: every partition trains its own copy, and the copies
-are averaged. The most frequent words are classes of their own, all others share some; how
-likely a word is within its class follows from a table with the count of every word of the
-corpus. A document's score is the sum, over all its words, of the log-probability of each word
+one, in two steps: first a group of classes, then one of its members. It is trained on the whole
+corpus: every partition trains its own copy, and the copies are averaged. The most frequent
+words are classes of their own, grouped by their endings, and rarer ones share a class with
+others of the same ending; how likely a word is within its class follows from a table with the
+count of every word of the corpus. A document's score is the sum, over all its words, of the log-probability of each word
 given its neighbours, so text unlike the corpus scores low for its length.
 """
 
@@ -24,17 +25,21 @@ from pyspark.sql import functions as F
 from leasebook.llm.tables import corpus_table, expand_texts
 from leasebook.sources.stored import stored
 
-FREQUENT = 224  # words with a class of their own
-CLASSES = 256  # the other classes are shared by all rarer words, by hash
+GROUPS, MEMBERS = 16, 32
+CLASSES = GROUPS * MEMBERS
+FREQUENT = CLASSES - 2 * MEMBERS  # words with a class of their own; the other classes are shared
+ENDING = 2  # letters
 SIDE = 3  # words seen on each side
 WIDTH = 24
 EPOCHS = 2  # each predicts its share of the words; every word is seen in all
-BATCH = 1024
+BATCH = 4096
 ROWS = 32  # of a matrix product; so small a one stays on one thread, as all cores have tasks already
 RATE = 0.1
+HIGHEST = 60.0  # score of an option, whose exponential must fit a float
 TEXTS = 200  # handled together
 
-SHAPES = {"embed": (2 * SIDE, CLASSES + 1, WIDTH), "bias": (WIDTH,), "out": (WIDTH, CLASSES), "out_bias": (CLASSES,)}
+SHAPES = {"embed": (2 * SIDE, CLASSES + 1, WIDTH), "bias": (WIDTH,), "group": (WIDTH, GROUPS), "group_bias": (GROUPS,),
+          "member": (GROUPS, WIDTH, MEMBERS), "member_bias": (GROUPS, MEMBERS)}
 SIZE = sum(int(np.prod(shape)) for shape in SHAPES.values())
 NEIGHBOURS = [i for i in range(2 * SIDE + 1) if i != SIDE]
 
@@ -53,8 +58,18 @@ def new_network() -> np.ndarray:
     return np.random.default_rng(0).normal(0, 0.1, SIZE).astype(np.float32)
 
 
+def by_ending(words: list[bytes]) -> list[bytes]:
+    """Words in order of their last letters, so that neighbours have similar uses."""
+    return sorted(words, key=lambda word: word[::-1])
+
+
+def shared_class(word: bytes) -> int:
+    """The class of a word that has none of its own."""
+    return FREQUENT + crc32(word[-ENDING:]) % (CLASSES - FREQUENT)
+
+
 class WordIds(dict):
-    """Classes of words; the rare ones are hashed when first met, and forgotten when they are too many."""
+    """Classes of words; those of rare ones are found when first met, and forgotten when they are too many."""
 
     def __init__(self, frequent: list[bytes]):
         self.frequent = {word: i for i, word in enumerate(frequent)}
@@ -64,7 +79,7 @@ class WordIds(dict):
         if len(self) > 500_000:
             self.clear()
             self.update(self.frequent)
-        self[word] = number = FREQUENT + crc32(word) % (CLASSES - FREQUENT)
+        self[word] = number = shared_class(word)
         return number
 
     def of(self, text: str | None) -> list[int]:
@@ -92,43 +107,72 @@ def epoch_gaps(texts: list[list[int]], epoch: int) -> tuple[np.ndarray, np.ndarr
 
 def product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """Matrix product, ``ROWS`` rows at a time. A row's result does not depend on the rows around it."""
+    return np.matmul(blocks(rows), matrix).reshape(-1, matrix.shape[1])[:len(rows)]
+
+
+def blocks(rows: np.ndarray) -> np.ndarray:
+    """Rows in blocks of ``ROWS``, the last one filled up with zeros."""
     filled = np.zeros((-(-len(rows) // ROWS) * ROWS, rows.shape[1]), np.float32)
     filled[:len(rows)] = rows
-    return np.matmul(filled.reshape(-1, ROWS, rows.shape[1]), matrix).reshape(len(filled), matrix.shape[1])[:len(rows)]
+    return filled.reshape(-1, ROWS, rows.shape[1])
 
 
-def class_scores(network: dict[str, np.ndarray], neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden layer, and score of every class less the largest, for each gap."""
+def hidden_layer(network: dict[str, np.ndarray], neighbours: np.ndarray) -> np.ndarray:
     hidden = np.tile(network["bias"], (len(neighbours), 1))
     for k in range(2 * SIDE):
         hidden += network["embed"][k][neighbours[:, k]]
-    np.tanh(hidden, out=hidden)
-    scores = product(hidden, network["out"])
-    scores += network["out_bias"]
-    scores -= scores.max(1, keepdims=True)
-    return hidden, scores
+    return np.tanh(hidden, out=hidden)
+
+
+def choices(words: np.ndarray) -> Iterator[tuple[slice, str, int | slice, np.ndarray]]:
+    """The choices that lead to the classes of sorted words: rows, name and place of the weights, and what is right.
+
+    All rows choose a group, then those of each group one of its members.
+    """
+    groups, members = np.divmod(words, MEMBERS)
+    yield slice(None), "group", slice(None), groups
+    starts = np.searchsorted(groups, np.arange(GROUPS + 1))
+    for group in np.flatnonzero(np.diff(starts)):
+        rows = slice(starts[group], starts[group + 1])
+        yield rows, "member", int(group), members[rows]
+
+
+def choice_scores(network: dict[str, np.ndarray], hidden: np.ndarray, name: str, place: int | slice) -> np.ndarray:
+    """Score of every option, for each row."""
+    scores = product(hidden, network[name][place])
+    scores += network[f"{name}_bias"][place]
+    return np.clip(scores, -HIGHEST, HIGHEST, out=scores)
 
 
 def log_probabilities(network: dict[str, np.ndarray], neighbours: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Log-probability of the class of the word in each gap."""
-    scores = class_scores(network, neighbours)[1]
-    given = scores[np.arange(len(words)), words]
-    return given - np.log(np.exp(scores, out=scores).sum(1))
+    order = np.argsort(words, kind="stable")
+    hidden, logs = hidden_layer(network, neighbours[order]), np.zeros(len(words), np.float32)
+    for rows, name, place, right in choices(words[order]):
+        scores = choice_scores(network, hidden[rows], name, place)
+        given = scores[np.arange(len(right)), right]
+        logs[rows] += given - np.log(product(np.exp(scores, out=scores), np.ones((scores.shape[1], 1), np.float32))[:, 0])
+    logs[order] = logs.copy()
+    return logs
 
 
 def train(flat: np.ndarray, squares: np.ndarray, neighbours: np.ndarray, words: np.ndarray) -> None:
     """One Adagrad step, in place."""
+    order = np.argsort(words, kind="stable")
+    neighbours, words = neighbours[order], words[order]
     network, gradient = parts_of(flat), np.zeros_like(flat)
-    change = parts_of(gradient)
-    hidden, error = class_scores(network, neighbours)
-    np.exp(error, out=error)
-    error /= error.sum(1, keepdims=True)
-    error[np.arange(len(words)), words] -= 1
-    error /= len(words)
-    for start in range(0, len(words), ROWS):
-        change["out"] += hidden[start:start + ROWS].T @ error[start:start + ROWS]
-    change["out_bias"][:] = error.sum(0)
-    back = product(error, network["out"].T) * (1 - hidden * hidden)
+    change, hidden = parts_of(gradient), hidden_layer(network, neighbours)
+    back = np.zeros_like(hidden)
+    for rows, name, place, right in choices(words):
+        seen = hidden[rows]
+        error = choice_scores(network, seen, name, place)
+        np.exp(error, out=error)
+        error /= (error @ np.ones(error.shape[1], np.float32))[:, None]
+        error[np.arange(len(right)), right] -= 1
+        change[name][place] = seen.T @ error
+        change[f"{name}_bias"][place] = error.sum(0)
+        back[rows] += error @ network[name][place].T
+    back *= 1 - hidden * hidden
     change["bias"][:] = back.sum(0)
     for k in range(2 * SIDE):
         order = np.argsort(neighbours[:, k], kind="stable")
@@ -151,8 +195,8 @@ def word_counts(documents: DataFrame) -> DataFrame:
 
 
 def frequent_words(counts: DataFrame) -> list[bytes]:
-    """The words with a class of their own: the most frequent ones, ties in alphabetical order."""
-    return [bytes(row["word"]) for row in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
+    """The words with a class of their own: the most frequent ones, of equals the first in the alphabet."""
+    return by_ending([bytes(row["word"]) for row in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()])
 
 
 def rare_word_logs(documents: DataFrame, counts: DataFrame, frequent: list[bytes]) -> DataFrame:
@@ -171,7 +215,7 @@ def rare_word_logs(documents: DataFrame, counts: DataFrame, frequent: list[bytes
 
     own_class = documents.sparkSession.createDataFrame([(word,) for word in frequent], "word binary")
     rare = (counts.join(F.broadcast(own_class), "word", "left_anti")
-            .select(F.xxhash64("word").alias("word"), "n", (F.crc32("word") % (CLASSES - FREQUENT)).alias("class")))
+            .select(F.xxhash64("word").alias("word"), "n", (F.crc32(F.substring("word", -ENDING, ENDING)) % (CLASSES - FREQUENT)).alias("class")))
     classes = rare.groupBy("class").agg(F.sum("n").alias("of_class"))
     logs = rare.join(F.broadcast(classes), "class").select("word", F.log(F.col("n") / F.col("of_class")).alias("log"))
     words = stored(expand_texts(documents.select(text_key().alias("text_key"), "text"), rare_words, "word long, times long"), "rare-words")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from math import log
-from zlib import crc32
 
 import pytest
 
@@ -12,8 +11,7 @@ from leasebook.llm import lm_scoring
 
 def test_words_of_one_class_score_by_their_counts(spark):
     usual = " ".join(f"usual{i}" for i in range(lm_scoring.FREQUENT))
-    shared = lm_scoring.CLASSES - lm_scoring.FREQUENT
-    known, odd = [w for w in (f"rare{i}" for i in range(999)) if crc32(w.encode()) % shared == 0][:2]
+    known, odd = "known-ing", "odd-ing"  # words with the same ending share a class
     texts = [usual] * 20 + [f"usual1 {known} usual2"] * 7 + [f"usual1 {odd} usual2"]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     scores = {r.doc_id: r.log_likelihood for r in lm_scoring.scored_documents(documents).collect()}
