@@ -42,6 +42,15 @@ def test_report_plan_pushes_filters_and_prunes_columns(spark, data_dir):
     assert payment_scan and "reference" not in payment_scan[0]
 
 
+def test_occupancy_history_broadcasts_no_months_of_rooms(spark, data_dir):
+    import os
+
+    from leasebook.operators import leases
+
+    plan = leases.occupancy_history(spark, os.path.join(data_dir, "sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_distributed_running_sums_equal_windows(spark, data_dir):
     import os
 
