@@ -145,3 +145,19 @@ def test_invoices_change_between_runs(spark, ledger_dir):
     assert {(p.batch_id, p.invoice_id, p.method, p.credit_id, p.amount) for p in stream.payments().collect()} == {
         ("r1", "a", "other", "old", m(20)), ("r1", "a", "cash", None, m(80)), ("r2", "b", "other", "r1", m(50)), ("r2", "b", "cash", None, m(15))}
     assert [(b.group_id, b.open, b.credit, b.requests) for b in stream.balances().collect()] == [("lease", m(5), m(0), 2)]
+
+
+def test_state_holds_only_leases_with_a_request(spark, ledger_dir):
+    """Two made-up leases owe money, and one of them pays."""
+    at = ts("2026-10-01T00:00:00")
+    invoice = {"status": "unpaid", "total_amount": m(100), "paid_amount": m(0), "issued_at": at, "created_at": at}
+    root = write_ledger(spark, f"{ledger_dir}/ledger", {
+        "monthly_room_records": [{"id": f"rec-{name}", "lease_id": name, "period_start": d("2026-10-01")} for name in ("pays", "waits")],
+        "invoices": [{"id": f"i-{name}", "record_id": f"rec-{name}", **invoice} for name in ("pays", "waits")],
+        "payment_batches": [{"id": "r", "invoice_id": "i-pays", "cash_amount": m(40), "transfer_amount": m(0), "created_at": at, "paid_at": at}]})
+    assert [(b.group_id, b.open) for b in postings.live_lease_balance_stream(spark, root, f"{ledger_dir}/run").collect()] == [("pays", m(60))]
+    checkpoint, rows = f"{ledger_dir}/run/checkpoint", {}
+    for step in spark.read.format("state-metadata").load(checkpoint).where("operatorName like 'transformWithState%'").select("operatorId", "operatorProperties").distinct().collect():
+        name = "account" if "account" in step.operatorProperties else "accepted"
+        rows[name] = spark.read.format("statestore").option("operatorId", step.operatorId).option("stateVarName", name).load(checkpoint).count()
+    assert rows == {"account": 1, "accepted": 0}  # the request has no idempotency key
