@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
+from functools import cache
 from zlib import crc32
 
 import numpy as np
@@ -63,46 +63,85 @@ def by_ending(words: list[bytes]) -> list[bytes]:
     return sorted(words, key=lambda word: word[::-1])
 
 
-def shared_class(word: bytes) -> int:
-    """The class of a word that has none of its own."""
-    return FREQUENT + crc32(word[-ENDING:]) % (CLASSES - FREQUENT)
+@cache
+def shared_classes() -> np.ndarray:
+    """The class of a word that has none of its own, by its last two bytes as a number. Words of one byte come after all others."""
+    endings = [number.to_bytes(2, "little") for number in range(2**16)] + [bytes([code]) for code in range(256)]
+    return np.array([FREQUENT + crc32(ending) % (CLASSES - FREQUENT) for ending in endings], np.int16)
 
 
-class WordIds(dict):
-    """Classes of words; those of rare ones are found when first met, and forgotten when they are too many."""
-
-    def __init__(self, frequent: list[bytes]):
-        self.frequent = {word: i for i, word in enumerate(frequent)}
-        super().__init__(self.frequent)
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-            self.update(self.frequent)
-        self[word] = number = shared_class(word)
-        return number
-
-    def of(self, text: str | None) -> list[int]:
-        return list(map(self.__getitem__, (text or "").encode().lower().split()))
+class WordIds:
+    """Finds the classes of all words of some texts at once.
 
+    Words of up to 16 bytes are told apart by their length and their first and last eight bytes,
+    read as numbers; longer ones are looked up one by one.
+    """
 
-def gaps(texts: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """Neighbours and the word itself for every word of some texts; ``CLASSES`` stands for no word."""
-    edge = [CLASSES] * SIDE
-    ids = np.fromiter(chain(*[part for text in texts for part in (edge, text)], edge), np.int16)
-    if len(ids) <= 2 * SIDE:
+    def __init__(self, frequent: list[bytes]):
+        self.long = {word: i for i, word in enumerate(frequent) if len(word) > 16}
+        short = [(i, word) for i, word in enumerate(frequent) if len(word) <= 16]
+        head, tail, length = self.numbers(*self.words_of([word.decode() for _, word in short])[:3])
+        keys = self.keys(head, tail, length)
+        order = np.argsort(keys)
+        self.head, self.tail, self.length, self.sorted = head[order], tail[order], length[order], keys[order]
+        self.classes = np.array([i for i, _ in short], np.int16)[order]
+
+    @staticmethod
+    def words_of(texts: list[str | None]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+        """The texts as bytes, where each word starts and ends there, and how many words each text has."""
+        encoded = [(text or "").encode() for text in texts]
+        data = b" " * 8 + b" ".join(encoded).lower() + b" " * 8
+        codes = np.frombuffer(data, np.uint8)
+        edges = np.flatnonzero(np.diff((codes == 32) | (codes - np.uint8(9) < 5))) + 1
+        starts, ends = edges[::2], edges[1::2]
+        upto = np.searchsorted(starts, 8 + np.cumsum([len(text) + 1 for text in encoded], dtype=np.int64))
+        return data, starts, ends, np.diff(upto, prepend=0)
+
+    @staticmethod
+    def numbers(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first and the last eight bytes of each word, and its length."""
+        eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+        length = ends - starts
+        unused = (64 - 8 * np.minimum(length, 8)).astype(np.uint64)
+        return eight[starts] << unused, eight[ends - 8] >> unused, length
+
+    @staticmethod
+    def keys(head: np.ndarray, tail: np.ndarray, length: np.ndarray) -> np.ndarray:
+        return (head * np.uint64(0x9E3779B97F4A7C15) ^ tail) * np.uint64(0xD6E8FEB86659FD93) + length.astype(np.uint64)
+
+    def of(self, texts: list[str | None]) -> list[np.ndarray]:
+        data, starts, ends, counts = self.words_of(texts)
+        head, tail, length = self.numbers(data, starts, ends)
+        codes = np.frombuffer(data, np.uint8)
+        last = codes[ends - 1].astype(np.int64)
+        ids = shared_classes()[np.where(length > 1, codes[ends - 2] + 256 * last, 2**16 + last)]
+        if len(self.sorted):
+            at = np.minimum(np.searchsorted(self.sorted, self.keys(head, tail, length)), len(self.sorted) - 1)
+            known = (self.head[at] == head) & (self.tail[at] == tail) & (self.length[at] == length)
+            ids[known] = self.classes[at[known]]
+        for i in np.flatnonzero(length > 16) if self.long else ():
+            ids[i] = self.long.get(data[starts[i]:ends[i]], ids[i])
+        return np.split(ids, np.cumsum(counts)[:-1]) if len(counts) else []
+
+
+def gaps(texts: list[np.ndarray] | list[list[int]], epoch: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Neighbours and the word itself for every word of some texts, or those of an epoch; ``CLASSES`` stands for no word."""
+    sizes = np.array([len(text) for text in texts], np.int64)
+    if not sizes.sum():
         return np.zeros((0, 2 * SIDE), np.int16), np.zeros(0, np.int16)
-    windows = np.lib.stride_tricks.sliding_window_view(ids, 2 * SIDE + 1)
-    windows = windows[windows[:, SIDE] < CLASSES]
-    return windows[:, NEIGHBOURS], windows[:, SIDE]
+    text_of_word = np.repeat(np.arange(len(texts)), sizes)
+    at = np.arange(len(text_of_word)) + SIDE * (text_of_word + 1)
+    ids = np.full(at[-1] + SIDE + 1, CLASSES, np.int16)
+    ids[at] = np.concatenate(texts)
+    if epoch is not None:
+        places = np.arange(len(text_of_word)) - (np.cumsum(sizes) - sizes)[text_of_word]
+        at = at[places % EPOCHS == epoch]
+    return np.stack([ids[at + i - SIDE] for i in NEIGHBOURS], axis=1), ids[at]
 
 
-def epoch_gaps(texts: list[list[int]], epoch: int) -> tuple[np.ndarray, np.ndarray]:
+def epoch_gaps(texts: list[np.ndarray] | list[list[int]], epoch: int) -> tuple[np.ndarray, np.ndarray]:
     """The gaps that an epoch trains on. Over all epochs each word of each text is predicted once."""
-    neighbours, words = gaps(texts)
-    places = np.fromiter(chain(*[range(len(text)) for text in texts]), np.int64, len(words))
-    chosen = places % EPOCHS == epoch
-    return neighbours[chosen], words[chosen]
+    return gaps(texts, epoch)
 
 
 def product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
@@ -241,7 +280,7 @@ def trained_network(documents: DataFrame, frequent: list[bytes]) -> np.ndarray:
             own, squares, ids, seen = start.copy(), np.zeros(SIZE, np.float32), WordIds(frequent), 0
             for batch in batches:
                 for at in range(0, len(batch), TEXTS):
-                    neighbours, words = epoch_gaps([ids.of(text) for text in batch["text"].iloc[at:at + TEXTS]], number)
+                    neighbours, words = epoch_gaps(ids.of(batch["text"].iloc[at:at + TEXTS].tolist()), number)
                     for i in range(0, len(words), BATCH):
                         train(own, squares, neighbours[i:i + BATCH], words[i:i + BATCH])
                     seen += len(words)
@@ -271,7 +310,7 @@ def scored_documents(documents: DataFrame) -> DataFrame:
         for batch in batches:
             scores = []
             for at in range(0, len(batch), TEXTS):
-                texts = [ids.of(text) for text in batch.iloc[at:at + TEXTS]]
+                texts = ids.of(batch.iloc[at:at + TEXTS].tolist())
                 neighbours, words = gaps(texts)
                 logs = [log_probabilities(parts, neighbours[i:i + BATCH], words[i:i + BATCH]) for i in range(0, len(words), BATCH)]
                 sizes = np.array([len(text) for text in texts])
