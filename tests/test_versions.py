@@ -41,3 +41,9 @@ def test_changes_to_a_table_of_one_file_and_to_an_empty_one(spark, ledger_dir):
         led = led.with_changes("rooms", change, f"{ledger_dir}/rooms{n}").with_changes("leases", change, f"{ledger_dir}/leases{n}")
     assert sorted((r.id, r.status) for r in led.rooms.collect()) == [("a", "vacant"), ("b", "occupied")]
     assert [(r.id, r.status) for r in led.leases.collect()] == [("b", "occupied")]
+
+
+def test_files_of_a_new_version_are_compressed_with_zstd(spark, ledger_dir):
+    source = write_ledger(spark, f"{ledger_dir}/flat", {"invoices": [{"id": uid(1, i), "status": "unpaid"} for i in range(3)]})
+    new = Ledger(spark, source).with_changes("invoices", spark.createDataFrame([(uid(1, 1), "paid")], "id string, status string"), f"{ledger_dir}/new")
+    assert new.invoices.inputFiles() and all(".zstd." in file for file in new.invoices.inputFiles())
