meter_reading_apply: records are read once for the replay, and only those it needs

Symptom: Applying meter readings scanned the monthly records again for each part of its plan and sent every record of a room with a reading to the Python replay.
Evidence: On ten copies of the ledger (426,000 records, 18,600 readings) it read 7,220,030 rows, shuffled 778 MB in 93 exchanges and 21 sort-merge joins, and took 1,810 CPU seconds a GB.
Fix: The replay gets only the record that a reading goes to and those of the lease it is billed to, found in one pass and stored. The last reading of each record is stored too, not worked out again for periods, records and invoices. The change log drops equal rows before it turns values into text.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1258 -> 1027 s, shuffle 7.01 -> 5.21 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.85 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 352 -> 218 MB; at 6 GB of input CPU 5550 -> 3385 s, shuffle 51.51 -> 35.44 GB, spill 0.00 -> 0.00 GB, read 18.21 -> 17.62 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 605 -> 307 MB.

@@ -427,7 +427,7 @@ def table_changes(before: DataFrame, after: DataFrame, key: str = "id") -> DataF
     """
     names = [c for c in after.columns if c != key]
     old = before.select(key, F.struct(*names).alias("old"))
-    both = old.join(after.select(key, F.struct(*names).alias("new")), key, "full")
+    both = old.join(after.select(key, F.struct(*names).alias("new")), key, "full").where(~F.col("old").eqNullSafe(F.col("new")))
     values = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"old.{c}").cast("string").alias("old"),
                                 F.col(f"new.{c}").cast("string").alias("new")) for c in names])
     kind = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")

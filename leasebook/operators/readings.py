@@ -27,6 +27,7 @@ from leasebook.operators.invoicing import deterministic_id
 from leasebook.operators.reports import live_invoices
 from leasebook.session import checkpoint_root
 from leasebook.sources.ledger import Ledger
+from leasebook.sources.stored import stored
 
 # The replay runs in Python workers, which need not have this library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -76,20 +77,24 @@ def reading_facts(led: Ledger) -> DataFrame:
 
 
 def replay_rows(led: Ledger, facts: DataFrame) -> DataFrame:
-    """Readings and the records they depend on, with the group of rooms in which each is replayed."""
+    """Readings and the records they depend on, with the group of rooms in which each is replayed.
+
+    A reading depends on the record it goes to and on those of the lease it is billed to.
+    """
     records = led.monthly_room_records.select(F.col("id").alias("record_id"), "room_id", *STATE, "created_at")
-    leases = led.leases.select(F.col("id").alias("lease_id"), F.col("room_id").alias("lease_room"))
-    read = facts.select("room_id").distinct()
-    placed = records.join(leases, "lease_id", "left").withColumn("lease_room", F.coalesce("lease_room", "room_id"))
-    own, leased = placed.join(read, "room_id", "left_semi"), placed.join(read.withColumnRenamed("room_id", "lease_room"), "lease_room", "left_semi")
-    needed = own.unionByName(leased).distinct()
-    links = own.where(F.col("lease_room") != F.col("room_id")).select(F.col("room_id").alias("a"), F.col("lease_room").alias("b"))
+    read = facts.select(F.coalesce("record_id", "new_record_id").alias("record_id"), F.lit(True).alias("read")).distinct()
+    billed = facts.select(F.col("new_lease_id").alias("lease_id"), F.lit(True).alias("billed")).distinct()
+    leases = led.leases.select(F.col("id").alias("lease_id"), F.col("room_id").alias("lease_room")).join(billed, "lease_id", "left")
+    needed = stored(records.join(leases, "lease_id", "left").join(read, "record_id", "left").where("read or billed")
+                    .withColumn("lease_room", F.coalesce("lease_room", "room_id")).drop("billed"), "records-for-readings")
+    links = needed.where("read and lease_room <> room_id").select(F.col("room_id").alias("a"), F.col("lease_room").alias("b"))
     groups = connected_components(links).select(F.col("node").alias("room"), F.col("component").alias("group"))
 
     def grouped(rows: DataFrame, room: str) -> DataFrame:
         return rows.join(groups, F.col(room) == F.col("room"), "left").withColumn("group", F.coalesce("group", room)).drop("room")
 
-    both = grouped(needed, "room_id").unionByName(grouped(needed, "lease_room")).drop("room_id", "lease_room").distinct()
+    # A record also goes to the room of its lease. A group may get it twice, which changes nothing.
+    both = grouped(needed.withColumn("at", F.explode(F.array_distinct(F.array("room_id", "lease_room")))), "at").drop("at", "read", "room_id", "lease_room")
     asked = grouped(facts, "room_id").select("group", "reading_id", "created_at", *FACTS, *SUBMITTED)
     return both.unionByName(asked, allowMissingColumns=True)
 
@@ -180,7 +185,7 @@ def apply_readings(led: Ledger, out: str) -> Ledger:
     accepted = judged.where("reason is null")
     last = accepted.groupBy("record_id").agg(F.max_by("reading_id", F.struct("created_at", "reading_id")).alias("reading_id"))
     places = facts.select("reading_id", "property_id", "room_id", "billing_period_id", "period")
-    final = accepted.join(last.select("reading_id"), "reading_id", "left_semi").join(places, "reading_id")
+    final = written(accepted.join(last.select("reading_id"), "reading_id", "left_semi").join(places, "reading_id"), "last_readings")
 
     known_periods = led.billing_periods.select(F.col("id").alias("billing_period_id"))
     opened = final.join(known_periods, "billing_period_id", "left_anti").groupBy(F.col("billing_period_id").alias("id"), "property_id", "period").agg(

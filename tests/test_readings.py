@@ -121,3 +121,29 @@ def test_next_month_starts_where_a_reading_ended(spark, ledger_dir):
     kinds = sorted((r.entity_type, json.loads(r.details)["kind"]) for r in log.collect())
     assert kinds == [("billing_periods", "insert"), ("invoices", "update"), ("monthly_room_records", "insert"), ("monthly_room_records", "update")]
     assert log.select(F.count_distinct("action")).first()[0] == 1
+
+
+def test_only_records_that_a_reading_depends_on_are_replayed(spark, ledger_dir):
+    """Two made-up rooms: records of an earlier lease or of none stay out; one in the other room counts, and one that comes twice counts once."""
+    def record(name: str, period: str, room: str, lease: str | None, end: int) -> dict:
+        return {c: m(0) for c in ("water_start", "water_end", "electric_start", "electric_rate", "water_rate", "other_fee", "discount", "previous_debt")} | {
+            "id": name, "billing_period_id": period, "room_id": room, "lease_id": lease, "electric_end": m(end), "electric_end_entered": True,
+            "period_start": d(f"{period}-01"), "period_end": d(f"{period}-28"), "created_at": ts("2026-01-01T00:00:00"), "updated_at": ts("2026-01-01T00:00:00")}
+
+    lease = {"property_id": "p", "room_id": "a", "status": "active", "monthly_rent": m(100), "service_water_fee": m(0), "created_at": ts("2025-01-01T00:00:00")}
+    first = record("first", "2026-01", "a", "now", 50)
+    root = write_ledger(spark, f"{ledger_dir}/ledger", {
+        "properties": [{"id": "p", "electric_rate": m(2), "water_rate": m(1)}], "rooms": [{"id": r, "property_id": "p"} for r in "ab"],
+        "billing_periods": [{"id": p, "property_id": "p", "period": p} for p in ("2025-12", "2026-01", "2026-02", "2026-03")],
+        "leases": [lease | {"id": "before", "start_date": d("2025-01-01"), "end_date": d("2025-12-31")},
+                   lease | {"id": "now", "start_date": d("2026-01-01"), "end_date": d("2026-12-31")}],
+        "monthly_room_records": [record("before", "2025-12", "a", "before", 40), first, first, record("moved", "2026-02", "b", "now", 60),
+                                 record("no lease", "2025-12", "a", None, 45)],
+        "ledger_requests": [{"id": "r1", "request_type": "reading", "property_id": "p", "room_id": "a", "period": "2026-03",
+                             "created_at": ts("2026-04-01T00:00:00"), "electric_end": m(75)}]})
+    led = Ledger(spark, root)
+    facts = readings.reading_facts(led)
+    replayed = readings.replay_rows(led, facts).where("reading_id is null and group = 'a'").collect()
+    assert {r.record_id for r in replayed} == {"first", "moved"}
+    found = readings.judged_readings(led, facts).collect()
+    assert [(r.reason, r.electric_start, r.electric_end, r.total_amount) for r in found] == [(None, m(60), m(75), m(130))]

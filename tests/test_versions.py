@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from leasebook.operators.audits import change_log
+from leasebook.operators.audits import change_log, table_changes
 from leasebook.sources.layout import write_ledger as write_layout
 from leasebook.sources.ledger import Ledger
 from tests.ledger_builder import m, uid, write_ledger
@@ -47,3 +47,11 @@ def test_files_of_a_new_version_are_compressed_with_zstd(spark, ledger_dir):
     source = write_ledger(spark, f"{ledger_dir}/flat", {"invoices": [{"id": uid(1, i), "status": "unpaid"} for i in range(3)]})
     new = Ledger(spark, source).with_changes("invoices", spark.createDataFrame([(uid(1, 1), "paid")], "id string, status string"), f"{ledger_dir}/new")
     assert new.invoices.inputFiles() and all(".zstd." in file for file in new.invoices.inputFiles())
+
+
+def test_changes_of_rows_without_an_id_and_of_repeated_ids(spark):
+    before = spark.createDataFrame([(None, 1), ("same", 1), ("twice", 1), ("twice", 1), ("differs", 1), ("differs", 2), ("new", None), ("gone", None)], "id string, n int")
+    after = before.where("id is null or id <> 'gone'").selectExpr("id", "if(id = 'new', 5, n) as n")
+    found = sorted((r.id or "", r.kind, *[(c.old, c.new) for c in r.columns]) for r in table_changes(before, after).collect())
+    assert found == [("", "delete", ("1", None)), ("", "insert", (None, "1")), ("differs", "update", ("1", "2")), ("differs", "update", ("2", "1")),
+                     ("gone", "delete"), ("new", "update", (None, "5"))]
