@@ -65,3 +65,20 @@ def test_agents_of_each_building(spark, ledger_dir):
                      booked | {"id": "2", "sales_agent_id": other, "amount": m(9), "paid_amount": m(0), "status": "cancelled"}]})
     found = sorted(tuple(r) for r in commissions.building_agent_leaderboard(spark, root).collect())
     assert found == [(PROPERTY, busy, 1, m(50), m(20), m(30)), (PROPERTY, other, 1, m(0), m(0), m(0)), (PROPERTY, idle, 0, m(0), m(0), m(0))]
+
+
+def test_generation_reads_invoices_once(spark, ledger_dir):
+    """Made-up invoices: one of the month before, cancelled ones, one without a record and one of an unknown record."""
+    august = uid(2, 2)
+    records = [BASE["monthly_room_records"][0], BASE["monthly_room_records"][0] | {"id": uid(4, 2), "billing_period_id": august, "electric_end": m(4)}]
+    invoice = {"record_id": RECORD, "status": "cancelled", "total_amount": m(9), "paid_amount": m(0), "created_at": ts("2026-09-01T00:00:00")}
+    invoices = [invoice | {"id": "1"}, invoice | {"id": "2"}, invoice | {"id": "3", "record_id": None, "status": "paid"},
+                invoice | {"id": "4", "record_id": "?", "status": "paid"}, invoice | {"id": "5", "record_id": uid(4, 2), "status": "unpaid"}]
+    root = write_ledger(spark, f"{ledger_dir}/ledger", BASE | {
+        "billing_periods": [*BASE["billing_periods"], {"id": august, "property_id": PROPERTY, "period": "2026-08", "status": "open"}],
+        "monthly_room_records": records, "invoices": invoices,
+        "payments": [{"id": p, "invoice_id": "5", "amount": m(2), "method": "cash"} for p in "aab"]})
+    made = invoicing.monthly_invoice_generation(spark, root)
+    assert not [file for file in made.inputFiles() if f"{root}/invoices.parquet" in file]  # its steps share the invoices read before
+    number = made.select(invoicing.deterministic_id(*map(invoicing.F.lit, (RECORD, "2026-09", "2")))).first()[0]
+    assert [tuple(r) for r in made.collect()] == [(RECORD, "created", number, "P1-202609-101", m(122), m(5), m(4))]
