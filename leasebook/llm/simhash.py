op5_simhash: large groups of prints are found without moving all block keys

Symptom: From 131,072 distinct fingerprints on, near-copy search moved far more data: five times the documents took fourteen times the shuffle.
Evidence: On 0.51 GB it shuffled 219 MB against 16 MB on 0.10 GB (power 1.64), with 244 CPU seconds a GB. To find the few blocks over the size limit it grouped every block key, and then shuffled all of them again for the join with that short list.
Fix: Block keys are first counted by the lot, which Spark sums up before the shuffle, and one by one only in lots over the limit. The list of large blocks, at most one row for each 131,072 keys, is broadcast.
Effect: at 0.6 GB of input CPU 473 -> 437 s, shuffle 0.18 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 235 -> 94 MB; at 6 GB of input CPU 3628 -> 2448 s, shuffle 6.69 -> 2.52 GB, spill 0.79 -> 0.00 GB, read 6.25 -> 6.25 GB, longest task 55 -> 46 s, peak JVM execution memory of a task 906 -> 269 MB; with hot keys, at 0.6 GB of input CPU 353 -> 353 s, shuffle 0.15 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 134 -> 84 MB.

@@ -102,6 +102,18 @@ def sorted_links(group: np.ndarray, prints: np.ndarray, max_distance: int) -> pd
     return pd.DataFrame({side: np.concatenate(links).view(np.int64) for side, links in zip("ab", zip(*found))})
 
 
+def large_blocks(keyed: DataFrame, rows: int, limit: int) -> DataFrame:
+    """Each ``block`` that over ``limit`` of the ``rows`` share, and into how many ``pieces`` to cut it.
+
+    Nearly every block has few rows, so counting each would move almost all of them. Blocks are first
+    counted many at a time, by a hash, and then one by one where such a lot is over the limit.
+    """
+    dealt = keyed.select("block", F.pmod(F.xxhash64("block"), F.lit(8 * rows // limit)).alias("lot"))
+    full = dealt.groupBy("lot").count().where(F.col("count") > limit)
+    return (dealt.join(F.broadcast(full), "lot", "left_semi").groupBy("block").count().where(F.col("count") > limit)
+            .select("block", F.ceil(F.col("count") / limit).cast("int").alias("pieces")))
+
+
 def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, group_limit: int = GROUP_LIMIT) -> DataFrame:
     """Links ``a``, ``b`` between distinct 64-bit prints (column ``print``) that connect all close ones.
 
@@ -116,8 +128,7 @@ def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, group_limit:
         F.struct(F.lit(i).alias("mask"), F.col("print").bitwiseAND(F.lit(m)).alias("key")) for i, m in enumerate(masks)]))
         .alias("block"))
     if count > group_limit:
-        large = (keyed.groupBy("block").count().where(F.col("count") > group_limit)
-                 .select("block", F.ceil(F.col("count") / group_limit).cast("int").alias("pieces")))
+        large = F.broadcast(large_blocks(keyed, count * len(masks), group_limit))  # a row for each group_limit rows at most
         keyed = keyed.join(large, "block", "left").withColumn("pieces", F.coalesce("pieces", F.lit(1)))
         own = F.pmod(F.xxhash64("print"), F.col("pieces")).cast("int")
         keyed = keyed.withColumn("own", own).select("print", "block", F.explode(F.transform(

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from leasebook.functions.components import connected_components
 from leasebook.llm import fingerprints, line_dedup, lm_scoring, packing, passages, quality, sharding, simhash
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, slot string, piece string"
@@ -87,3 +88,15 @@ def test_likeness_equals_sets(spark):
     for r in digests.select("a", "b", fingerprints.likeness(F.col("x"), F.col("y"), *cells).alias("near")).collect():
         a, b = (set(re.split(r"(?<=[.]) ", t)) - {""} for t in (r.a, r.b))
         assert r.near == pytest.approx(len(a & b) / len(a | b) if a | b else 1)
+
+
+def test_large_blocks_are_found_without_moving_all_prints(spark):
+    """Forty made-up prints that differ in two bits from each other, and some far from all others."""
+    prints = spark.createDataFrame([(1 << i,) for i in range(40)] + [(0x5A5A5A5A * i,) for i in range(3, 9)], "print long").localCheckpoint()
+    in_pieces = simhash.near_links(prints, group_limit=10)
+    assert "SortMergeJoin" not in in_pieces._jdf.queryExecution().executedPlan().toString()
+    found, want = ({tuple(r) for r in connected_components(links).collect()} for links in (in_pieces, simhash.near_links(prints)))
+    assert found == want and len(found) >= 40
+
+    blocks = spark.createDataFrame([(i % 7 if i < 300 else i,) for i in range(900)] + [(None,)] * 25, "block int")
+    assert {tuple(r) for r in simhash.large_blocks(blocks, 925, 20).collect()} == {(None, 2), *((i, 3) for i in range(7))}
